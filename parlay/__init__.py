@@ -13,3 +13,12 @@ Layers:
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming", "ml"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions that run inside Spark tasks (the BLAKE2b id, grouped
+# pandas steps) are shipped by value, so executors need no installed copy
+# of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -15,7 +15,7 @@ def _col(c) -> Column:
 def parse_iso_date(text) -> Column:
     """Strict ``yyyy-MM-dd`` text -> date; anything else (incl. 2021-02-30) -> null."""
     t = _col(text)
-    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def parse_date_prefix(text) -> Column:

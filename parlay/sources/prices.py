@@ -45,7 +45,7 @@ def price_rule_violations(parsed: DataFrame) -> DataFrame:
     prices = ["open", "high", "low", "close", "adjusted_close"]
     c = F.col
     rules = [
-        ("null_field", F.not_(c("parse_ok"))),
+        ("null_field", ~c("parse_ok")),
         ("bad_symbol", ~F.coalesce(c("symbol").rlike(r"^[A-Z0-9.^/\-]+$"), F.lit(False))),
         ("nonpositive_price", F.coalesce(F.greatest(*[(c(p) <= 0) for p in prices]), F.lit(False))),
         ("negative_volume", F.coalesce(c("volume") < 0, F.lit(False))),
@@ -74,3 +74,73 @@ def bar_rule_columns() -> list[tuple[str, object]]:
         ("low_bound", F.coalesce(c("low") > F.least("open", "close"), F.lit(False))),
         ("bad_symbol", ~F.coalesce(c("symbol").rlike(r"^[A-Z0-9.^/\-]+$"), F.lit(False))),
     ]
+
+
+def latest_bar_per_key(bar_records: DataFrame) -> DataFrame:
+    """Parsed bars, one per (symbol, date text): the latest fetch wins.
+
+    Refetched symbols repeat (symbol, date); the row with the latest
+    ``fetched_at`` is kept, ties to the larger ``fetch_id``. The pick is a
+    ``max_by`` aggregate, combined on the map side, so a heavily refetched
+    symbol costs one buffer per key and task rather than a sort of its copies.
+    """
+    from parlay.operators.dedupe import keep_by_order
+
+    parsed = parse_price_payloads(bar_records).withColumn("__date_key", F.trim("bar_date_text"))
+    kept = keep_by_order(parsed, ["symbol", "__date_key"], ["fetched_at", "fetch_id"])
+    return kept.drop("__date_key")
+
+
+def bar_rejection_reason() -> "Column":
+    """First broken rule of one kept bar, in rule order; null when it passes."""
+    reason = None
+    for name, cond in bar_rule_columns():
+        reason = F.when(cond, F.lit(name)) if reason is None else reason.when(cond, F.lit(name))
+    return reason
+
+
+def split_accepted_bars(bar_records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted bars, rejected symbols) after deduplication and validation.
+
+    A symbol is rejected as a whole when any of its kept bars breaks a rule.
+    The per-symbol verdict is a window over the symbol, so it reuses the
+    partitioning that the later per-symbol windows need; after deduplication
+    a symbol has at most one row per calendar day, which bounds the window.
+    Rejected symbols carry the first failing rule of their earliest bad bar.
+    """
+    from pyspark.sql import Window
+
+    kept = latest_bar_per_key(bar_records).withColumn("__reason", bar_rejection_reason())
+    by_symbol = Window.partitionBy("symbol")
+    flagged = kept.withColumn(
+        "__symbol_reason",
+        F.min_by(F.col("__reason"), F.struct(F.col("__reason").isNull(), "bar_date_text", "fetch_id"))
+        .over(by_symbol))
+    accepted = flagged.where(F.col("__symbol_reason").isNull()).drop("__reason", "__symbol_reason")
+    rejected = (kept.where(F.col("__reason").isNotNull())
+                .groupBy("symbol")
+                .agg(F.min_by("__reason", F.struct("bar_date_text", "fetch_id")).alias("reason"),
+                     F.count(F.lit(1)).alias("bad_rows")))
+    return accepted, rejected
+
+
+def accepted_bars(bar_records: DataFrame) -> DataFrame:
+    """Accepted bars in grammar names (without ids)."""
+    accepted, _ = split_accepted_bars(bar_records)
+    return accepted.select(
+        F.col("symbol").alias("SERIES_SYMBOL"),
+        F.col("bar_date").alias("LABEL_DATE"),
+        F.col("open").alias("FEATURE_OPEN"),
+        F.col("high").alias("FEATURE_HIGH"),
+        F.col("low").alias("FEATURE_LOW"),
+        F.col("close").alias("FEATURE_CLOSE"),
+        F.col("adjusted_close").alias("FEATURE_ADJ_CLOSE"),
+        F.col("volume").alias("FEATURE_VOLUME"),
+    )
+
+
+def price_store(bar_records: DataFrame) -> DataFrame:
+    """The validated bar store: accepted bars with their stable symbol ids."""
+    from parlay.functions.ids import with_series_ids
+
+    return with_series_ids(accepted_bars(bar_records), "SERIES_SYMBOL", "SERIES_SYMBOL_ID")
