@@ -17,6 +17,7 @@ import hashlib
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parlay.operators.sizing import join_small
 
@@ -34,7 +35,7 @@ def series_id_int(name: str) -> int:
     return int(blake2b_hex(name), 16)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _blake2b_hex_udf(names: pd.Series) -> pd.Series:
     return names.map(lambda v: None if v is None else blake2b_hex(v))
 
