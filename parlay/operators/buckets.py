@@ -56,6 +56,10 @@ def exact_quantile_edges(df: DataFrame, group_cols: Sequence[str], value_col: st
     ranged = (values.repartitionByRange(n_parts, *group_cols, "__x", "__salt")
               .withColumn("__pid", F.spark_partition_id()))
     # Fix the partition ids: both uses below must see the same assignment.
+    # The checkpoint goes to the shared folder, so it survives lost executors.
+    from parlay.session import checkpoint_root
+
+    checkpoint_root(spark)
     ranged = ranged.checkpoint(eager=True)
 
     sizes = ranged.groupBy(*group_cols, "__pid").agg(F.count(F.lit(1)).alias("__c"))
