@@ -41,6 +41,9 @@ def build_session(app_name: str = "parlay", master: str | None = None,
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master and master.startswith("local"):
+        # In local mode the executors live in the driver's JVM.
+        conf["spark.driver.memory"] = "8g"
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
