@@ -128,3 +128,8 @@ def checked_id_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     require_empty(id_collisions(spark, tables_dir), "series id collision")
     return id_dictionary(spark, tables_dir)
+
+
+def football_match_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status summary of the match table: rows, completed, distinct teams, last completed date."""
+    return src.match_table_summary(football_match_table(spark, tables_dir))

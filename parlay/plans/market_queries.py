@@ -254,3 +254,15 @@ def dataset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         p = profile(read_table(spark, tables_dir, name), name)
         out = p if out is None else out.unionByName(p)
     return out
+
+
+def rejected_price_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols rejected by the store checks, with their first failing rule and bad-bar count."""
+    _, rejected = prices.split_accepted_bars(_bars(spark, tables_dir))
+    return rejected.select("symbol", "reason", "bad_rows")
+
+
+def rejected_macro_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Macro series rejected by the store checks, with the reason."""
+    _, rejected = macro.split_accepted_series(_macro(spark, tables_dir))
+    return rejected.select("series_id", "reason")

@@ -28,3 +28,11 @@ def sf01() -> str:
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def data_dir():
+    def pick(name: str) -> str:
+        return os.path.join(data_root(), name)
+
+    return pick
