@@ -1,8 +1,9 @@
 """Tennis queries over fetched player histories, fixtures, rankings and odds events.
 
 Each function takes ``(spark, tables_dir)`` and returns a DataFrame. Dates
-that a daily run would take from the clock are parameters with the defaults
-of the reference run (``as_of`` 2026-06-01).
+that a daily run would take from the clock are parameters (``as_of``
+2026-06-01, the run date of the landed tables), so results never depend on
+when a job runs.
 """
 
 from __future__ import annotations
@@ -266,3 +267,22 @@ def refresh_tennis_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return run_refresh(spark, _records(spark, tables_dir), _rankings(spark, tables_dir),
                        run_root(spark, tables_dir, "tennis"), AS_OF, LAST_SUCCESS, UPCOMING_DAYS, TOP_N)
+
+
+def repair_missing_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Played matches whose unreadable date was filled from the last good date of the same event."""
+    from parlay.plans.tennis import repair_dates
+
+    flat = src.results_flat(src.dedupe_matches(src.played(_records(spark, tables_dir))))
+    fixed = repair_dates(flat, ["CATEGORY_LOCATION", "CATEGORY_TOURNAMENT"],
+                         ["LABEL_SOURCE_TOURNAMENT_ID", "LABEL_SOURCE_MATCH_ID"])
+    return fixed.select("CATEGORY_DIVISION", "LABEL_SOURCE_MATCH_ID", "CATEGORY_LOCATION", "CATEGORY_TOURNAMENT",
+                        "LABEL_DATE", "LABEL_DATE_REPAIRED")
+
+
+def tennis_archive_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly played-match sheets plus the appended odds schedule as one archive match table."""
+    from parlay.plans.tennis import archive_table
+
+    return archive_table(_records(spark, tables_dir), read_table(spark, tables_dir, "odds_events"),
+                         "America/New_York", "2026-05-27", 14)
