@@ -47,13 +47,17 @@ def series_id(name) -> Column:
     return F.when(F.length(F.trim(c)) > 0, F.conv(hexed, 16, 10).cast(ID_TYPE))
 
 
-def with_series_ids(df: DataFrame, name_col: str, id_col: str) -> DataFrame:
+def with_series_ids(df: DataFrame, name_col: str, id_col: str, names: DataFrame | None = None) -> DataFrame:
     """Add ``id_col`` = series id of ``name_col``, hashing each distinct name once.
 
     The distinct names are far fewer than the rows; their ids are joined
-    back with a broadcast when the distinct count is under the size bound,
-    otherwise with a shuffle join on the name.
+    back on the name (adaptive execution broadcasts the lookup when it is
+    small, otherwise it stays a shuffle join). ``names`` may supply the
+    candidate names from a cheaper source (a one-column scan of the raw
+    table) so the rows' own plan is not run a second time just to list them;
+    extra names are harmless.
     """
-    names = df.select(F.col(name_col).alias("__name")).where(F.col("__name").isNotNull()).distinct()
-    ids = names.select("__name", series_id("__name").alias(id_col))
+    source = names if names is not None else df.select(F.col(name_col))
+    distinct = source.select(F.col(source.columns[0]).alias("__name")).where(F.col("__name").isNotNull()).distinct()
+    ids = distinct.select("__name", series_id("__name").alias(id_col))
     return join_small(df, ids, F.col(name_col) == F.col("__name"), "left").drop("__name")

@@ -67,7 +67,9 @@ def match_table(rows: DataFrame) -> DataFrame:
         collapse_upper("home_name").alias("SERIES_HOME"),
         collapse_upper("away_name").alias("SERIES_AWAY"),
     )
-    names = (typed.select(F.explode(F.array("SERIES_HOME", "SERIES_AWAY")).alias("__team"))
+    # Team names straight from the raw rows: a cheap scan, not a second run
+    # of the newest-fetch aggregate.
+    names = (rows.select(F.explode(F.array(collapse_upper("home_name"), collapse_upper("away_name"))).alias("__team"))
              .where(F.length("__team") > 0).distinct())
     ids = with_series_ids(names, "__team", "__team_id")
     home = ids.select(F.col("__team").alias("__h"), F.col("__team_id").alias("SERIES_HOME_ID"))

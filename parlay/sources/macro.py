@@ -91,4 +91,5 @@ def macro_store(macro_records: DataFrame) -> DataFrame:
     from parlay.functions.ids import with_series_ids
 
     obs = accepted_observations(macro_records).withColumn("__trimmed", F.trim("SERIES_ID"))
-    return with_series_ids(obs, "__trimmed", "SERIES_ID_ID").drop("__trimmed")
+    names = macro_records.select(F.trim("series_id"))
+    return with_series_ids(obs, "__trimmed", "SERIES_ID_ID", names).drop("__trimmed")

@@ -143,4 +143,5 @@ def price_store(bar_records: DataFrame) -> DataFrame:
     """The validated bar store: accepted bars with their stable symbol ids."""
     from parlay.functions.ids import with_series_ids
 
-    return with_series_ids(accepted_bars(bar_records), "SERIES_SYMBOL", "SERIES_SYMBOL_ID")
+    names = bar_records.select(F.upper(F.trim("symbol")))
+    return with_series_ids(accepted_bars(bar_records), "SERIES_SYMBOL", "SERIES_SYMBOL_ID", names)
