@@ -88,6 +88,8 @@ def latest_n_rows(spark: SparkSession, tables_dir: str, n: int = 10_000) -> Data
     """The ``n`` most recent training rows (0 keeps all): a top-n, not a global sort."""
     t = team_match_training_table(spark, tables_dir)
     order = [F.desc("LABEL_DATE"), F.desc("LABEL_MATCHID"), F.desc("SERIES_TEAM")]
+    t = t.select("SERIES_TEAM", "LABEL_DATE", "LABEL_MATCHID",
+                 *[c for c in t.columns if c not in ("SERIES_TEAM", "LABEL_DATE", "LABEL_MATCHID")])
     out = t.orderBy(*order)
     return out.limit(n) if n else out
 

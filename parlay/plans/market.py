@@ -98,11 +98,15 @@ def add_forward_returns(bars: DataFrame, horizons: Sequence[int]) -> DataFrame:
     return bars.withColumns(cols)
 
 
-def benchmark_returns(with_forward: DataFrame, benchmark: str, horizons: Sequence[int]) -> DataFrame:
-    """The benchmark's own forward returns by date (one row per benchmark date)."""
-    return (with_forward.where(F.col("SERIES_SYMBOL") == F.lit(benchmark))
-            .select("LABEL_DATE", *[F.col(f"TARGET_RAW_LOG_RETURN_{h}").alias(f"__bench_{h}")
-                                    for h in horizons]))
+def benchmark_returns(bars: DataFrame, benchmark: str, horizons: Sequence[int]) -> DataFrame:
+    """The benchmark's own forward returns by date (one row per benchmark date).
+
+    The benchmark's rows are selected before the window, so this branch
+    sorts and windows one symbol's calendar rather than every symbol.
+    """
+    own = add_forward_returns(bars.where(F.col("SERIES_SYMBOL") == F.lit(benchmark)), horizons)
+    return own.select("LABEL_DATE", *[F.col(f"TARGET_RAW_LOG_RETURN_{h}").alias(f"__bench_{h}")
+                                      for h in horizons])
 
 
 def hurdle_values(macro: DataFrame, series: str | None) -> DataFrame:
@@ -148,7 +152,7 @@ def macro_returns(macro: DataFrame, series: Sequence[str]) -> DataFrame:
 def targets_frame(bars: DataFrame, macro: DataFrame, spec: MarketSpec) -> DataFrame:
     """Bars with price features, forward returns and excess returns (all symbols)."""
     featured = add_forward_returns(add_price_features(bars), spec.horizons)
-    bench = benchmark_returns(featured, spec.benchmark, spec.horizons)
+    bench = benchmark_returns(bars, spec.benchmark, spec.horizons)
     return add_excess_returns(featured, bench, hurdle_values(macro, spec.hurdle_series), spec)
 
 

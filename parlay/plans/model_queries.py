@@ -108,15 +108,23 @@ def _classifier_output(spark, tables_dir):
     if train.select(FOOTBALL_BUCKETS).distinct().limit(2).count() < 2:
         return None, None
     model = ml.fit_forest_classifier(train, FOOTBALL_BUCKETS, numeric, cats)
+    probs = ml.prior_corrected(ml.class_probabilities(None, n_classes),
+                               ml.class_priors(train, FOOTBALL_BUCKETS, n_classes))
     scored = model.transform(test).select(
         "SERIES_TEAM", "LABEL_MATCHID", F.col(FOOTBALL_BUCKETS).cast("smallint").alias("actual_class"),
-        F.col("prediction").cast("smallint").alias("pred_class"),
-        ml.class_probabilities(None, n_classes).alias("probabilities"))
+        probs.alias("probabilities"))
+    scored = scored.select("SERIES_TEAM", "LABEL_MATCHID", "actual_class",
+                           ml.argmax(F.col("probabilities")).cast("smallint").alias("pred_class"), "probabilities")
     return scored, model
 
 
 def train_forest_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Class-balanced forest over delta-score buckets: test rows with class probabilities."""
+    """Class-balanced forest over delta-score buckets: test rows with class probabilities.
+
+    Trees are grown with balanced class weights; the reported probabilities
+    and the predicted class use the training class shares to undo that
+    weighting (see :func:`parlay.ml.models.prior_corrected`).
+    """
     scored, _ = _classifier_output(spark, tables_dir)
     if scored is None:
         return spark.createDataFrame([], "SERIES_TEAM string, LABEL_MATCHID string, actual_class smallint, "
@@ -203,9 +211,11 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     clf.write().overwrite().save(f"{out}/classifier")
     reg_scored = reg.transform(test).select("SERIES_SYMBOL", "LABEL_DATE", MARKET_TARGET, MARKET_BUCKETS,
                                             F.col("prediction").alias("__pred"))
+    priors = ml.class_priors(ctrain, MARKET_BUCKETS, n_classes)
     clf_scored = clf.transform(test.where(F.col(MARKET_BUCKETS) >= 0)).select(
-        "SERIES_SYMBOL", "LABEL_DATE", F.col("prediction").alias("__class"),
-        ml.class_probabilities(None, n_classes).alias("__probs"))
+        "SERIES_SYMBOL", "LABEL_DATE",
+        ml.prior_corrected(ml.class_probabilities(None, n_classes), priors).alias("__probs"))
+    clf_scored = clf_scored.withColumn("__class", ml.argmax(F.col("__probs")).cast("double"))
     preds = reg_scored.join(clf_scored, ["SERIES_SYMBOL", "LABEL_DATE"], "left")
     preds.write.mode("overwrite").parquet(f"{out}/test_predictions")
     written = spark.read.parquet(f"{out}/test_predictions")

@@ -99,9 +99,25 @@ def filter_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.where(~src.is_futures(F.col("tournament"))).select("division", "id")
 
 
+RESULT_COLUMNS = [
+    "LABEL_SOURCE_MATCH_ID", "LABEL_DATE", "CATEGORY_DIVISION", "SERIES_WINNER", "SERIES_LOSER", "FEATURE_W1",
+    "FEATURE_L1", "FEATURE_WSETS", "FEATURE_LSETS", "FEATURE_BEST_OF", "CATEGORY_STATUS", "CATEGORY_SURFACE",
+    "IS_INDOOR", "CATEGORY_ROUND", "CATEGORY_LOCATION",
+]
+FEED_COLUMNS = [
+    "LABEL_SOURCE_MATCH_ID", "LABEL_DATE", "CATEGORY_DIVISION", "CATEGORY_STATUS", "SERIES_WINNER", "SERIES_LOSER",
+    "FEATURE_WSETS", "FEATURE_LSETS", "FEATURE_PRIZE",
+]
+
+
+def _leading(df: DataFrame, first: list[str]) -> DataFrame:
+    """The given columns first, then the rest in their existing order."""
+    return df.select(*first, *[c for c in df.columns if c not in first])
+
+
 def tennis_results_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Played records as winner/loser rows with sets, surface, format and round."""
-    return src.results_flat(src.dedupe_matches(src.played(_records(spark, tables_dir))))
+    return _leading(src.results_flat(src.dedupe_matches(src.played(_records(spark, tables_dir)))), RESULT_COLUMNS)
 
 
 def tennis_fixtures_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,7 +199,7 @@ def tennis_feed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Played (non-futures, deduplicated) and upcoming matches in one grammar table."""
     from parlay.plans.tennis import feed_table
 
-    return feed_table(_records(spark, tables_dir), AS_OF, UPCOMING_DAYS)
+    return _leading(feed_table(_records(spark, tables_dir), AS_OF, UPCOMING_DAYS), FEED_COLUMNS)
 
 
 def match_stats_wide(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,10 +41,13 @@ def latest_match_rows(rows: DataFrame) -> DataFrame:
     """One row per match id: the latest fetch, ties to the higher page.
 
     Results of scheduled matches arrive later as a second row with the same
-    id, so the newest fetch carries the current state.
+    id, so the newest fetch carries the current state. Rows equal on fetch
+    time and page are ordered by their values (present beats missing), so the
+    pick never depends on row order.
     """
     present = non_empty_rows(rows).where(F.col("id").isNotNull())
-    return keep_by_order(present, ["id"], ["fetched_at", "page"])
+    order = ["fetched_at", "page", "status", "homeGoalCount", "awayGoalCount"]
+    return keep_by_order(present, ["id"], order + [c for c in match_fields(rows) if c not in order + ["id"]])
 
 
 def match_table(rows: DataFrame) -> DataFrame:
