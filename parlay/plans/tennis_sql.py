@@ -83,3 +83,64 @@ WHERE complete IS NOT NULL
   AND NOT coalesce(contains(upper(coalesce(nullif(trim(tournament.rank.name), ''), nullif(trim(tournament.tier), ''))),
                             'FUTURE'), false)
 """
+
+SET_SCORES_SQL = """
+WITH p AS (
+  SELECT DISTINCT result, (match_winner IS NULL OR match_winner = player1Id) AS p1_won
+  FROM tennis_records WHERE complete IS NOT NULL),
+s AS (
+  SELECT result, p1_won,
+         regexp_extract_all(coalesce(result, ''), '(\\d+)-(\\d+)(?:\\(\\d+\\))?', 1)[1:5] AS a,
+         regexp_extract_all(coalesce(result, ''), '(\\d+)-(\\d+)(?:\\(\\d+\\))?', 2)[1:5] AS b
+  FROM p),
+o AS (SELECT result, p1_won, CASE WHEN p1_won THEN a ELSE b END AS w, CASE WHEN p1_won THEN b ELSE a END AS l FROM s)
+SELECT result, p1_won,
+       CAST(w[1] AS DOUBLE) AS W1, CAST(w[2] AS DOUBLE) AS W2, CAST(w[3] AS DOUBLE) AS W3, CAST(w[4] AS DOUBLE) AS W4,
+       CAST(w[5] AS DOUBLE) AS W5,
+       CAST(l[1] AS DOUBLE) AS L1, CAST(l[2] AS DOUBLE) AS L2, CAST(l[3] AS DOUBLE) AS L3, CAST(l[4] AS DOUBLE) AS L4,
+       CAST(l[5] AS DOUBLE) AS L5,
+       CASE WHEN len(w) > 0 THEN CAST(len(list_filter(range(1, len(w) + 1),
+                                                      lambda i: CAST(w[i] AS INTEGER) > CAST(l[i] AS INTEGER)))
+                                      AS DOUBLE) END AS WSETS,
+       CASE WHEN len(w) > 0 THEN CAST(len(w) - len(list_filter(range(1, len(w) + 1),
+                                                               lambda i: CAST(w[i] AS INTEGER) > CAST(l[i] AS INTEGER)))
+                                      AS DOUBLE) END AS LSETS,
+       CASE WHEN coalesce(length(trim(result)), 0) = 0 THEN 'INCOMPLETE'
+            WHEN regexp_matches(trim(result), '(?i)\\bW[/ ]?O\\b|\\bWALKOVER\\b') THEN 'WALKOVER'
+            WHEN regexp_matches(trim(result), '(?i)\\bRET(IRED)?\\b') THEN 'RETIRED'
+            ELSE 'COMPLETED' END AS STATUS
+FROM o
+"""
+
+LOCALIZE_EVENT_TIMES_SQL = """
+WITH t AS (SELECT DISTINCT commence_time FROM odds_events),
+p AS (SELECT commence_time,
+             TRY_CAST(CASE WHEN regexp_matches(trim(commence_time), '(Z|[+-]\\d{2}:?\\d{2})$') THEN trim(commence_time)
+                           ELSE trim(commence_time) || 'Z' END AS TIMESTAMPTZ) AS ts
+      FROM t),
+l AS (SELECT commence_time, ts, timezone('America/New_York', ts) AS local_ts FROM p)
+SELECT commence_time, CAST(local_ts AS DATE) AS local_date,
+       CASE WHEN ts IS NOT NULL THEN
+         strftime(local_ts, '%Y-%m-%dT%H:%M:%S') ||
+         CASE WHEN epoch(local_ts) - epoch(ts AT TIME ZONE 'UTC') < 0 THEN '-' ELSE '+' END ||
+         lpad(CAST(CAST(floor(abs(epoch(local_ts) - epoch(ts AT TIME ZONE 'UTC')) / 3600) AS INTEGER) AS VARCHAR), 2, '0')
+         || ':' ||
+         lpad(CAST(CAST(floor((abs(epoch(local_ts) - epoch(ts AT TIME ZONE 'UTC')) % 3600) / 60) AS INTEGER) AS VARCHAR),
+              2, '0')
+       END AS local_iso
+FROM l
+"""
+
+TOURNAMENT_DIMENSION_SQL = """
+WITH r AS (
+  SELECT lower(trim(division)) AS division, tournament.id AS tournament_id, tournament AS t
+  FROM tennis_records WHERE tournament.id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY lower(trim(division)), tournament.id ORDER BY fetched_at DESC, id DESC) = 1)
+SELECT division, tournament_id, upper(trim(t.name)) AS name, upper(trim(t.site)) AS site,
+       trim(replace(upper(trim(t.court.name)), 'INDOOR', '')) AS surface, t.tier AS tier,
+       CASE WHEN regexp_full_match(regexp_replace(t.prize, '[^0-9.]', '', 'g'), '\\d+\\.?\\d*|\\.\\d+')
+            THEN TRY_CAST(regexp_replace(t.prize, '[^0-9.]', '', 'g') AS DOUBLE) END AS prize,
+       CASE WHEN regexp_full_match(trim(t.draw_size), '[+-]?\\d+') THEN TRY_CAST(trim(t.draw_size) AS INTEGER) END
+         AS draw_size
+FROM r
+"""

@@ -26,6 +26,9 @@ CASES = [
     (tq.latest_player_rank, tennis_sql.LATEST_PLAYER_RANK_SQL),
     (tq.top_ranked_players, tennis_sql.TOP_RANKED_PLAYERS_SQL),
     (tq.filter_tiers, tennis_sql.FILTER_TIERS_SQL),
+    (tq.set_scores, tennis_sql.SET_SCORES_SQL),
+    (tq.localize_event_times, tennis_sql.LOCALIZE_EVENT_TIMES_SQL),
+    (tq.tournament_dimension, tennis_sql.TOURNAMENT_DIMENSION_SQL),
     (fq.football_page_rows, football_sql.FOOTBALL_PAGE_ROWS_SQL),
     (sq.football_results_stream, football_sql.FOOTBALL_RESULTS_STREAM_SQL),
 ]
