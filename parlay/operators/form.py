@@ -54,7 +54,7 @@ def add_prior_ewm(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
     if short_span >= long_span:
         raise ValueError("the short span must be less than the long span")
     depth = max(ewm_depth(short_span), ewm_depth(long_span))
-    ordered = Window.partitionBy(*group_cols).orderBy(*order_cols)
+    ordered = Window.partitionBy(*group_cols).orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     counts = {f"__nn_{i}": F.count(F.col(c)).over(before) for i, c in enumerate(columns)}
     out = df.withColumns(counts)
@@ -70,10 +70,14 @@ def add_prior_ewm(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
 
 def add_rest_days_and_counts(df: DataFrame, team_col: str, date_col: str, tie_col: str,
                              season_col: str | None) -> DataFrame:
-    """Days since the team's previous row and the zero-based count within its season."""
-    w = Window.partitionBy(team_col).orderBy(date_col, tie_col)
+    """Days since the team's previous row and the zero-based count within its season.
+
+    Rows without a date sort after all dated rows of the team.
+    """
+    order = [F.col(date_col).asc_nulls_last(), F.col(tie_col).asc_nulls_last()]
+    w = Window.partitionBy(team_col).orderBy(*order)
     cols = {"FEATURE_DAYS_SINCE_LAST_MATCH": F.datediff(F.col(date_col), F.lag(date_col).over(w))}
     if season_col:
-        ws = Window.partitionBy(team_col, season_col).orderBy(date_col, tie_col)
+        ws = Window.partitionBy(team_col, season_col).orderBy(*order)
         cols["FEATURE_SEASON_MATCH_COUNT"] = (F.row_number().over(ws) - 1).cast("int")
     return df.withColumns(cols)

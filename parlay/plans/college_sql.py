@@ -68,3 +68,28 @@ WITH keys AS (
   SELECT 'team_seasons', CAST(SEASON AS VARCHAR) || '|' || CAST(TEAMID AS VARCHAR) FROM team_seasons)
 SELECT lookup, key_text, count(*) AS n FROM keys GROUP BY lookup, key_text HAVING count(*) > 1
 """
+
+CHECK_MATCH_SCHEMAS_SQL = f"""
+WITH g AS ({FIXED_WIDTH_GAMES_SQL}),
+r AS (
+  SELECT file_name, line_no, 'season_range' AS rule FROM g
+  WHERE NOT coalesce(CATEGORY_SEASON BETWEEN 2005 AND 2027, false)
+  UNION ALL SELECT file_name, line_no, 'empty_name' FROM g
+  WHERE coalesce(length(trim(AWAY)) = 0, true) OR coalesce(length(trim(HOME)) = 0, true)
+  UNION ALL SELECT file_name, line_no, 'negative_score' FROM g WHERE coalesce(AWAYSCORE < 0 OR HOMESCORE < 0, false)
+  UNION ALL SELECT file_name, line_no, 'null_score' FROM g WHERE AWAYSCORE IS NULL OR HOMESCORE IS NULL
+  UNION ALL SELECT file_name, line_no, 'bad_flag' FROM g
+  WHERE NOT coalesce(IS_COMPLETE IN (0, 1) AND IS_NEUTRAL IN (0, 1), false)
+  UNION ALL SELECT file_name, line_no, 'null_date' FROM g WHERE LABEL_DATE IS NULL
+  UNION ALL SELECT file_name, line_no, 'self_play' FROM g
+  WHERE coalesce({clean_sql('AWAY')} = {clean_sql('HOME')}, false))
+SELECT DISTINCT file_name, line_no, rule FROM r
+"""
+
+_GAME_COLUMNS = ["file_name", "line_no", "LABEL_DATE", "CATEGORY_SEASON", "AWAY", "HOME", "AWAYSCORE", "HOMESCORE",
+                 "IS_COMPLETE", "IS_NEUTRAL", "FEATURE_OVERTIME_PERIODS"]
+
+NULL_COUNTS_BY_DATE_SQL = "WITH g AS (" + FIXED_WIDTH_GAMES_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT LABEL_DATE, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls FROM g "
+    f"WHERE LABEL_DATE IS NOT NULL GROUP BY LABEL_DATE HAVING count(*) FILTER (WHERE {c} IS NULL) > 0"
+    for c in _GAME_COLUMNS)

@@ -195,3 +195,13 @@ WITH k AS (
   UNION ALL SELECT 'football_rows', CAST(id AS VARCHAR) FROM football_rows WHERE id IS NOT NULL)
 SELECT table_name, key_text, count(*) AS n FROM k GROUP BY ALL HAVING count(*) > 1
 """
+
+CHECK_MACRO_SERIES_SQL = f"""
+WITH p AS ({PARSE_MACRO_PAYLOADS_SQL})
+SELECT fetch_id, series_id, obs_date, 'null_date' AS rule FROM p WHERE obs_date IS NULL
+UNION ALL
+SELECT fetch_id, series_id, obs_date, 'bad_series_id' FROM p
+WHERE NOT coalesce(regexp_full_match(series_id, '[A-Za-z0-9._\\-]+'), false)
+UNION ALL
+SELECT fetch_id, series_id, obs_date, 'not_finite' FROM p WHERE NOT is_finite
+"""

@@ -237,13 +237,18 @@ def train_boosted_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     fills = ml.fit_fills(rows.where(F.col("LABEL_DATE") < F.lit(cut)), numeric, cats)
     data = ml.prepare(rows, numeric, cats, fills)
     out = None
+    spec = ml.BoostSpec()
     for target, k in counts.items():
         train = data.where((F.col("LABEL_DATE") < F.lit(cut)) & (F.col(target) >= 0))
         present = [r[0] for r in train.select(target).distinct().collect()]
-        models = ml.fit_boosted_one_vs_rest(train, target, sorted(present), numeric, cats)
+        models = ml.fit_boosted_one_vs_rest(train, target, sorted(present), numeric, cats, spec)
+        priors = ml.class_priors(train, target, k)
+        # Calibrate on the held-out training rows that early stopping used.
+        held_out = train.where(ml.held_out_marker(["SERIES_SYMBOL", "LABEL_DATE"], spec.validation_fraction, spec.seed))
+        weight = ml.fit_blend_weight(ml.score_one_vs_rest(models, held_out, k), "probabilities", target, priors)
         scored = ml.score_one_vs_rest(models, data, k).select(
             "SERIES_SYMBOL", "LABEL_DATE", F.lit(target).alias("target"),
-            F.col("probabilities").cast("array<float>").alias("probabilities"))
+            ml.blend_with_priors(F.col("probabilities"), priors, weight).cast("array<float>").alias("probabilities"))
         out = scored if out is None else out.unionByName(scored)
     return out
 
@@ -311,11 +316,21 @@ def train_sequence_classifier(spark: SparkSession, tables_dir: str, length: int
                              F.lit(0.0))))
     data = windows.withColumn("window", norm).persist()
     n_classes = int(data.agg(F.max(MARKET_BUCKETS)).first()[0]) + 1
-    train = data.where(F.col("LABEL_DATE") < F.lit(cut))
-    model = ml.fit_sequence_classifier(train, "window", MARKET_BUCKETS, length * len(PRICE_FEATURES), n_classes)
     from pyspark.ml.functions import array_to_vector
 
-    test = data.where(F.col("LABEL_DATE") >= F.lit(cut)).withColumn("features", array_to_vector(F.flatten("window")))
-    scored = model.transform(test)
-    return scored.select("SERIES_SYMBOL", "LABEL_DATE",
-                         ml.class_probabilities(None, n_classes).cast("array<float>").alias("probabilities"))
+    held = ml.held_out_marker(["SERIES_SYMBOL", "LABEL_DATE"], 0.2, 42)
+    train = data.where(F.col("LABEL_DATE") < F.lit(cut))
+    model = ml.fit_sequence_classifier(train.where(~held), "window", MARKET_BUCKETS, length * len(PRICE_FEATURES),
+                                       n_classes)
+    priors = ml.class_priors(train, MARKET_BUCKETS, n_classes)
+
+    def score(rows: DataFrame) -> DataFrame:
+        scored = model.transform(rows.withColumn("features", array_to_vector(F.flatten("window"))))
+        return scored.withColumn("__p", ml.class_probabilities(None, n_classes))
+
+    # The perceptron's probabilities are blended with the training class
+    # shares by a weight fitted on held-out training windows.
+    weight = ml.fit_blend_weight(score(train.where(held)), "__p", MARKET_BUCKETS, priors)
+    test = score(data.where(F.col("LABEL_DATE") >= F.lit(cut)))
+    return test.select("SERIES_SYMBOL", "LABEL_DATE",
+                       ml.blend_with_priors(F.col("__p"), priors, weight).cast("array<float>").alias("probabilities"))

@@ -9,6 +9,8 @@ from parlay.plans import football_sql
 from parlay.plans import stream_queries as sq
 from parlay.plans import tennis_queries as tq
 from parlay.plans import tennis_sql
+from parlay.plans import market_queries as mk
+from parlay.plans import market_sql
 from tests.compare import check_against_sql
 
 CASES = [
@@ -30,6 +32,11 @@ CASES = [
     (tq.localize_event_times, tennis_sql.LOCALIZE_EVENT_TIMES_SQL),
     (tq.tournament_dimension, tennis_sql.TOURNAMENT_DIMENSION_SQL),
     (fq.football_page_rows, football_sql.FOOTBALL_PAGE_ROWS_SQL),
+    (fq.team_perspective_rows, football_sql.TEAM_PERSPECTIVE_ROWS_SQL),
+    (fq.rest_days_and_counts, football_sql.REST_DAYS_AND_COUNTS_SQL),
+    (cq.check_match_schemas, college_sql.CHECK_MATCH_SCHEMAS_SQL),
+    (cq.null_counts_by_date, college_sql.NULL_COUNTS_BY_DATE_SQL),
+    (mk.check_macro_series, market_sql.CHECK_MACRO_SERIES_SQL),
     (sq.football_results_stream, football_sql.FOOTBALL_RESULTS_STREAM_SQL),
 ]
 
