@@ -87,17 +87,25 @@ def split_by_rows(df: DataFrame, order_cols: Sequence[str], test_fraction: float
 def fill_values(train: DataFrame, feature_cols: Sequence[str], category_cols: Sequence[str]) -> DataFrame:
     """Training medians of numbers and modes of categories (ties to the smallest).
 
-    Medians come from ``median`` (exact, interpolating between the two middle
-    values); modes from a count per (column, value), so no column's values are
-    gathered in one place.
+    Medians are exact (the mean of the two middle values when the count is
+    even) over finite values; modes come from a count per (column, value), so
+    no column's values are gathered in one place.
     """
+    from parlay.operators.buckets import exact_quantiles
+
     spark = train.sparkSession
     parts = []
     if feature_cols:
-        med = train.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in feature_cols])
-        parts.append(med.select(F.inline(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("fill_number"),
-                     F.lit(None).cast("string").alias("fill_text")) for c in feature_cols]))))
+        # Medians of all columns at once, from the range-partitioned exact
+        # quantiles: no task gathers a column's distinct values.
+        salt = F.xxhash64(*[F.col(c) for c in train.columns])
+        stacked = train.select(salt.alias("__row"), F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("__v")) for c in feature_cols
+        ])).alias("__s")).select("__row", "__s.*")
+        med = exact_quantiles(stacked, ["column_name"], "__v", [0.5], ["__row", "column_name"])
+        present = spark.createDataFrame([(c,) for c in feature_cols], "column_name string")
+        parts.append(present.join(med, "column_name", "left").select(
+            "column_name", F.col("edge").alias("fill_number"), F.lit(None).cast("string").alias("fill_text")))
     if category_cols:
         stacked = train.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))

@@ -24,10 +24,11 @@ from parlay.functions.numbers import finite
 from parlay.operators.sizing import broadcast_bounded
 
 
-def _positive_values(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                     tiebreak_cols: Sequence[str]) -> DataFrame:
+def _values(df: DataFrame, group_cols: Sequence[str], value_col: str, tiebreak_cols: Sequence[str],
+            positive_only: bool) -> DataFrame:
     x = F.col(value_col)
-    return df.where(finite(x) & (x > 0)).select(
+    keep = finite(x) & (x > 0) if positive_only else finite(x)
+    return df.where(keep).select(
         *group_cols, x.cast("double").alias("__x"),
         F.xxhash64(*[F.col(c) for c in tiebreak_cols]).alias("__salt"))
 
@@ -42,17 +43,31 @@ def exact_quantile_edges(df: DataFrame, group_cols: Sequence[str], value_col: st
                          tiebreak_cols: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Exact positive-quantile edges per group: columns ``group_cols``, edge_index, edge.
 
-    ``tiebreak_cols`` must identify a row (together with the group), so the
-    range partitioning is deterministic and survives task retries.
+    The i/K quantiles (i = 1..K-1) of the finite values > 0.
     """
     if k < 2:
-        spark = df.sparkSession
-        return spark.createDataFrame([], ", ".join(
+        return df.sparkSession.createDataFrame([], ", ".join(
             [f"{g} {df.schema[g].dataType.simpleString()}" for g in group_cols]
             + ["edge_index int", "edge double"]))
+    return exact_quantiles(df, group_cols, value_col, [i / k for i in range(1, k)], tiebreak_cols,
+                           positive_only=True, partitions=partitions)
+
+
+def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float],
+                    tiebreak_cols: Sequence[str], positive_only: bool = False,
+                    partitions: int | None = None) -> DataFrame:
+    """Exact quantiles of the finite values per group: ``group_cols``, edge_index (1-based), edge.
+
+    Quantile p sits at zero-based position (n - 1) p, interpolated linearly
+    between the two order statistics around it (so p = 0.5 is the median,
+    the mean of the middle two when n is even).
+
+    ``tiebreak_cols`` should identify a row (together with the group) so the
+    range partitioning spreads repeated values and is the same on a retry.
+    """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    values = _positive_values(df, group_cols, value_col, tiebreak_cols)
+    values = _values(df, group_cols, value_col, tiebreak_cols, positive_only)
     ranged = (values.repartitionByRange(n_parts, *group_cols, "__x", "__salt")
               .withColumn("__pid", F.spark_partition_id()))
     # Fix the partition ids: both uses below must see the same assignment.
@@ -68,8 +83,11 @@ def exact_quantile_edges(df: DataFrame, group_cols: Sequence[str], value_col: st
              .withColumn("__n", F.sum("__c").over(Window.partitionBy(*group_cols))))
 
     totals = sizes.select(*group_cols, "__n").distinct()
-    targets = (totals.select(*group_cols, "__n", F.explode(F.sequence(F.lit(1), F.lit(k - 1))).alias("edge_index"))
-               .withColumn("__pos", (F.col("__n") - 1) * F.col("edge_index") / F.lit(k))
+    wanted_probs = F.array(*[F.struct(F.lit(i + 1).alias("i"), F.lit(float(p)).alias("p"))
+                             for i, p in enumerate(probs)])
+    targets = (totals.select(*group_cols, "__n", F.inline(wanted_probs))
+               .withColumnRenamed("i", "edge_index")
+               .withColumn("__pos", (F.col("__n") - 1) * F.col("p"))
                .withColumn("__lo", F.floor("__pos"))
                .withColumn("__hi", F.ceil("__pos"))
                .withColumn("__t", F.col("__pos") - F.col("__lo")))
@@ -77,7 +95,7 @@ def exact_quantile_edges(df: DataFrame, group_cols: Sequence[str], value_col: st
     located = (wanted.join(sizes, list(group_cols))
                .where((F.col("__rank") >= F.col("__start")) & (F.col("__rank") < F.col("__start") + F.col("__c")))
                .select(*group_cols, "__pid", "__rank", (F.col("__rank") - F.col("__start") + 1).alias("__local")))
-    bound = 2 * (k - 1) * max(1, n_parts)
+    bound = 2 * max(1, len(probs)) * max(1, n_parts)
     parts_needed = located.select(*group_cols, "__pid").distinct()
     candidates = ranged.join(broadcast_bounded(parts_needed, bound * 1000), list(group_cols) + ["__pid"], "left_semi")
     local_rank = F.row_number().over(Window.partitionBy(*group_cols, "__pid").orderBy("__x", "__salt"))

@@ -169,3 +169,13 @@ def test_dedupe_does_not_depend_on_partitioning(spark, partitions):
     df = spark.createDataFrame(rows, "key int, t int, v string").repartition(partitions)
     got = {r["key"]: r["v"] for r in keep_by_order(df, ["key"], ["t", "v"]).collect()}
     assert got == {0: "tie-b", 1: "v56", 2: "v57", 3: "v58", 4: "v59"}
+
+
+def test_fill_values_median_and_mode(spark):
+    from parlay.ml.prepare import fill_values
+
+    rows = [(1.0, "b"), (4.0, "a"), (None, "b"), (2.0, None), (10.0, "a"), (3.0, "c")]
+    df = spark.createDataFrame(rows, "x double, c string")
+    got = {r["column_name"]: (r["fill_number"], r["fill_text"]) for r in fill_values(df, ["x"], ["c"]).collect()}
+    assert got["x"][0] == 3.0
+    assert got["c"][1] == "a"
