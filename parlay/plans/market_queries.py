@@ -266,3 +266,27 @@ def rejected_macro_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Macro series rejected by the store checks, with the reason."""
     _, rejected = macro.split_accepted_series(_macro(spark, tables_dir))
     return rejected.select("series_id", "reason")
+
+
+def written_price_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the price store job (store by symbol, rejected symbols, failed items) and read the store back."""
+    from parlay.plans.stores import build_price_store
+    from parlay.sources.tables import run_root
+
+    return build_price_store(spark, tables_dir, run_root(spark, tables_dir, "prices"))
+
+
+def written_macro_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the macro store job (store by series, rejected series, failed items) and read the store back."""
+    from parlay.plans.stores import build_macro_store
+    from parlay.sources.tables import run_root
+
+    return build_macro_store(spark, tables_dir, run_root(spark, tables_dir, "macro"))
+
+
+def written_market_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the market build end to end from written stores, check the key and write the table."""
+    from parlay.plans.stores import build_market_training_table
+    from parlay.sources.tables import run_root
+
+    return build_market_training_table(spark, tables_dir, run_root(spark, tables_dir, "market", "training_table"))

@@ -212,13 +212,12 @@ def run_refresh(spark: SparkSession, records: DataFrame, rankings: DataFrame, ou
                        .join(known.select("division", "tournament_id"), ["division", "tournament_id"], "left_anti"))
     write_table(known.unionByName(new_tournaments), f"{out_root}/tournaments/{as_of}")
 
-    fixtures = feed.where(F.col("CATEGORY_STATUS") == "INCOMPLETE")
-    state = pending_state(fixtures, as_of)
+    state = pending_state(src.fixtures_flat(histories, as_of, days), as_of)
     write_table(state, f"{out_root}/state/{as_of}")
 
     hits = stats.first()
-    counts = feed.agg(F.count(F.lit(1)).alias("feed_rows"),
-                      F.count_if(F.col("CATEGORY_STATUS") == "INCOMPLETE").alias("pending")).first()
+    counts = feed.agg(F.count(F.lit(1)).alias("feed_rows")).first().asDict()
+    counts["pending"] = spark.read.parquet(f"{out_root}/state/{as_of}").count()
     return spark.createDataFrame(
         [(dt.date.fromisoformat(as_of), hits["cache_hits"], hits["cache_misses"], counts["feed_rows"],
           counts["pending"])],
@@ -275,3 +274,24 @@ def archive_table(records: DataFrame, events: DataFrame, zone: str, start: str,
     table = with_series_ids(table, "SERIES_WINNER_KEY", "SERIES_WINNER_ID")
     table = with_series_ids(table, "SERIES_LOSER_KEY", "SERIES_LOSER_ID")
     return alphabetical_within_prefix(table)
+
+
+def build_feed(spark: SparkSession, records: DataFrame, out_root: str, as_of: str, days: int) -> DataFrame:
+    """Write the feed table, then new tournament rows, then (last) the pending-fixture state.
+
+    Returns the feed table as written. The state is written only after the
+    table is saved, so a failed run leaves the previous state in force.
+    """
+    from parlay.sources.sinks import read_back, write_table
+
+    write_table(feed_table(records, as_of, days), f"{out_root}/feed/{as_of}")
+    feed = read_back(spark, f"{out_root}/feed/{as_of}")
+    fixtures = src.fixtures_flat(records, as_of, days)
+    known = src.tournament_dimension(src.played(records))
+    wanted = fixtures.select(
+        F.col("CATEGORY_DIVISION").alias("division"), F.col("LABEL_SOURCE_TOURNAMENT_ID").alias("tournament_id"))
+    new = (src.tournament_dimension(records).join(wanted.distinct(), ["division", "tournament_id"], "left_semi")
+           .join(known.select("division", "tournament_id"), ["division", "tournament_id"], "left_anti"))
+    write_table(new, f"{out_root}/new_tournaments/{as_of}")
+    write_table(pending_state(fixtures, as_of), f"{out_root}/state/{as_of}")
+    return feed

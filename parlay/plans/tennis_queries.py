@@ -302,3 +302,31 @@ def tennis_archive_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return archive_table(_records(spark, tables_dir), read_table(spark, tables_dir, "odds_events"),
                          "America/New_York", "2026-05-27", 14)
+
+
+def written_tennis_feed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the feed table, new tournaments and the run state (last); return the table as written."""
+    from parlay.plans.tennis import build_feed
+    from parlay.sources.tables import run_root
+
+    feed = build_feed(spark, _records(spark, tables_dir), run_root(spark, tables_dir, "tennis_feed"), AS_OF,
+                      UPCOMING_DAYS)
+    return _leading(feed, FEED_COLUMNS)
+
+
+def written_pending_fixture_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The run state as written after the feed table is saved."""
+    from parlay.sources.sinks import read_back
+    from parlay.sources.tables import run_root
+
+    written_tennis_feed_table(spark, tables_dir)
+    return read_back(spark, f"{run_root(spark, tables_dir, 'tennis_feed')}/state/{AS_OF}")
+
+
+def written_tennis_schedule_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the raw events, write the schedule as header CSV (failing when empty), return it."""
+    from parlay.plans.tennis import run_schedule
+    from parlay.sources.tables import run_root
+
+    return run_schedule(spark, read_table(spark, tables_dir, "odds_events"), run_root(spark, tables_dir, "odds"),
+                        "America/New_York", "2026-05-27", 14)

@@ -39,11 +39,14 @@ def merge_latest(spark: SparkSession, batch: DataFrame, table_path: str, keys: S
     from parlay.session import checkpoint_root
 
     checkpoint_root(spark)
+    if batch.isEmpty():
+        return
     incoming = keep_by_order(batch, keys, order).withColumn(
         "__bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
     if _exists(spark, table_path):
         touched = incoming.select("__bucket").distinct()
-        current = spark.read.parquet(table_path).join(F.broadcast(touched), "__bucket", "left_semi")
+        current = (spark.read.schema(incoming.schema).parquet(table_path).select(*incoming.columns)
+                   .join(F.broadcast(touched), "__bucket", "left_semi"))
         merged = keep_by_order(current.unionByName(incoming), list(keys) + ["__bucket"], order)
     else:
         merged = incoming
