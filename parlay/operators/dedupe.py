@@ -12,16 +12,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _orderable(dt: T.DataType) -> bool:
+    if isinstance(dt, T.MapType):
+        return False
+    if isinstance(dt, T.ArrayType):
+        return _orderable(dt.elementType)
+    if isinstance(dt, T.StructType):
+        return all(_orderable(f.dataType) for f in dt.fields)
+    return True
 
 
 def keep_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                  latest: bool = True) -> DataFrame:
+                  latest: bool = True, break_ties: bool = True) -> DataFrame:
     """One row per ``keys``: the row with the greatest (``latest``) or least ``order`` tuple.
 
-    Ties beyond ``order`` are not broken, so callers put a unique column last
-    in ``order`` (a fetch id, a page) when the choice must be deterministic.
+    With ``break_ties`` rows equal on ``order`` are further ordered by their
+    remaining columns (missing values lowest), so the kept row never depends
+    on how the input happens to be partitioned or ordered.
     """
     record = F.struct(*[F.col(c) for c in df.columns])
-    rank = F.struct(*[F.col(c) for c in order])
+    rank_cols = list(order)
+    if break_ties:
+        rank_cols += [f.name for f in df.schema.fields
+                      if f.name not in rank_cols and f.name not in keys and _orderable(f.dataType)]
+    rank = F.struct(*[F.col(c) for c in rank_cols])
     pick = F.max_by(record, rank) if latest else F.min_by(record, rank)
     return df.groupBy(*keys).agg(pick.alias("__kept")).select("__kept.*")
