@@ -96,9 +96,12 @@ def keyed_upsert_job(spark: SparkSession, source_path: str, out_root: str,
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         merge_latest(batch.sparkSession, prepare(batch), table, keys, order)
 
-    run_to_end(spark, landed_stream(spark, source_path), f"{out_root}/checkpoint", on_batch)
+    source = landed_stream(spark, source_path)
+    run_to_end(spark, source, f"{out_root}/checkpoint", on_batch)
     if not _exists(spark, table):
-        return None
+        # Nothing has landed yet: an empty table with the prepared columns.
+        empty = prepare(spark.createDataFrame([], source.schema))
+        return empty
     return spark.read.parquet(table).drop("__bucket")
 
 
