@@ -127,3 +127,18 @@ def fill_values(train: DataFrame, feature_cols: Sequence[str], category_cols: Se
 def numeric_columns(df: DataFrame, prefixes: Sequence[str]) -> list[str]:
     return [f.name for f in df.schema.fields
             if f.name.startswith(tuple(prefixes)) and isinstance(f.dataType, T.NumericType)]
+
+
+def bucket_label_table(df: DataFrame, name: str) -> DataFrame:
+    """Class id -> class label of one bucket target (``TARGET_TYPE_<name>``, ``TARGET_CLASS_<name>``)."""
+    return (df.where(F.col(f"TARGET_TYPE_{name}") >= 0)
+            .groupBy(F.col(f"TARGET_TYPE_{name}").alias("class_id"))
+            .agg(F.min(f"TARGET_CLASS_{name}").alias("class_label")))
+
+
+def class_from_indicators(df: DataFrame, name: str, k: int) -> "F.Column":
+    """Class id from the one-hot bucket columns when they sum to one, else null."""
+    cols = [F.col(f"TARGET_BUCKET_{name}_{i:02d}") for i in range(k + 1)]
+    arr = F.array(*cols)
+    total = F.aggregate(arr, F.lit(0), lambda a, x: a + F.coalesce(x.cast("int"), F.lit(0)))
+    return F.when(total == 1, F.array_position(arr, 1) - 1)

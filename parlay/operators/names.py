@@ -78,3 +78,22 @@ def apply_decisions(df: DataFrame, decisions: DataFrame, name_cols: Sequence[str
                for i, c in enumerate(name_cols)}
     out = out.withColumns(renamed)
     return out.drop(*[f"__{p}{i}" for i in range(len(name_cols)) for p in "nar"])
+
+
+def apply_alias_table(df: DataFrame, aliases: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Trim and uppercase each field, then replace whole values found in a caller's alias table.
+
+    ``aliases`` has columns field, raw, canonical (raw compared trimmed and
+    uppercased). Values without an alias are kept.
+    """
+    table = aliases.select(F.col("field").alias("__f"), F.upper(F.trim("raw")).alias("__raw"),
+                           F.col("canonical").alias("__canon")).dropDuplicates(["__f", "__raw"])
+    out = df
+    for field in fields:
+        one = table.where(F.col("__f") == field).drop("__f")
+        cleaned = F.upper(F.trim(F.col(field)))
+        out = (out.withColumn(field, cleaned)
+               .join(one, F.col(field) == F.col("__raw"), "left")
+               .withColumn(field, F.coalesce(F.col("__canon"), F.col(field)))
+               .drop("__raw", "__canon"))
+    return out

@@ -188,3 +188,21 @@ def market_training_table(bars: DataFrame, macro: DataFrame, spec: MarketSpec =
     for t in targets:
         bucketed.update(bucket_columns(t, t[len("TARGET_"):], edges[t], spec.buckets))
     return finalize_grammar(data.withColumns(bucketed))
+
+
+def resolve_series_sources(ids: DataFrame, price_catalog: DataFrame, macro_catalog: DataFrame) -> DataFrame:
+    """Classify requested ids as price or macro series; an id in both or neither is an error row.
+
+    ``ids`` has a column ``item_id``; each catalog has one column of stored
+    names. Returns item_id and source (``prices``, ``macro``, ``ambiguous``
+    or ``missing``); callers fail on the last two.
+    """
+    p = price_catalog.select(F.upper(F.col(price_catalog.columns[0])).alias("__p")).distinct()
+    m = macro_catalog.select(F.col(macro_catalog.columns[0]).alias("__m")).distinct()
+    joined = (ids.join(p, F.upper("item_id") == F.col("__p"), "left")
+              .join(m, F.col("item_id") == F.col("__m"), "left"))
+    source = (F.when(F.col("__p").isNotNull() & F.col("__m").isNotNull(), F.lit("ambiguous"))
+              .when(F.col("__p").isNotNull(), F.lit("prices"))
+              .when(F.col("__m").isNotNull(), F.lit("macro"))
+              .otherwise(F.lit("missing")))
+    return joined.select("item_id", source.alias("source"))

@@ -51,25 +51,22 @@ def latest_match_rows(rows: DataFrame) -> DataFrame:
 
 
 def match_table(rows: DataFrame) -> DataFrame:
-    """The grammar match table: one row per match with stable team ids."""
+    """The grammar match table: one row per match with stable team ids.
+
+    Column roles come from the schema-driven grammar rules (ids and dates to
+    ``LABEL_``, names to ``SERIES_``, scores and numbers to ``FEATURE_``,
+    the rest to ``CATEGORY_``); numbers are stored as doubles and team names
+    are trimmed, collapsed and uppercased.
+    """
+    from parlay.operators.grammar import finalize_grammar, infer_grammar
+
     latest = latest_match_rows(rows)
-    typed = latest.select(
-        F.col("id").alias("LABEL_ID"),
-        F.col("date_unix").alias("LABEL_DATE_UNIX"),
-        F.col("homeID").alias("LABEL_SOURCE_HOME_ID"),
-        F.col("awayID").alias("LABEL_SOURCE_AWAY_ID"),
-        F.col("homeGoalCount").cast("double").alias("FEATURE_HOMEGOALCOUNT"),
-        F.col("awayGoalCount").cast("double").alias("FEATURE_AWAYGOALCOUNT"),
-        F.col("ht_goals_team_a").cast("double").alias("FEATURE_HT_GOALS_TEAM_A"),
-        F.col("ht_goals_team_b").cast("double").alias("FEATURE_HT_GOALS_TEAM_B"),
-        F.col("team_a_shots").cast("double").alias("FEATURE_TEAM_A_SHOTS"),
-        F.col("team_b_shots").cast("double").alias("FEATURE_TEAM_B_SHOTS"),
-        F.col("status").alias("CATEGORY_STATUS"),
-        F.col("season").alias("CATEGORY_SEASON"),
-        F.col("league_name").alias("CATEGORY_LEAGUE"),
-        collapse_upper("home_name").alias("SERIES_HOME"),
-        collapse_upper("away_name").alias("SERIES_AWAY"),
-    )
+    fields = [c for c in match_fields(rows) if c not in ("fetched_at",)]
+    named = infer_grammar(latest.select(*fields, F.col("league_name").alias("league")))
+    typed = named.select(*[
+        (F.col(c).cast("double").alias(c) if c.startswith("FEATURE_")
+         else collapse_upper(c).alias(c) if c in ("SERIES_HOME", "SERIES_AWAY")
+         else F.col(c)) for c in named.columns])
     # Team names straight from the raw rows: a cheap scan, not a second run
     # of the newest-fetch aggregate.
     names = (rows.select(F.explode(F.array(collapse_upper("home_name"), collapse_upper("away_name"))).alias("__team"))
@@ -77,11 +74,12 @@ def match_table(rows: DataFrame) -> DataFrame:
     ids = with_series_ids(names, "__team", "__team_id")
     home = ids.select(F.col("__team").alias("__h"), F.col("__team_id").alias("SERIES_HOME_ID"))
     away = ids.select(F.col("__team").alias("__a"), F.col("__team_id").alias("SERIES_AWAY_ID"))
-    return (typed.join(home, typed["SERIES_HOME"] == home["__h"], "left")
-            .join(away, typed["SERIES_AWAY"] == away["__a"], "left")
-            .drop("__h", "__a")
-            .withColumn("SERIES_HOME_ID", F.col("SERIES_HOME_ID").cast(ID_TYPE))
-            .withColumn("SERIES_AWAY_ID", F.col("SERIES_AWAY_ID").cast(ID_TYPE)))
+    out = (typed.join(home, typed["SERIES_HOME"] == home["__h"], "left")
+           .join(away, typed["SERIES_AWAY"] == away["__a"], "left")
+           .drop("__h", "__a")
+           .withColumn("SERIES_HOME_ID", F.col("SERIES_HOME_ID").cast(ID_TYPE))
+           .withColumn("SERIES_AWAY_ID", F.col("SERIES_AWAY_ID").cast(ID_TYPE)))
+    return finalize_grammar(out)
 
 
 def match_table_summary(table: DataFrame) -> DataFrame:

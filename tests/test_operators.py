@@ -179,3 +179,19 @@ def test_fill_values_median_and_mode(spark):
     got = {r["column_name"]: (r["fill_number"], r["fill_text"]) for r in fill_values(df, ["x"], ["c"]).collect()}
     assert got["x"][0] == 3.0
     assert got["c"][1] == "a"
+
+
+def test_series_sources_and_aliases(spark):
+    from parlay.operators.names import apply_alias_table
+    from parlay.plans.market import resolve_series_sources
+
+    ids = spark.createDataFrame([("bmk",), ("RATE3M",), ("BOTH",), ("NONE",)], "item_id string")
+    prices = spark.createDataFrame([("BMK",), ("BOTH",)], "symbol string")
+    macro = spark.createDataFrame([("RATE3M",), ("BOTH",)], "series_id string")
+    got = {r[0]: r[1] for r in resolve_series_sources(ids, prices, macro).collect()}
+    assert got == {"bmk": "prices", "RATE3M": "macro", "BOTH": "ambiguous", "NONE": "missing"}
+    games = spark.createDataFrame([(" queens club ", "r1"), ("Paris", None)], "location string, round string")
+    aliases = spark.createDataFrame([("location", "QUEENS CLUB", "LONDON"), ("round", "R1", "FIRST")],
+                                    "field string, raw string, canonical string")
+    out = {tuple(r) for r in apply_alias_table(games, aliases, ["location", "round"]).collect()}
+    assert out == {("LONDON", "FIRST"), ("PARIS", None)}
