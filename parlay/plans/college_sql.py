@@ -93,3 +93,13 @@ NULL_COUNTS_BY_DATE_SQL = "WITH g AS (" + FIXED_WIDTH_GAMES_SQL + ")\n" + "\nUNI
     f"SELECT LABEL_DATE, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls FROM g "
     f"WHERE LABEL_DATE IS NOT NULL GROUP BY LABEL_DATE HAVING count(*) FILTER (WHERE {c} IS NULL) > 0"
     for c in _GAME_COLUMNS)
+
+TEAM_REFERENCE_SQL = f"""
+WITH r AS (SELECT DISTINCT CAST(SEASON AS INTEGER) AS CATEGORY_SEASON, TEAMID, TEAMNAME,
+                           upper(trim(confshort)) AS CONFERENCE, {clean_sql('Coach')} AS COACH FROM team_seasons)
+SELECT CATEGORY_SEASON, TEAMID, TEAMNAME, CONFERENCE,
+       CASE WHEN CONFERENCE IS NOT NULL THEN dense_rank() OVER (ORDER BY CONFERENCE NULLS LAST) END AS CONFERENCEID,
+       COACH,
+       CASE WHEN COACH IS NOT NULL THEN dense_rank() OVER (ORDER BY COACH NULLS LAST) END AS COACHID
+FROM r
+"""

@@ -144,3 +144,26 @@ SELECT division, tournament_id, upper(trim(t.name)) AS name, upper(trim(t.site))
          AS draw_size
 FROM r
 """
+
+_FIXTURE_DATE = ("CASE WHEN regexp_full_match(substr(trim(date), 1, 10), '\\d{4}-\\d{2}-\\d{2}') "
+                 "THEN CAST(try_strptime(substr(trim(date), 1, 10), '%Y-%m-%d') AS DATE) END")
+
+REFRESH_WORKLIST_SQL = f"""
+WITH top AS ({TOP_RANKED_PLAYERS_SQL}),
+due AS (SELECT DISTINCT unnest([player1Id, player2Id]) AS player_id FROM tennis_records
+        WHERE complete IS NULL AND {_FIXTURE_DATE} BETWEEN DATE '2026-05-01' AND DATE '2026-05-31'),
+cached AS (SELECT DISTINCT fetched_for AS player_id FROM tennis_records),
+w AS (SELECT division, player_id, 'due_fixture' AS reason FROM top WHERE player_id IN (SELECT player_id FROM due)
+      UNION ALL
+      SELECT division, player_id, 'no_history' FROM top
+      WHERE player_id NOT IN (SELECT player_id FROM cached WHERE player_id IS NOT NULL))
+SELECT division, player_id, min(reason) AS reason FROM w GROUP BY division, player_id
+"""
+
+UPSERT_PLAYER_HISTORIES_SQL = """
+WITH cached AS (SELECT * FROM tennis_records WHERE fetched_at < TIMESTAMPTZ '2026-06-01 00:00:00+00'),
+fresh AS (SELECT * FROM tennis_records WHERE fetched_at >= TIMESTAMPTZ '2026-06-01 00:00:00+00')
+SELECT fetched_for, id, fetched_at FROM cached WHERE fetched_for NOT IN (SELECT fetched_for FROM fresh)
+UNION ALL
+SELECT fetched_for, id, fetched_at FROM fresh
+"""

@@ -37,6 +37,8 @@ CASES = [
     (cq.check_match_schemas, college_sql.CHECK_MATCH_SCHEMAS_SQL),
     (cq.null_counts_by_date, college_sql.NULL_COUNTS_BY_DATE_SQL),
     (mk.check_macro_series, market_sql.CHECK_MACRO_SERIES_SQL),
+    (cq.team_reference, college_sql.TEAM_REFERENCE_SQL),
+    (tq.refresh_worklist, tennis_sql.REFRESH_WORKLIST_SQL),
     (sq.football_results_stream, football_sql.FOOTBALL_RESULTS_STREAM_SQL),
 ]
 
@@ -46,3 +48,10 @@ CASES = [
 def test_matches_reference_sql(spark, data_dir, scale, query, reference):
     tables = data_dir(scale)
     check_against_sql(query(spark, tables), reference, tables)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_upsert_keeps_fresh_histories_whole(spark, data_dir, scale):
+    tables = data_dir(scale)
+    check_against_sql(tq.upsert_player_histories(spark, tables), tennis_sql.UPSERT_PLAYER_HISTORIES_SQL, tables,
+                      columns=["fetched_for", "id", "fetched_at"])
