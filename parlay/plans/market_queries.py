@@ -80,8 +80,11 @@ def series_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_stable_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored (symbol, id) pairs whose name is blank or whose id is not the recomputed one."""
-    store = prices.price_store(_bars(spark, tables_dir))
+    """Stored (symbol, id) pairs whose name is blank or whose id is not the recomputed one.
+
+    Reads the bar store as written by the price store job.
+    """
+    store = written_price_store(spark, tables_dir)
     pairs = store.select("SERIES_SYMBOL", "SERIES_SYMBOL_ID").distinct()
     expected = series_id(F.trim("SERIES_SYMBOL"))
     blank = F.coalesce(F.length(F.trim("SERIES_SYMBOL")) == 0, F.lit(True))

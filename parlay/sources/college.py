@@ -71,7 +71,7 @@ def matchup_columns(game, conference_names: Sequence[str]) -> dict[str, Column]:
     """Away team, home team and neutral flag from schedule text.
 
     Strips, in order: a trailing conference (longest first, optional -T),
-    digits, extra spaces, ``NR `` and `` NCAA``, ``*-T`` tags; then splits on
+    digits, extra spaces, ``NR `` and `` NCAA``, ``-T`` / ``*-T`` tags; then splits on
     `` at `` or `` vs. `` (a neutral site).
     """
     g = F.trim(F.col(game) if isinstance(game, str) else game)
@@ -83,7 +83,8 @@ def matchup_columns(game, conference_names: Sequence[str]) -> dict[str, Column]:
     g = F.regexp_replace(g, r"\s+", " ")
     g = F.regexp_replace(g, "NR ", "")
     g = F.regexp_replace(g, " NCAA", "")
-    g = F.regexp_replace(g, r"\b\w*-T\b", "")
+    # Tournament tags: "-T" or "*-T" after a name (the tag only, not the name).
+    g = F.regexp_replace(g, r"\*?-T\b", "")
     g = F.trim(g)
     neutral = g.contains(" vs. ")
     parts = F.split(F.regexp_replace(F.regexp_replace(g, " at ", "@"), r" vs\. ", "@"), "@")

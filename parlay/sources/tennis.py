@@ -48,7 +48,8 @@ def dedupe_matches(records: DataFrame) -> DataFrame:
     return keep_by_order(with_division(records), ["division", "id"], ["fetched_at", "fetched_for"], latest=False)
 
 
-def p1_won(records_winner: Column = None) -> Column:
+def p1_won() -> Column:
+    """Player 1 won: no winner recorded, or the winner is player 1."""
     w = F.col("match_winner")
     return w.isNull() | (w == F.col("player1Id"))
 

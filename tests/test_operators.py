@@ -195,3 +195,18 @@ def test_series_sources_and_aliases(spark):
                                     "field string, raw string, canonical string")
     out = {tuple(r) for r in apply_alias_table(games, aliases, ["location", "round"]).collect()}
     assert out == {("LONDON", "FIRST"), ("PARIS", None)}
+
+
+def test_schedule_matchups(spark):
+    from parlay.sources.college import schedule_matchups
+
+    # Made-up schedule lines in the feed's format.
+    rows = [("2026-06-01", "12 Alpha at 7 Beta ACC"), ("2026-06-01", "NR Gamma vs. Delta-T"),
+            ("2026-06-02", "St. Eta vs. 25 Theta's Big East-T"), ("2026-06-03", "Iota at NR Kappa A&M MVC NCAA")]
+    df = spark.createDataFrame(rows, "schedule_date string, Game string")
+    got = [(r["AWAY"], r["HOME"], r["IS_NEUTRAL"])
+           for r in schedule_matchups(df, ["ACC", "BIG EAST", "MVC"]).collect()]
+    assert got[0] == ("Alpha", "Beta", 0)
+    assert got[1] == ("Gamma", "Delta", 1)
+    assert got[2] == ("St. Eta", "Theta's", 1)
+    assert got[3][0] == "Iota" and got[3][2] == 0
