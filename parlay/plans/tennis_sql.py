@@ -167,3 +167,42 @@ SELECT fetched_for, id, fetched_at FROM cached WHERE fetched_for NOT IN (SELECT
 UNION ALL
 SELECT fetched_for, id, fetched_at FROM fresh
 """
+
+TENNIS_RESULTS_FLAT_SQL = f"""
+WITH d AS (
+  SELECT *, lower(trim(division)) AS div FROM tennis_records WHERE complete IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY lower(trim(division)), id ORDER BY fetched_at, fetched_for) = 1),
+o AS (
+  SELECT *, CASE WHEN match_winner IS NOT DISTINCT FROM player2Id THEN false
+                 WHEN match_winner IS NULL OR match_winner = player1Id THEN true END AS p1_won
+  FROM d),
+s AS ({SET_SCORES_SQL})
+SELECT o.id AS LABEL_SOURCE_MATCH_ID,
+       CASE WHEN regexp_full_match(substr(trim(date), 1, 10), '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+            THEN CAST(try_strptime(substr(trim(date), 1, 10), '%Y-%m-%d') AS DATE) END AS LABEL_DATE,
+       div AS CATEGORY_DIVISION,
+       coalesce(nullif(upper(trim(CASE WHEN o.p1_won THEN player1.name ELSE player2.name END)), ''), 'UNKNOWN')
+         AS SERIES_WINNER,
+       coalesce(nullif(upper(trim(CASE WHEN o.p1_won THEN player2.name ELSE player1.name END)), ''), 'UNKNOWN')
+         AS SERIES_LOSER,
+       s.W1 AS FEATURE_W1, s.L1 AS FEATURE_L1, s.WSETS AS FEATURE_WSETS, s.LSETS AS FEATURE_LSETS,
+       CAST(coalesce(CAST(floor(CASE WHEN regexp_full_match(trim(best_of), '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')
+                                      THEN TRY_CAST(trim(best_of) AS DOUBLE) END) AS INTEGER),
+                     CASE WHEN div = 'atp' AND contains(upper(coalesce(coalesce(nullif(trim(tournament.rank.name), ''),
+                                                                                nullif(trim(tournament.tier), '')), '')),
+                                                        'GRAND SLAM') THEN 5 ELSE 3 END) AS DOUBLE) AS FEATURE_BEST_OF,
+       s.STATUS AS CATEGORY_STATUS,
+       trim(replace(upper(trim(tournament.court.name)), 'INDOOR', '')) AS CATEGORY_SURFACE,
+       CAST(CASE WHEN coalesce(contains(upper(trim(tournament.court.name)), 'INDOOR')
+                               OR upper(trim(tournament.court.name)) = 'CARPET', false) THEN 1 ELSE 0 END AS TINYINT)
+         AS IS_INDOOR,
+       CASE WHEN length(trim(round.name)) > 0 THEN round.name
+            ELSE coalesce(CASE coalesce(roundId, 0) WHEN 0 THEN 'Qualifying' WHEN 1 THEN 'First'
+                              WHEN 2 THEN 'Second' WHEN 3 THEN 'Third' WHEN 4 THEN 'Fourth'
+                              WHEN 5 THEN 'Quarter-final' WHEN 6 THEN 'Semi-final' WHEN 7 THEN 'Final' END,
+                          'Round_' || CAST(coalesce(roundId, 0) AS VARCHAR)) END AS CATEGORY_ROUND,
+       coalesce(nullif(trim(tournament.country.name), ''), nullif(trim(tournament.coutry.name), ''),
+                nullif(trim(tournament.countryAcr), ''), nullif(trim(tournament.site), '')) AS CATEGORY_LOCATION
+FROM o JOIN s ON o.result IS NOT DISTINCT FROM s.result AND o.p1_won = s.p1_won
+WHERE o.p1_won IS NOT NULL
+"""

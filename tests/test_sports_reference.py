@@ -55,3 +55,12 @@ def test_upsert_keeps_fresh_histories_whole(spark, data_dir, scale):
     tables = data_dir(scale)
     check_against_sql(tq.upsert_player_histories(spark, tables), tennis_sql.UPSERT_PLAYER_HISTORIES_SQL, tables,
                       columns=["fetched_for", "id", "fetched_at"])
+
+
+def test_results_flat_matches_reference_sql(spark, sf01):
+    columns = ["LABEL_SOURCE_MATCH_ID", "LABEL_DATE", "CATEGORY_DIVISION", "SERIES_WINNER",
+                                 "SERIES_LOSER", "FEATURE_W1", "FEATURE_L1", "FEATURE_WSETS", "FEATURE_LSETS",
+                                 "FEATURE_BEST_OF", "CATEGORY_STATUS", "CATEGORY_SURFACE", "IS_INDOOR",
+                                 "CATEGORY_ROUND", "CATEGORY_LOCATION"]
+    check_against_sql(tq.tennis_results_flat(spark, sf01), tennis_sql.TENNIS_RESULTS_FLAT_SQL, sf01,
+                      columns=columns)
