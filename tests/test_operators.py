@@ -210,3 +210,22 @@ def test_schedule_matchups(spark):
     assert got[1] == ("Gamma", "Delta", 1)
     assert got[2] == ("St. Eta", "Theta's", 1)
     assert got[3][0] == "Iota" and got[3][2] == 0
+
+
+def test_resolve_names_aliases_latest_names_and_new_ids(spark):
+    from parlay.plans.college import resolve_names
+
+    # Made-up team reference: team 10 renamed in 2021, team 20 unchanged.
+    seasons = spark.createDataFrame(
+        [(2020, "Old Alpha", 10), (2021, "Alpha State", 10), (2020, "Beta", 20), (2021, None, 20)],
+        "SEASON int, TEAMNAME string, TEAMID bigint")
+    aliases = spark.createDataFrame([("ALPHA ST", "ALPHA STATE")], "TEAMNAME string, CANONICALNAME string")
+    raw = spark.createDataFrame([("Alpha St.",), ("Beta*",), ("Zeta",), ("Eta 2",), ("Beta*",), (None,)],
+                                "raw_name string")
+    got = {r["raw_name"]: (r["canonical_name"], r["team_id"], r["matched"])
+           for r in resolve_names(raw, seasons, aliases).collect()}
+    assert got["Alpha St."] == ("ALPHA STATE", 10, True)
+    assert got["Beta*"] == ("BETA", 20, True)
+    assert got["Eta 2"] == ("ETA", 21, False)
+    assert got["Zeta"] == ("ZETA", 22, False)
+    assert len(got) == 4
