@@ -206,3 +206,23 @@ SELECT o.id AS LABEL_SOURCE_MATCH_ID,
 FROM o JOIN s ON o.result IS NOT DISTINCT FROM s.result AND o.p1_won = s.p1_won
 WHERE o.p1_won IS NOT NULL
 """
+
+IMPUTE_BEST_OF_SQL = f"""
+WITH d AS (
+  SELECT *, lower(trim(division)) AS div FROM tennis_records WHERE complete IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY lower(trim(division)), id ORDER BY fetched_at, fetched_for) = 1),
+o AS (
+  SELECT *, CASE WHEN match_winner IS NOT DISTINCT FROM player2Id THEN false
+                 WHEN match_winner IS NULL OR match_winner = player1Id THEN true END AS p1_won
+  FROM d),
+s AS ({SET_SCORES_SQL}),
+f AS (SELECT o.div, o.id, o.tournamentId, o.best_of, s.WSETS, s.LSETS, s.STATUS
+      FROM o JOIN s ON o.result IS NOT DISTINCT FROM s.result AND o.p1_won = s.p1_won WHERE o.p1_won IS NOT NULL),
+m AS (SELECT *, greatest(max(WSETS) OVER (PARTITION BY tournamentId, div),
+                         max(LSETS) OVER (PARTITION BY tournamentId, div)) AS most FROM f)
+SELECT div AS CATEGORY_DIVISION, id AS LABEL_SOURCE_MATCH_ID,
+       CASE WHEN trim(best_of) <> '' THEN CAST(floor(TRY_CAST(best_of AS DOUBLE)) AS INTEGER)
+            WHEN WSETS <= 2 AND STATUS = 'COMPLETED' THEN 3
+            ELSE CAST(most AS INTEGER) END AS best_of_sets
+FROM m
+"""

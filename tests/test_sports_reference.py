@@ -64,3 +64,34 @@ def test_results_flat_matches_reference_sql(spark, sf01):
                                  "CATEGORY_ROUND", "CATEGORY_LOCATION"]
     check_against_sql(tq.tennis_results_flat(spark, sf01), tennis_sql.TENNIS_RESULTS_FLAT_SQL, sf01,
                       columns=columns)
+
+
+def test_impute_best_of_matches_reference_sql(spark, sf01):
+    check_against_sql(tq.impute_best_of(spark, sf01), tennis_sql.IMPUTE_BEST_OF_SQL, sf01)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_football_match_table_matches_latest_rows(spark, data_dir, scale):
+    tables = data_dir(scale)
+    sql = f"""
+    SELECT id AS LABEL_ID, date_unix AS LABEL_DATE_UNIX, homeID AS LABEL_SOURCE_HOME_ID,
+           awayID AS LABEL_SOURCE_AWAY_ID, CAST(homeGoalCount AS DOUBLE) AS FEATURE_HOMEGOALCOUNT,
+           CAST(team_b_shots AS DOUBLE) AS FEATURE_TEAM_B_SHOTS, status AS CATEGORY_STATUS,
+           season AS CATEGORY_SEASON, league_name AS CATEGORY_LEAGUE
+    FROM ({football_sql.LATEST_MATCHES_SQL}) m
+    """
+    df = fq.football_match_table(spark, tables)
+    check_against_sql(df, sql, tables, columns=["LABEL_ID", "LABEL_DATE_UNIX", "LABEL_SOURCE_HOME_ID",
+                                                 "LABEL_SOURCE_AWAY_ID", "FEATURE_HOMEGOALCOUNT",
+                                                 "FEATURE_TEAM_B_SHOTS", "CATEGORY_STATUS", "CATEGORY_SEASON",
+                                                 "CATEGORY_LEAGUE"])
+
+
+def test_series_ids_are_blake2b_of_the_name(spark, sf001):
+    import hashlib
+
+    df = fq.football_match_table(spark, sf001).select("SERIES_HOME", "SERIES_HOME_ID").distinct().collect()
+    assert df
+    for name, sid in df:
+        digest = hashlib.blake2b(name.encode("utf-8"), digest_size=8, person=b"seriesid").digest()
+        assert int(sid) == int.from_bytes(digest, "little")
