@@ -25,7 +25,7 @@ def parse_date_prefix(text) -> Column:
 
 def date_of_epoch_seconds(seconds) -> Column:
     """UTC calendar date of an epoch-seconds value (no session time zone involved)."""
-    return F.date_from_unix_date(F.floor(_col(seconds) / F.lit(86400)).cast("int"))
+    return F.date_from_unix_date(F.floor(_col(seconds) / F.lit(86400)).try_cast("int"))
 
 
 def season_of_date(d) -> Column:
@@ -64,7 +64,7 @@ def localize_utc_text(text, zone: str) -> dict[str, Column]:
     offset = (local_secs - utc_secs).cast("long")
     day = F.floor(local_secs / F.lit(86400))
     sod = local_secs - day * F.lit(86400)
-    local_date = F.date_from_unix_date(day.cast("int"))
+    local_date = F.date_from_unix_date(day.try_cast("int"))
     clock = F.concat_ws(":", _two(F.floor(sod / 3600)), _two(F.floor((sod % 3600) / 60)), _two(sod % 60))
     off_abs = F.abs(offset)
     off_text = F.concat(F.when(offset < 0, F.lit("-")).otherwise(F.lit("+")),

@@ -48,7 +48,7 @@ def set_score_columns(result, p1_won, prefix: str = "") -> dict[str, Column]:
     lo = F.when(won, second).otherwise(first)
     n = F.size(first)
     pairs = F.arrays_zip(w.alias("w"), lo.alias("l"))
-    w_sets = F.size(F.filter(pairs, lambda p: p["w"].cast("int") > p["l"].cast("int")))
+    w_sets = F.size(F.filter(pairs, lambda p: p["w"].cast("double") > p["l"].cast("double")))
     cols = {}
     for i in range(MAX_SETS):
         cols[f"{prefix}W{i + 1}"] = F.get(w, i).cast("double")
@@ -85,7 +85,7 @@ def best_of_sets(best_of, tier, division) -> Column:
     slam = (F.lower(F.trim(_col(division))) == "atp") & F.upper(F.coalesce(_col(tier), F.lit(""))).contains(
         "GRAND SLAM")
     rule = F.when(slam, F.lit(5)).otherwise(F.lit(3))
-    return F.coalesce(F.floor(supplied).cast("int"), rule)
+    return F.coalesce(F.floor(supplied).try_cast("int"), rule)
 
 
 def round_label(round_name, round_id) -> Column:

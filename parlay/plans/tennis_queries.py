@@ -180,7 +180,7 @@ def impute_best_of(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "best_of"), ["CATEGORY_DIVISION", "LABEL_SOURCE_MATCH_ID"])
     w = Window.partitionBy("LABEL_SOURCE_TOURNAMENT_ID", "CATEGORY_DIVISION")
     most = F.greatest(F.max("FEATURE_WSETS").over(w), F.max("FEATURE_LSETS").over(w))
-    supplied = F.floor(F.col("best_of").try_cast("double")).cast("int")
+    supplied = F.floor(F.col("best_of").try_cast("double")).try_cast("int")
     short_win = (F.col("FEATURE_WSETS") <= 2) & (F.col("CATEGORY_STATUS") == "COMPLETED")
     filled = F.when(short_win, F.lit(3)).otherwise(most.cast("int"))
     return flat.select("CATEGORY_DIVISION", "LABEL_SOURCE_MATCH_ID",
