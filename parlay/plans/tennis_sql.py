@@ -226,3 +226,31 @@ SELECT div AS CATEGORY_DIVISION, id AS LABEL_SOURCE_MATCH_ID,
             ELSE CAST(most AS INTEGER) END AS best_of_sets
 FROM m
 """
+
+TENNIS_FIXTURES_FLAT_SQL = f"""
+WITH u AS (
+  SELECT *, lower(trim(division)) AS div FROM tennis_records
+  WHERE complete IS NULL AND {_FIXTURE_DATE} BETWEEN DATE '2026-06-01' AND DATE '2026-06-05'
+  QUALIFY row_number() OVER (PARTITION BY lower(trim(division)), id ORDER BY fetched_at, fetched_for) = 1)
+SELECT id AS LABEL_SOURCE_MATCH_ID, {_FIXTURE_DATE} AS LABEL_DATE, div AS CATEGORY_DIVISION,
+       coalesce(nullif(upper(trim(player1.name)), ''), 'UNKNOWN') AS SERIES_WINNER,
+       coalesce(nullif(upper(trim(player2.name)), ''), 'UNKNOWN') AS SERIES_LOSER,
+       CAST(h2h.player1AllWins AS DOUBLE) AS FEATURE_P1_H2H_WINS,
+       CAST(h2h.player2AllWins AS DOUBLE) AS FEATURE_P2_H2H_WINS,
+       'INCOMPLETE' AS CATEGORY_STATUS
+FROM u
+"""
+
+DEDUPE_TENNIS_MATCHES_SQL = """
+SELECT lower(trim(division)) AS division, id, fetched_for, result FROM tennis_records
+QUALIFY row_number() OVER (PARTITION BY lower(trim(division)), id ORDER BY fetched_at, fetched_for) = 1
+"""
+
+MISSING_TOURNAMENTS_SQL = f"""
+WITH dim AS (SELECT DISTINCT lower(trim(division)) AS division, tournament.id AS tournament_id
+             FROM tennis_records WHERE complete IS NOT NULL AND tournament.id IS NOT NULL),
+fx AS (SELECT DISTINCT CATEGORY_DIVISION AS division, tournamentId AS tournament_id
+       FROM ({TENNIS_FIXTURES_FLAT_SQL.replace("'INCOMPLETE' AS CATEGORY_STATUS", "tournamentId")}) f)
+SELECT division, tournament_id FROM fx
+WHERE NOT EXISTS (SELECT 1 FROM dim WHERE dim.division = fx.division AND dim.tournament_id = fx.tournament_id)
+"""

@@ -95,3 +95,14 @@ def test_series_ids_are_blake2b_of_the_name(spark, sf001):
     for name, sid in df:
         digest = hashlib.blake2b(name.encode("utf-8"), digest_size=8, person=b"seriesid").digest()
         assert int(sid) == int.from_bytes(digest, "little")
+
+
+@pytest.mark.parametrize("query,reference,columns", [
+    (tq.tennis_fixtures_flat, tennis_sql.TENNIS_FIXTURES_FLAT_SQL,
+     ["LABEL_SOURCE_MATCH_ID", "LABEL_DATE", "CATEGORY_DIVISION", "SERIES_WINNER", "SERIES_LOSER",
+      "FEATURE_P1_H2H_WINS", "FEATURE_P2_H2H_WINS", "CATEGORY_STATUS"]),
+    (tq.dedupe_tennis_matches, tennis_sql.DEDUPE_TENNIS_MATCHES_SQL, ["division", "id", "fetched_for", "result"]),
+    (tq.missing_tournaments, tennis_sql.MISSING_TOURNAMENTS_SQL, None),
+], ids=["fixtures", "dedupe", "missing_tournaments"])
+def test_tennis_selections_match_reference_sql(spark, sf01, query, reference, columns):
+    check_against_sql(query(spark, sf01), reference, sf01, columns=columns)
