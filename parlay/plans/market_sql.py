@@ -205,3 +205,22 @@ WHERE NOT coalesce(regexp_full_match(series_id, '[A-Za-z0-9._\\-]+'), false)
 UNION ALL
 SELECT fetch_id, series_id, obs_date, 'not_finite' FROM p WHERE NOT is_finite
 """
+
+ANCHOR_BMK_RETURNS_SQL = f"""
+WITH b AS ({ACCEPTED_BARS_SQL}),
+c AS (SELECT LABEL_DATE, {_lr('FEATURE_ADJ_CLOSE', f'lag(FEATURE_ADJ_CLOSE) {_W}')} AS r
+      FROM b WHERE SERIES_SYMBOL = 'BMK'),
+d AS (SELECT DISTINCT LABEL_DATE FROM b)
+SELECT d.LABEL_DATE, c.r AS FEATURE_ANCHOR_BMK_LOG_RETURN, c.r * c.r AS FEATURE_ANCHOR_BMK_LOG_RETURN_SQUARED
+FROM d LEFT JOIN c USING (LABEL_DATE)
+"""
+
+MACRO_RATE3M_RETURNS_SQL = f"""
+WITH m AS ({ACCEPTED_MACRO_SQL}),
+c AS (SELECT SERIES_ID, LABEL_DATE,
+             {_lr('FEATURE_VALUE', 'lag(FEATURE_VALUE) OVER (PARTITION BY SERIES_ID ORDER BY LABEL_DATE)')} AS r
+      FROM m),
+d AS (SELECT DISTINCT LABEL_DATE FROM m)
+SELECT d.LABEL_DATE, c.r AS FEATURE_FRED_RATE3M_LOG_RETURN, c.r * c.r AS FEATURE_FRED_RATE3M_LOG_RETURN_SQUARED
+FROM d LEFT JOIN (SELECT * FROM c WHERE SERIES_ID = 'RATE3M') c USING (LABEL_DATE)
+"""

@@ -35,3 +35,13 @@ def test_price_store_matches_accepted_bars(spark, sf01):
 def test_macro_store_matches_accepted_series(spark, sf01):
     df = q.macro_store_ingest(spark, sf01).drop("SERIES_ID_ID")
     check_against_sql(df, sql.ACCEPTED_MACRO_SQL, sf01)
+
+
+@pytest.mark.parametrize("name,reference,columns", [
+    ("anchor_return_columns", sql.ANCHOR_BMK_RETURNS_SQL,
+     ["LABEL_DATE", "FEATURE_ANCHOR_BMK_LOG_RETURN", "FEATURE_ANCHOR_BMK_LOG_RETURN_SQUARED"]),
+    ("macro_return_columns", sql.MACRO_RATE3M_RETURNS_SQL,
+     ["LABEL_DATE", "FEATURE_FRED_RATE3M_LOG_RETURN", "FEATURE_FRED_RATE3M_LOG_RETURN_SQUARED"]),
+], ids=["anchor", "macro"])
+def test_date_aligned_returns_match_reference_sql(spark, sf01, name, reference, columns):
+    check_against_sql(getattr(q, name)(spark, sf01), reference, sf01, columns=columns)
