@@ -229,3 +229,24 @@ def test_resolve_names_aliases_latest_names_and_new_ids(spark):
     assert got["Eta 2"] == ("ETA", 21, False)
     assert got["Zeta"] == ("ZETA", 22, False)
     assert len(got) == 4
+
+
+def test_enrich_both_sides_with_misses(spark):
+    from parlay.plans.college import enrich_both_sides
+
+    games = spark.createDataFrame([(2021, "Alpha St.", "Beta*"), (2022, "Alpha St.", "Zeta")],
+                                  "CATEGORY_SEASON int, AWAY string, HOME string")
+    resolved = spark.createDataFrame([("Alpha St.", "ALPHA STATE", 10), ("Beta*", "BETA", 20), ("Zeta", "ZETA", 21)],
+                                     "raw_name string, canonical_name string, team_id bigint")
+    reference = spark.createDataFrame(
+        [(2021, 10, "ACC", 1, "SMITH JO", 4), (2021, 20, "SEC", 2, "JONES AL", 3), (2022, 10, "ACC", 1, "SMITH JO", 4)],
+        "CATEGORY_SEASON int, TEAMID bigint, CONFERENCE string, CONFERENCEID bigint, COACH string, COACHID bigint")
+    out = {(r["CATEGORY_SEASON"], r["HOME"]): r for r in enrich_both_sides(games, resolved, reference).collect()}
+    a = out[(2021, "Beta*")]
+    assert (a["SERIES_HOME"], a["SERIES_HOME_ID"], a["CATEGORY_HOME_CONFERENCE"], a["CATEGORY_HOME_COACHID"]) == \
+        ("BETA", 20, "SEC", 3)
+    assert (a["SERIES_AWAY"], a["CATEGORY_AWAY_CONFERENCE"]) == ("ALPHA STATE", "ACC")
+    b = out[(2022, "Zeta")]
+    assert (b["CATEGORY_HOME_CONFERENCE"], b["CATEGORY_HOME_CONFERENCEID"], b["CATEGORY_HOME_COACH"],
+            b["CATEGORY_HOME_COACHID"]) == ("OTHER", 3, "OTHER", 5)
+    assert len(out) == 2
