@@ -11,7 +11,9 @@ and a row whose own value is null still gets a result.
 
 To keep the work per row bounded, each column is windowed on its own count
 of earlier non-null values: a range frame over that count reaches exactly the
-last ``K`` non-null values, however many nulls lie between them. ``K`` is
+last ``K`` non-null values, however many nulls lie between them. Columns with
+the same null mask share one such window, so the team's rows are sorted once
+per distinct mask rather than once per column. ``K`` is
 chosen so the weight of anything older, b^K, is below 1e-17 -- under the
 rounding error of a double -- so the result equals the full-history mean to
 double precision while no row ever gathers more than ``K`` values.
@@ -48,23 +50,56 @@ def _fold(values: Column, beta: float) -> Column:
     return F.when(F.size(values) > 0, acc["n"] / acc["d"])
 
 
+def null_pattern_groups(df: DataFrame, columns: Sequence[str]) -> list[list[str]]:
+    """Columns grouped by identical null masks, found with one aggregate over the rows.
+
+    Columns whose values are missing on exactly the same rows have the same
+    count of earlier non-null values on every row, so they can share one
+    window ordering (and one sort).
+    """
+    cols = list(columns)
+    if len(cols) < 2:
+        return [cols] if cols else []
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
+    row = df.agg(*[F.count_if(F.col(cols[i]).isNull() != F.col(cols[j]).isNull()).alias(f"d{i}_{j}")
+                   for i, j in pairs]).first()
+    groups: list[list[str]] = []
+    placed: set[int] = set()
+    for i in range(len(cols)):
+        if i in placed:
+            continue
+        group = [i] + [j for j in range(i + 1, len(cols)) if j not in placed and row[f"d{i}_{j}"] == 0]
+        placed.update(group)
+        groups.append([cols[k] for k in group])
+    return groups
+
+
 def add_prior_ewm(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                   columns: Sequence[str], short_span: int = 6, long_span: int = 16) -> DataFrame:
-    """Add ``<c>_EWM_S`` and ``<c>_EWM_L`` for every column ``c``, from earlier rows only."""
+    """Add ``<c>_EWM_S`` and ``<c>_EWM_L`` for every column ``c``, from earlier rows only.
+
+    Columns with the same null mask share their window (see
+    :func:`null_pattern_groups`); the input is persisted because it is read
+    once for that check and once for the windows.
+    """
     if short_span >= long_span:
         raise ValueError("the short span must be less than the long span")
     depth = max(ewm_depth(short_span), ewm_depth(long_span))
     ordered = Window.partitionBy(*group_cols).orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    counts = {f"__nn_{i}": F.count(F.col(c)).over(before) for i, c in enumerate(columns)}
+    df = df.persist()
+    groups = null_pattern_groups(df, columns)
+    counts = {f"__nn_{g}": F.count(F.col(members[0])).over(before) for g, members in enumerate(groups)}
     out = df.withColumns(counts)
-    for i, c in enumerate(columns):
-        by_count = Window.partitionBy(*group_cols).orderBy(f"__nn_{i}").rangeBetween(-depth, -1)
-        recent = F.collect_list(F.col(c).cast("double")).over(by_count)
-        out = out.withColumn(f"__recent_{i}", recent).withColumns({
-            f"{c}_EWM_S": _fold(F.col(f"__recent_{i}"), ewm_decay(short_span)),
-            f"{c}_EWM_L": _fold(F.col(f"__recent_{i}"), ewm_decay(long_span)),
-        }).drop(f"__recent_{i}")
+    for g, members in enumerate(groups):
+        by_count = Window.partitionBy(*group_cols).orderBy(f"__nn_{g}").rangeBetween(-depth, -1)
+        recent = {f"__recent_{c}": F.collect_list(F.col(c).cast("double")).over(by_count) for c in members}
+        out = out.withColumns(recent)
+        folded = {}
+        for c in members:
+            folded[f"{c}_EWM_S"] = _fold(F.col(f"__recent_{c}"), ewm_decay(short_span))
+            folded[f"{c}_EWM_L"] = _fold(F.col(f"__recent_{c}"), ewm_decay(long_span))
+        out = out.withColumns(folded).drop(*recent.keys())
     return out.drop(*counts.keys())
 
 

@@ -250,3 +250,20 @@ def test_enrich_both_sides_with_misses(spark):
     assert (b["CATEGORY_HOME_CONFERENCE"], b["CATEGORY_HOME_CONFERENCEID"], b["CATEGORY_HOME_COACH"],
             b["CATEGORY_HOME_COACHID"]) == ("OTHER", 3, "OTHER", 5)
     assert len(out) == 2
+
+
+def test_ewm_columns_sharing_a_null_mask_match_pandas(spark):
+    rnd = random.Random(11)
+    rows = []
+    for team in ["A", "B"]:
+        for i in range(300):
+            done = rnd.random() > 0.15
+            x = rnd.uniform(-2, 2) if done else None
+            rows.append((team, i, x, None if x is None else x * 2, rnd.uniform(0, 1) if rnd.random() > 0.3 else None))
+    df = spark.createDataFrame(rows, "team string, pos int, a double, b double, c double")
+    got = add_prior_ewm(df, ["team"], ["pos"], ["a", "b", "c"], 6, 16).toPandas().sort_values(["team", "pos"])
+    pdf = pd.DataFrame(rows, columns=["team", "pos", "a", "b", "c"]).sort_values(["team", "pos"])
+    for col in ["a", "b", "c"]:
+        want = pdf.groupby("team")[col].transform(
+            lambda s: s.shift(1).ewm(span=16, min_periods=1, ignore_na=True).mean())
+        np.testing.assert_allclose(got[f"{col}_EWM_L"].to_numpy(float), want.to_numpy(float), rtol=1e-9, atol=1e-12)
