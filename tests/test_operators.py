@@ -267,3 +267,16 @@ def test_ewm_columns_sharing_a_null_mask_match_pandas(spark):
         want = pdf.groupby("team")[col].transform(
             lambda s: s.shift(1).ewm(span=16, min_periods=1, ignore_na=True).mean())
         np.testing.assert_allclose(got[f"{col}_EWM_L"].to_numpy(float), want.to_numpy(float), rtol=1e-9, atol=1e-12)
+
+
+def test_apply_decisions_renames_and_deletes_on_both_sides(spark):
+    from parlay.operators.names import apply_decisions
+
+    # Made-up fixtures and a decisions table.
+    fixtures = spark.createDataFrame([(1, "ALCARAS C", "SINNER J"), (2, "ZED X", "ALCARAS C"), (3, "A B", "C D")],
+                                     "id int, SERIES_WINNER string, SERIES_LOSER string")
+    decisions = spark.createDataFrame([("ALCARAS C", "rename", "ALCARAZ C"), ("ZED X", "delete", None),
+                                       ("C D", "keep", None)], "name string, action string, replacement string")
+    got = {r["id"]: (r["SERIES_WINNER"], r["SERIES_LOSER"])
+           for r in apply_decisions(fixtures, decisions, ["SERIES_WINNER", "SERIES_LOSER"]).collect()}
+    assert got == {1: ("ALCARAZ C", "SINNER J"), 3: ("A B", "C D")}
