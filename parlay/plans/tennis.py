@@ -109,9 +109,9 @@ def run_schedule(spark: SparkSession, events: DataFrame, out_root: str, zone: st
     An empty schedule is an error: downstream jobs append it to the archive.
     """
     from parlay.operators.checks import CheckFailed
-    from parlay.sources.sinks import write_csv, write_table
+    from parlay.sources.sinks import write_csv, write_json_archive
 
-    write_table(events, f"{out_root}/odds_archive/{start}")
+    write_json_archive(events, f"{out_root}/odds_archive/{start}")
     schedule = schedule_table(events, zone, start, days)
     if schedule.limit(1).count() == 0:
         raise CheckFailed(f"empty tennis schedule for {start} + {days} days")

@@ -39,3 +39,25 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_back(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def write_json_archive(df: DataFrame, path: str) -> None:
+    """Archive raw records as JSON lines (with whatever fetch metadata columns ``df`` carries)."""
+    df.write.mode("overwrite").option("compression", "gzip").json(path)
+
+
+def read_json_archive(spark: SparkSession, path: str, schema) -> tuple[DataFrame, DataFrame]:
+    """(records, unreadable lines) of a JSON-lines archive.
+
+    Lines that do not parse are not an error: they come back separately, so a
+    damaged file counts as absent data rather than failing the load.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    full = T.StructType(list(schema.fields) + [T.StructField("_corrupt_record", T.StringType())])
+    raw = (spark.read.schema(full).option("mode", "PERMISSIVE")
+           .option("columnNameOfCorruptRecord", "_corrupt_record").json(path)).cache()
+    good = raw.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
+    bad = raw.where(F.col("_corrupt_record").isNotNull()).select("_corrupt_record")
+    return good, bad

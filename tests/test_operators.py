@@ -280,3 +280,15 @@ def test_apply_decisions_renames_and_deletes_on_both_sides(spark):
     got = {r["id"]: (r["SERIES_WINNER"], r["SERIES_LOSER"])
            for r in apply_decisions(fixtures, decisions, ["SERIES_WINNER", "SERIES_LOSER"]).collect()}
     assert got == {1: ("ALCARAZ C", "SINNER J"), 3: ("A B", "C D")}
+
+
+def test_json_archive_round_trip_with_a_damaged_line(spark, tmp_path):
+    from parlay.sources.sinks import read_json_archive, write_json_archive
+
+    events = spark.createDataFrame([("e1", "ATP", 3), ("e2", None, 0)], "id string, sport string, books int")
+    write_json_archive(events, str(tmp_path / "archive"))
+    # A deliberately corrupted line, made up for the test.
+    (tmp_path / "archive" / "extra.json").write_text('{"id": "e3", "sport": "WTA", "books": 1}\n{"id": "e4", \n')
+    good, bad = read_json_archive(spark, str(tmp_path / "archive"), events.schema)
+    assert sorted(r["id"] for r in good.collect()) == ["e1", "e2", "e3"]
+    assert bad.count() == 1
