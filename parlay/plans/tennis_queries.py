@@ -171,21 +171,25 @@ def latest_player_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def impute_best_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best-of sets per played match, filled from the tournament when not supplied.
 
-    The tournament's most sets won is a windowed max over (tournament,
-    division) instead of an aggregate joined back.
+    The tournament's most sets won is a grouped max (combined on the map side,
+    so a very large tournament never lands in one task) joined back on the
+    (tournament, division) key.
     """
     recs = src.dedupe_matches(src.played(_records(spark, tables_dir)))
     flat = src.results_flat(recs).join(
         recs.select(F.col("division").alias("CATEGORY_DIVISION"), F.col("id").alias("LABEL_SOURCE_MATCH_ID"),
                     "best_of"), ["CATEGORY_DIVISION", "LABEL_SOURCE_MATCH_ID"])
-    w = Window.partitionBy("LABEL_SOURCE_TOURNAMENT_ID", "CATEGORY_DIVISION")
-    most = F.greatest(F.max("FEATURE_WSETS").over(w), F.max("FEATURE_LSETS").over(w))
+    key = ["LABEL_SOURCE_TOURNAMENT_ID", "CATEGORY_DIVISION"]
+    most = flat.groupBy(*key).agg(F.greatest(F.max("FEATURE_WSETS"), F.max("FEATURE_LSETS")).alias("__most"))
+    most = most.select(*[F.col(k).alias(f"__{k}") for k in key], "__most")
+    # Null-safe: rows without a tournament id form one group of their own.
+    cond = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in key]
+    joined = flat.join(most, cond[0] & cond[1], "left")
     supplied = F.floor(F.col("best_of").try_cast("double")).try_cast("int")
     short_win = (F.col("FEATURE_WSETS") <= 2) & (F.col("CATEGORY_STATUS") == "COMPLETED")
-    filled = F.when(short_win, F.lit(3)).otherwise(most.cast("int"))
-    return flat.select("CATEGORY_DIVISION", "LABEL_SOURCE_MATCH_ID",
-                       F.when(F.trim("best_of") != "", supplied).otherwise(filled)
-                       .alias("best_of_sets"))
+    filled = F.when(short_win, F.lit(3)).otherwise(F.col("__most").try_cast("int"))
+    return joined.select("CATEGORY_DIVISION", "LABEL_SOURCE_MATCH_ID",
+                         F.when(F.trim("best_of") != "", supplied).otherwise(filled).alias("best_of_sets"))
 
 
 def approx_distinct_players(spark: SparkSession, tables_dir: str) -> DataFrame:

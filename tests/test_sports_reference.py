@@ -106,3 +106,9 @@ def test_series_ids_are_blake2b_of_the_name(spark, sf001):
 ], ids=["fixtures", "dedupe", "missing_tournaments"])
 def test_tennis_selections_match_reference_sql(spark, sf01, query, reference, columns):
     check_against_sql(query(spark, sf01), reference, sf01, columns=columns)
+
+
+def test_impute_best_of_on_odd_rows_runs_and_keeps_one_row_per_match(spark, data_dir):
+    tables = data_dir("odd")
+    out = tq.impute_best_of(spark, tables)
+    assert out.count() == out.select("CATEGORY_DIVISION", "LABEL_SOURCE_MATCH_ID").distinct().count()
