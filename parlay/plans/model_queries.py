@@ -270,7 +270,7 @@ def sequence_windows(spark: SparkSession, tables_dir: str, length: int = WINDOW_
             .where(F.size("window") == length))
 
 
-def standardize_sequences(spark: SparkSession, tables_dir: str, length: int = WINDOW_ROWS) -> DataFrame:
+def standardize_sequences(spark: SparkSession, tables_dir: str, length: int = WINDOW_ROWS, cut=None) -> DataFrame:
     """Per-feature mean and population deviation over flattened training windows.
 
     Flattening repeats a row once per window that contains it. Instead of
@@ -280,7 +280,8 @@ def standardize_sequences(spark: SparkSession, tables_dir: str, length: int = WI
     """
     from parlay.plans.market import PRICE_FEATURES
 
-    cut = date_cut(market_rows(spark, tables_dir))
+    if cut is None:
+        cut = date_cut(market_rows(spark, tables_dir))
     feats = market_queries.price_return_features(spark, tables_dir)
     w = Window.partitionBy("SERIES_SYMBOL").orderBy("LABEL_DATE")
     pos = feats.withColumn("__p", F.row_number().over(w) - 1)
@@ -303,11 +304,12 @@ def train_sequence_classifier(spark: SparkSession, tables_dir: str, length: int
     """Bucket probabilities of test rows from standardized history windows (perceptron)."""
     from parlay.plans.market import PRICE_FEATURES
 
-    stats = {r["feature_index"]: (r["mean"], r["std"]) for r in standardize_sequences(spark, tables_dir, length).collect()}
+    rows = market_rows(spark, tables_dir).select("SERIES_SYMBOL", "LABEL_DATE", MARKET_BUCKETS).persist()
+    cut = date_cut(rows)
+    stats = {r["feature_index"]: (r["mean"], r["std"])
+             for r in standardize_sequences(spark, tables_dir, length, cut=cut).collect()}
     means = F.array(*[F.lit(float(stats.get(i, (0.0, 1.0))[0])) for i in range(len(PRICE_FEATURES))])
     stds = F.array(*[F.lit(float(stats.get(i, (0.0, 1.0))[1])) for i in range(len(PRICE_FEATURES))])
-    rows = market_rows(spark, tables_dir).select("SERIES_SYMBOL", "LABEL_DATE", MARKET_BUCKETS)
-    cut = date_cut(market_rows(spark, tables_dir))
     windows = sequence_windows(spark, tables_dir, length).join(rows, ["SERIES_SYMBOL", "LABEL_DATE"])
     windows = windows.where(F.col(MARKET_BUCKETS) >= 0)
     norm = F.transform("window", lambda v: F.transform(
