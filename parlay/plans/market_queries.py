@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parlay.functions.dates import calendar_columns, date_of_epoch_seconds, season_of_date
-from parlay.functions.ids import ID_TYPE, series_id
+from parlay.functions.ids import series_id
 from parlay.operators.buckets import approx_quantile_edges, bucket_columns, exact_quantile_edges
 from parlay.plans import market as m
 from parlay.sources import envelopes, macro, prices

@@ -119,6 +119,22 @@ def run_schedule(spark: SparkSession, events: DataFrame, out_root: str, zone: st
     return schedule
 
 
+def top_ranked(ranks: DataFrame, n: int) -> DataFrame:
+    """The ``n`` best-placed players per division at its latest snapshot (ties to the smaller id).
+
+    ``row_number() <= n`` over a division is planned as a group limit: each
+    task keeps its own top ``n`` before the exchange, so a division never
+    ships more than ``n`` rows per task.
+    """
+    from pyspark.sql import Window
+
+    latest = ranks.groupBy("division").agg(F.max("snapshot_date").alias("snapshot_date"))
+    at_latest = ranks.join(latest, ["division", "snapshot_date"], "left_semi")
+    w = Window.partitionBy("division").orderBy("position", "player_id")
+    return (at_latest.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= n)
+            .select("division", "player_id", "position"))
+
+
 def refresh_worklist(records: DataFrame, ranked: DataFrame, last_success: str, as_of: str) -> DataFrame:
     """Ranked players with a fixture dated in [last_success, as_of - 1], or with no cached history."""
     d = parse_date_prefix("date")
@@ -186,13 +202,7 @@ def run_refresh(spark: SparkSession, records: DataFrame, rankings: DataFrame, ou
     """
     from parlay.sources.sinks import read_back, write_table
 
-    ranks = src.player_rankings(rankings)
-    latest = ranks.groupBy("division").agg(F.max("snapshot_date").alias("snapshot_date"))
-    from pyspark.sql import Window
-
-    ranked = (ranks.join(latest, ["division", "snapshot_date"], "left_semi")
-              .withColumn("__r", F.row_number().over(Window.partitionBy("division").orderBy("position", "player_id")))
-              .where(F.col("__r") <= top_n).select("division", "player_id", "position"))
+    ranked = top_ranked(src.player_rankings(rankings), top_n)
     work = refresh_worklist(records, ranked, last_success, as_of)
     cached, fresh = split_cache(records, as_of)
     fresh = fresh.join(work.select(F.col("player_id").alias("fetched_for")).distinct(), "fetched_for", "left_semi")

@@ -8,7 +8,7 @@ when a job runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parlay.functions.dates import localize_utc_text
@@ -146,18 +146,10 @@ def player_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_ranked_players(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
-    """The ``n`` best-placed distinct players per division at its latest snapshot.
+    """The ``n`` best-placed distinct players per division at its latest snapshot."""
+    from parlay.plans.tennis import top_ranked
 
-    ``row_number() <= n`` over a division is planned as a group limit: each
-    task keeps its own top ``n`` before the exchange, so a division never
-    ships more than ``n`` rows per task.
-    """
-    ranks = src.player_rankings(_rankings(spark, tables_dir))
-    latest = ranks.groupBy("division").agg(F.max("snapshot_date").alias("snapshot_date"))
-    at_latest = ranks.join(latest, ["division", "snapshot_date"], "left_semi")
-    w = Window.partitionBy("division").orderBy("position", "player_id")
-    return (at_latest.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= n)
-            .select("division", "player_id", "position"))
+    return top_ranked(src.player_rankings(_rankings(spark, tables_dir)), n)
 
 
 def latest_player_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
