@@ -103,7 +103,7 @@ def split_accepted_bars(bar_records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted bars, rejected symbols) after deduplication and validation.
 
     A symbol is rejected as a whole when any of its kept bars breaks a rule.
-    The per-symbol verdict is a window over the symbol, so it reuses the
+    The per-symbol decision is a window over the symbol, so it reuses the
     partitioning that the later per-symbol windows need; after deduplication
     a symbol has at most one row per calendar day, which bounds the window.
     Rejected symbols carry the first failing rule of their earliest bad bar.
