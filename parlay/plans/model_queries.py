@@ -100,8 +100,8 @@ def train_forest_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("prediction").alias("TARGET_PRED_DELTA_SCORE"))
 
 
-def _classifier_output(spark, tables_dir):
-    _, train, test, numeric, cats, fills = _football_fit(spark, tables_dir)
+def _classifier_output(spark, tables_dir, fitted=None):
+    _, train, test, numeric, cats, fills = fitted or _football_fit(spark, tables_dir)
     train = train.where(F.col(FOOTBALL_BUCKETS) >= 0)
     test = test.where(F.col(FOOTBALL_BUCKETS) >= 0)
     n_classes = int(train.agg(F.max(FOOTBALL_BUCKETS)).first()[0] or 0) + 1
@@ -146,14 +146,13 @@ def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prediction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test rows with their labels, actual target, predicted value, class and class probabilities."""
-    rows, train, test, numeric, cats, _ = _football_fit(spark, tables_dir)
+    fitted = _football_fit(spark, tables_dir)
+    rows, train, test, numeric, cats, _ = fitted
     reg = ml.fit_forest_regressor(train, FOOTBALL_TARGET, numeric, cats)
-    scored = reg.transform(test).withColumnRenamed("prediction", "TARGET_PRED_DELTA_SCORE").drop(
-        "features", *[c for c in test.columns if c.startswith("__")])
-    scored = scored.drop(*[c for c in scored.columns if c.startswith("__idx_") or c.startswith("__oh_")])
-    classes, _ = _classifier_output(spark, tables_dir)
     labels = [c for c in rows.columns if c.startswith(("LABEL_", "SERIES_"))]
-    report = scored.select(*labels, F.col(FOOTBALL_TARGET).alias("TARGET_ACTUAL_DELTA_SCORE"), "TARGET_PRED_DELTA_SCORE")
+    report = reg.transform(test).select(*labels, F.col(FOOTBALL_TARGET).alias("TARGET_ACTUAL_DELTA_SCORE"),
+                                        F.col("prediction").alias("TARGET_PRED_DELTA_SCORE"))
+    classes, _ = _classifier_output(spark, tables_dir, fitted)
     if classes is None:
         return report
     n = len(classes.select("probabilities").first()[0]) if classes.limit(1).count() else 0
@@ -167,14 +166,15 @@ def persist_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     import json
 
     out = run_root(spark, tables_dir, "models")
-    rows, train, test, numeric, cats, fills = _football_fit(spark, tables_dir)
+    fitted = _football_fit(spark, tables_dir)
+    rows, train, test, numeric, cats, fills = fitted
     reg = ml.fit_forest_regressor(train, FOOTBALL_TARGET, numeric, cats)
     reg.write().overwrite().save(f"{out}/forest_regressor")
     reg_metrics = {r["metric"]: r["value"] for r in ml.regression_metrics(
         reg.transform(test), FOOTBALL_TARGET, "prediction").collect()}
     entries = [("forest_regressor", f"{out}/forest_regressor", json.dumps(numeric + cats), None,
                 json.dumps(fills), json.dumps(reg_metrics))]
-    scored, clf = _classifier_output(spark, tables_dir)
+    scored, clf = _classifier_output(spark, tables_dir, fitted)
     if clf is not None:
         clf.write().overwrite().save(f"{out}/forest_classifier")
         k = int(train.agg(F.max(FOOTBALL_BUCKETS)).first()[0]) + 1
