@@ -224,3 +224,28 @@ d AS (SELECT DISTINCT LABEL_DATE FROM m)
 SELECT d.LABEL_DATE, c.r AS FEATURE_FRED_RATE3M_LOG_RETURN, c.r * c.r AS FEATURE_FRED_RATE3M_LOG_RETURN_SQUARED
 FROM d LEFT JOIN (SELECT * FROM c WHERE SERIES_ID = 'RATE3M') c USING (LABEL_DATE)
 """
+
+
+QUANTILE_BUCKET_TARGETS_SQL = f"""
+WITH t AS ({FORWARD_EXCESS_TARGETS_SQL}),
+e AS ({POSITIVE_QUANTILE_EDGES_SQL}),
+c AS (SELECT t.SERIES_SYMBOL, t.LABEL_DATE, t.horizon, t.TARGET_EXCESS_LOG_RETURN AS x,
+             count(e.edge) FILTER (WHERE e.edge <= t.TARGET_EXCESS_LOG_RETURN) AS above
+      FROM t LEFT JOIN e ON e.horizon = t.horizon
+      GROUP BY t.SERIES_SYMBOL, t.LABEL_DATE, t.horizon, t.TARGET_EXCESS_LOG_RETURN),
+k AS (SELECT *, CASE WHEN x IS NULL OR NOT isfinite(x) THEN -1 WHEN x <= 0 THEN 0
+                     ELSE least(9, 1 + above) END AS b FROM c)
+SELECT SERIES_SYMBOL, LABEL_DATE, horizon, CAST(b AS SMALLINT) AS TARGET_TYPE,
+       CASE WHEN b = 0 THEN 'LTE_0' WHEN b > 0 THEN 'POS_Q' || lpad(CAST(b AS VARCHAR), 2, '0') END AS TARGET_CLASS,
+       CAST(CASE WHEN b = 0 THEN 1 ELSE 0 END AS TINYINT) AS TARGET_BUCKET_00,
+       CAST(CASE WHEN b = 1 THEN 1 ELSE 0 END AS TINYINT) AS TARGET_BUCKET_01,
+       CAST(CASE WHEN b = 2 THEN 1 ELSE 0 END AS TINYINT) AS TARGET_BUCKET_02,
+       CAST(CASE WHEN b = 3 THEN 1 ELSE 0 END AS TINYINT) AS TARGET_BUCKET_03,
+       CAST(CASE WHEN b = 4 THEN 1 ELSE 0 END AS TINYINT) AS TARGET_BUCKET_04,
+       CAST(CASE WHEN b = 5 THEN 1 ELSE 0 END AS TINYINT) AS TARGET_BUCKET_05,
+       CAST(CASE WHEN b = 6 THEN 1 ELSE 0 END AS TINYINT) AS TARGET_BUCKET_06,
+       CAST(CASE WHEN b = 7 THEN 1 ELSE 0 END AS TINYINT) AS TARGET_BUCKET_07,
+       CAST(CASE WHEN b = 8 THEN 1 ELSE 0 END AS TINYINT) AS TARGET_BUCKET_08,
+       CAST(CASE WHEN b = 9 THEN 1 ELSE 0 END AS TINYINT) AS TARGET_BUCKET_09
+FROM k
+"""

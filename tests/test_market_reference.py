@@ -45,3 +45,7 @@ def test_macro_store_matches_accepted_series(spark, sf01):
 ], ids=["anchor", "macro"])
 def test_date_aligned_returns_match_reference_sql(spark, sf01, name, reference, columns):
     check_against_sql(getattr(q, name)(spark, sf01), reference, sf01, columns=columns)
+
+
+def test_bucket_targets_match_reference_sql(spark, sf01):
+    check_against_sql(q.quantile_bucket_targets(spark, sf01), sql.QUANTILE_BUCKET_TARGETS_SQL, sf01)
