@@ -249,3 +249,12 @@ SELECT SERIES_SYMBOL, LABEL_DATE, horizon, CAST(b AS SMALLINT) AS TARGET_TYPE,
        CAST(CASE WHEN b = 9 THEN 1 ELSE 0 END AS TINYINT) AS TARGET_BUCKET_09
 FROM k
 """
+
+SPLIT_BY_DATE_SQL = f"""
+WITH t AS (SELECT SERIES_SYMBOL, LABEL_DATE FROM ({FORWARD_EXCESS_TARGETS_SQL}) f
+           WHERE horizon = 5 AND SERIES_SYMBOL <> 'BMK' AND isfinite(TARGET_EXCESS_LOG_RETURN)),
+d AS (SELECT DISTINCT LABEL_DATE FROM t),
+r AS (SELECT LABEL_DATE, row_number() OVER (ORDER BY LABEL_DATE) - 1 AS i, count(*) OVER () AS n FROM d),
+c AS (SELECT LABEL_DATE AS cut FROM r WHERE i = least(CAST(floor(n * 0.8) AS BIGINT), n - 1))
+SELECT SERIES_SYMBOL, LABEL_DATE, LABEL_DATE >= (SELECT cut FROM c) AS is_test FROM t
+"""

@@ -49,3 +49,9 @@ def test_date_aligned_returns_match_reference_sql(spark, sf01, name, reference,
 
 def test_bucket_targets_match_reference_sql(spark, sf01):
     check_against_sql(q.quantile_bucket_targets(spark, sf01), sql.QUANTILE_BUCKET_TARGETS_SQL, sf01)
+
+
+def test_split_by_date_matches_reference_sql(spark, sf01):
+    from parlay.plans import model_queries
+
+    check_against_sql(model_queries.split_by_date(spark, sf01), sql.SPLIT_BY_DATE_SQL, sf01)
