@@ -103,3 +103,25 @@ SELECT CATEGORY_SEASON, TEAMID, TEAMNAME, CONFERENCE,
        CASE WHEN COACH IS NOT NULL THEN dense_rank() OVER (ORDER BY COACH NULLS LAST) END AS COACHID
 FROM r
 """
+
+SCHEDULE_MATCHUPS_SQL = """
+WITH conf AS (SELECT DISTINCT upper(trim(confshort)) AS c FROM team_seasons WHERE length(trim(confshort)) > 0),
+g AS (SELECT row_number() OVER () AS rid, schedule_date, Game, trim(Game) AS t FROM game_schedule),
+m AS (SELECT g.rid,
+             max(CASE WHEN upper(g.t) LIKE '% ' || conf.c || '-T' THEN length(conf.c) + 3
+                      WHEN upper(g.t) LIKE '% ' || conf.c THEN length(conf.c) + 1 END) AS cut
+      FROM g CROSS JOIN conf GROUP BY g.rid),
+s AS (SELECT g.rid, g.schedule_date, g.Game,
+             CASE WHEN m.cut IS NOT NULL THEN substr(g.t, 1, length(g.t) - m.cut) ELSE g.t END AS x
+      FROM g LEFT JOIN m USING (rid)),
+c AS (SELECT rid, schedule_date, Game,
+             trim(regexp_replace(replace(replace(regexp_replace(regexp_replace(x, '[0-9]+', '', 'g'),
+                                                               '\\s+', ' ', 'g'), 'NR ', ''), ' NCAA', ''),
+                                 '\\*?-T\\b', '', 'g')) AS y
+      FROM s)
+SELECT schedule_date, Game,
+       trim(string_split(replace(replace(y, ' at ', '@'), ' vs. ', '@'), '@')[1]) AS AWAY,
+       trim(string_split(replace(replace(y, ' at ', '@'), ' vs. ', '@'), '@')[2]) AS HOME,
+       CAST(CASE WHEN contains(y, ' vs. ') THEN 1 ELSE 0 END AS TINYINT) AS IS_NEUTRAL
+FROM c
+"""

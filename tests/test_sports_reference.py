@@ -38,6 +38,7 @@ CASES = [
     (cq.null_counts_by_date, college_sql.NULL_COUNTS_BY_DATE_SQL),
     (mk.check_macro_series, market_sql.CHECK_MACRO_SERIES_SQL),
     (cq.team_reference, college_sql.TEAM_REFERENCE_SQL),
+    (cq.schedule_matchups, college_sql.SCHEDULE_MATCHUPS_SQL),
     (tq.refresh_worklist, tennis_sql.REFRESH_WORKLIST_SQL),
     (sq.football_results_stream, football_sql.FOOTBALL_RESULTS_STREAM_SQL),
 ]
