@@ -125,3 +125,23 @@ SELECT schedule_date, Game,
        CAST(CASE WHEN contains(y, ' vs. ') THEN 1 ELSE 0 END AS TINYINT) AS IS_NEUTRAL
 FROM c
 """
+
+RESOLVE_ENTITY_NAMES_SQL = f"""
+WITH games AS ({FIXED_WIDTH_GAMES_SQL}),
+sched AS ({SCHEDULE_MATCHUPS_SQL}),
+raw AS (SELECT AWAY AS raw_name FROM games UNION SELECT HOME FROM games
+        UNION SELECT AWAY FROM sched UNION SELECT HOME FROM sched),
+n AS (SELECT raw_name, {clean_sql('raw_name')} AS cl FROM raw WHERE raw_name IS NOT NULL),
+al AS (SELECT {clean_sql('TEAMNAME')} AS a, min(CANONICALNAME) AS canon FROM team_aliases GROUP BY 1),
+named AS (SELECT raw_name, coalesce(al.canon, n.cl) AS canonical_name FROM n LEFT JOIN al ON al.a = n.cl),
+latest AS (SELECT TEAMID, {clean_sql('arg_max(TEAMNAME, SEASON)')} AS latest_name
+           FROM team_seasons WHERE TEAMNAME IS NOT NULL GROUP BY TEAMID),
+lt AS (SELECT latest_name, min(TEAMID) AS tid FROM latest GROUP BY latest_name),
+matched AS (SELECT named.*, lt.tid FROM named LEFT JOIN lt ON lt.latest_name = named.canonical_name),
+mx AS (SELECT coalesce(max(tid), 0) AS m FROM matched),
+un AS (SELECT canonical_name, row_number() OVER (ORDER BY canonical_name) AS k
+       FROM (SELECT DISTINCT canonical_name FROM matched WHERE tid IS NULL) u)
+SELECT raw_name, canonical_name, CAST(coalesce(tid, (SELECT m FROM mx) + un.k) AS BIGINT) AS team_id,
+       tid IS NOT NULL AS matched
+FROM matched LEFT JOIN un USING (canonical_name)
+"""
