@@ -145,3 +145,26 @@ SELECT raw_name, canonical_name, CAST(coalesce(tid, (SELECT m FROM mx) + un.k) A
        tid IS NOT NULL AS matched
 FROM matched LEFT JOIN un USING (canonical_name)
 """
+
+COLLEGE_GAMES_ENRICHED_SQL = f"""
+WITH g AS ({FIXED_WIDTH_GAMES_SQL}),
+res AS ({RESOLVE_ENTITY_NAMES_SQL}),
+ref AS ({TEAM_REFERENCE_SQL}),
+tops AS (SELECT coalesce(max(CONFERENCEID), 0) + 1 AS oc, coalesce(max(COACHID), 0) + 1 AS ok FROM ref)
+SELECT g.file_name, g.line_no, h.canonical_name AS SERIES_HOME, a.canonical_name AS SERIES_AWAY,
+       h.team_id AS SERIES_HOME_ID, a.team_id AS SERIES_AWAY_ID,
+       coalesce(rh.CONFERENCE, 'OTHER') AS CATEGORY_HOME_CONFERENCE,
+       coalesce(ra.CONFERENCE, 'OTHER') AS CATEGORY_AWAY_CONFERENCE,
+       g.CATEGORY_SEASON, g.LABEL_DATE,
+       coalesce(rh.CONFERENCEID, (SELECT oc FROM tops)) AS CATEGORY_HOME_CONFERENCEID,
+       coalesce(rh.COACH, 'OTHER') AS CATEGORY_HOME_COACH,
+       coalesce(rh.COACHID, (SELECT ok FROM tops)) AS CATEGORY_HOME_COACHID,
+       coalesce(ra.CONFERENCEID, (SELECT oc FROM tops)) AS CATEGORY_AWAY_CONFERENCEID,
+       coalesce(ra.COACH, 'OTHER') AS CATEGORY_AWAY_COACH,
+       coalesce(ra.COACHID, (SELECT ok FROM tops)) AS CATEGORY_AWAY_COACHID
+FROM g
+LEFT JOIN res h ON h.raw_name = g.HOME
+LEFT JOIN res a ON a.raw_name = g.AWAY
+LEFT JOIN ref rh ON rh.CATEGORY_SEASON = g.CATEGORY_SEASON AND rh.TEAMID = h.team_id
+LEFT JOIN ref ra ON ra.CATEGORY_SEASON = g.CATEGORY_SEASON AND ra.TEAMID = a.team_id
+"""
