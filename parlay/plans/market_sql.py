@@ -258,3 +258,22 @@ r AS (SELECT LABEL_DATE, row_number() OVER (ORDER BY LABEL_DATE) - 1 AS i, count
 c AS (SELECT LABEL_DATE AS cut FROM r WHERE i = least(CAST(floor(n * 0.8) AS BIGINT), n - 1))
 SELECT SERIES_SYMBOL, LABEL_DATE, LABEL_DATE >= (SELECT cut FROM c) AS is_test FROM t
 """
+
+# Columns of the landed feeds that the profile covers, in table order.
+PROFILED_COLUMNS = {
+    "bar_records": ["fetch_id", "symbol", "bar_date", "open", "high", "low", "close", "adjusted_close", "volume",
+                    "fetched_at"],
+    "macro_records": ["fetch_id", "series_id", "obs_date", "value", "fetched_at"],
+    "football_rows": ["season_id", "league_name", "page", "fetched_at", "id", "date_unix", "status", "season",
+                      "home_name", "away_name", "homeID", "awayID", "homeGoalCount", "awayGoalCount",
+                      "ht_goals_team_a", "ht_goals_team_b", "team_a_shots", "team_b_shots"],
+    "tennis_records": ["fetched_for", "division", "fetched_at", "id", "date", "result", "match_winner", "best_of",
+                       "complete", "player1Id", "player2Id", "tournamentId", "roundId", "seed1", "seed2", "player1",
+                       "player2", "round", "h2h", "tournament"],
+    "game_lines": ["file_name", "line_no", "line"],
+}
+
+DATASET_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS rows, count(\"{col}\") AS non_null, "
+    f"count(DISTINCT \"{col}\") AS distinct_values FROM {table}"
+    for table, cols in PROFILED_COLUMNS.items() for col in cols)

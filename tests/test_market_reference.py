@@ -55,3 +55,7 @@ def test_split_by_date_matches_reference_sql(spark, sf01):
     from parlay.plans import model_queries
 
     check_against_sql(model_queries.split_by_date(spark, sf01), sql.SPLIT_BY_DATE_SQL, sf01)
+
+
+def test_dataset_profile_matches_reference_sql(spark, sf01):
+    check_against_sql(q.dataset_profile(spark, sf01), sql.DATASET_PROFILE_SQL, sf01)
