@@ -79,3 +79,13 @@ SELECT SERIES_TEAM, LABEL_MATCHID,
             AS INTEGER) AS FEATURE_SEASON_MATCH_COUNT
 FROM ({PERSPECTIVE_SQL}) p
 """
+
+FOOTBALL_MATCH_SUMMARY_SQL = f"""
+WITH m AS ({LATEST_MATCHES_SQL}),
+t AS (SELECT *, coalesce(lower(trim(status)) = 'complete', false) AS done,
+             CAST(to_timestamp(floor(date_unix / 86400) * 86400) AT TIME ZONE 'UTC' AS DATE) AS d FROM m),
+teams AS (SELECT {_NAME.format(c='home_name')} AS team FROM t UNION ALL SELECT {_NAME.format(c='away_name')} FROM t)
+SELECT (SELECT count(*) FROM t) AS rows, (SELECT count(*) FILTER (WHERE done) FROM t) AS completed,
+       (SELECT count(DISTINCT team) FROM teams) AS distinct_teams,
+       (SELECT max(d) FILTER (WHERE done) FROM t) AS last_completed_date
+"""

@@ -254,3 +254,9 @@ fx AS (SELECT DISTINCT CATEGORY_DIVISION AS division, tournamentId AS tournament
 SELECT division, tournament_id FROM fx
 WHERE NOT EXISTS (SELECT 1 FROM dim WHERE dim.division = fx.division AND dim.tournament_id = fx.tournament_id)
 """
+
+PENDING_FIXTURE_STATE_SQL = f"""
+SELECT DATE '2026-06-01' AS run_date, CATEGORY_DIVISION AS division, LABEL_SOURCE_MATCH_ID AS fixture_id,
+       LABEL_DATE AS fixture_date, player1Id AS player1_id, player2Id AS player2_id
+FROM ({TENNIS_FIXTURES_FLAT_SQL.replace("'INCOMPLETE' AS CATEGORY_STATUS", "player1Id, player2Id")}) f
+"""

@@ -41,6 +41,8 @@ CASES = [
     (cq.schedule_matchups, college_sql.SCHEDULE_MATCHUPS_SQL),
     (cq.resolve_entity_names, college_sql.RESOLVE_ENTITY_NAMES_SQL),
     (cq.college_games_enriched, college_sql.COLLEGE_GAMES_ENRICHED_SQL),
+    (tq.written_pending_fixture_state, tennis_sql.PENDING_FIXTURE_STATE_SQL),
+    (fq.football_match_summary, football_sql.FOOTBALL_MATCH_SUMMARY_SQL),
     (tq.refresh_worklist, tennis_sql.REFRESH_WORKLIST_SQL),
     (sq.football_results_stream, football_sql.FOOTBALL_RESULTS_STREAM_SQL),
 ]
