@@ -277,3 +277,20 @@ DATASET_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS rows, count(\"{col}\") AS non_null, "
     f"count(DISTINCT \"{col}\") AS distinct_values FROM {table}"
     for table, cols in PROFILED_COLUMNS.items() for col in cols)
+
+REJECTED_MACRO_SERIES_SQL = f"""
+WITH kept AS (
+  SELECT *, trim(obs_date_text) AS dk FROM ({PARSED_MACRO_SQL}) p
+  QUALIFY row_number() OVER (PARTITION BY series_id, trim(obs_date_text) ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+num AS (
+  SELECT *, CASE WHEN NOT coalesce(regexp_matches(series_id, '^[A-Za-z0-9._\\-]+$'), false) THEN 'bad_series_id'
+                 WHEN obs_date IS NULL THEN 'invalid_date'
+                 WHEN NOT isfinite(value) THEN 'not_finite' END AS reason
+  FROM kept WHERE value IS NOT NULL),
+bad AS (SELECT series_id, arg_min(reason, struct_pack(dk := dk, fid := fetch_id)) AS reason
+        FROM num WHERE reason IS NOT NULL GROUP BY series_id),
+empty AS (SELECT series_id, 'no_values' AS reason FROM kept GROUP BY series_id HAVING count(value) = 0)
+SELECT series_id, reason FROM bad
+UNION ALL
+SELECT series_id, reason FROM empty
+"""

@@ -59,3 +59,7 @@ def test_split_by_date_matches_reference_sql(spark, sf01):
 
 def test_dataset_profile_matches_reference_sql(spark, sf01):
     check_against_sql(q.dataset_profile(spark, sf01), sql.DATASET_PROFILE_SQL, sf01)
+
+
+def test_rejected_macro_series_match_reference_sql(spark, sf01):
+    check_against_sql(q.rejected_macro_series(spark, sf01), sql.REJECTED_MACRO_SERIES_SQL, sf01)
