@@ -294,3 +294,23 @@ SELECT series_id, reason FROM bad
 UNION ALL
 SELECT series_id, reason FROM empty
 """
+
+REJECTED_PRICE_SYMBOLS_SQL = f"""
+WITH kept AS (
+  SELECT *, trim(bar_date_text) AS dk FROM ({PARSED_BARS_SQL}) p
+  QUALIFY row_number() OVER (PARTITION BY symbol, trim(bar_date_text) ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+r AS (
+  SELECT symbol, dk, fetch_id,
+         CASE WHEN bar_date IS NULL THEN 'invalid_date'
+              WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL OR adjusted_close IS NULL
+                   OR volume IS NULL THEN 'unparsed_number'
+              WHEN coalesce(open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 OR adjusted_close <= 0, false)
+                THEN 'nonpositive_price'
+              WHEN coalesce(volume < 0, false) THEN 'negative_volume'
+              WHEN coalesce(high < greatest(open, close, low), false) THEN 'high_bound'
+              WHEN coalesce(low > least(open, close), false) THEN 'low_bound'
+              WHEN NOT coalesce(regexp_full_match(symbol, '[A-Z0-9.^/\\-]+'), false) THEN 'bad_symbol' END AS reason
+  FROM kept)
+SELECT symbol, arg_min(reason, struct_pack(dk := dk, fid := fetch_id)) AS reason, count(*) AS bad_rows
+FROM r WHERE reason IS NOT NULL GROUP BY symbol
+"""

@@ -63,3 +63,7 @@ def test_dataset_profile_matches_reference_sql(spark, sf01):
 
 def test_rejected_macro_series_match_reference_sql(spark, sf01):
     check_against_sql(q.rejected_macro_series(spark, sf01), sql.REJECTED_MACRO_SERIES_SQL, sf01)
+
+
+def test_rejected_price_symbols_match_reference_sql(spark, sf01):
+    check_against_sql(q.rejected_price_symbols(spark, sf01), sql.REJECTED_PRICE_SYMBOLS_SQL, sf01)
