@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlay.llm import bpe, languages, mixing, toxicity, urls
+from parlay.llm import bpe, languages, mixing, near_duplicates, toxicity, urls
 from parlay.sources.tables import read_table
 
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -51,3 +51,10 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, index).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         F.col("toxic").cast("int").alias("predicted"), "toxic_evidence")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by its smallest id, and its number of links."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return near_duplicates.find_near_duplicates(docs).select(
+        F.col("id").alias("doc_id"), F.col("component").alias("component_id"), "n_links", "kept")
