@@ -161,7 +161,8 @@ class Encoder:
 
     def __init__(self, rank_file: bytes):
         self.pairs = PairRanks(rank_file)
-        self.split = regex.compile(SPLIT_PATTERN).findall
+        pattern = regex.compile(SPLIT_PATTERN)
+        self.split, self.split_from = pattern.findall, pattern.finditer
         self.known: dict[str, bytes] = {}
 
     def learn(self, pieces: Iterable[str]) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlay.llm import bpe, languages, mixing, near_duplicates, toxicity, urls
+from parlay.llm import bpe, html_text, languages, mixing, near_duplicates, toxicity, urls, vectors
 from parlay.sources.tables import read_table
 
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -58,3 +58,21 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return near_duplicates.find_near_duplicates(docs).select(
         F.col("id").alias("doc_id"), F.col("component").alias("component_id"), "n_links", "kept")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's group of near duplicates, by its smallest id, and its number of links."""
+    found = vectors.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), "kept")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector, by id, with all others."""
+    return vectors.nearest_by_product(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each page and its length in characters."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract_text(pages).select("page_id", "url", F.col("main_text").alias("text"),
+                                                F.char_length("main_text").cast("long").alias("n_chars"))
