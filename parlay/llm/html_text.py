@@ -122,6 +122,10 @@ class LineReader(HTMLParser):
         if not self.state[0]:
             self.parts.append(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """HTML has no marked sections: ``<![`` starts a comment that ends at the next ``>``."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 

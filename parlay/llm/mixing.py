@@ -72,11 +72,11 @@ def schedule(docs: DataFrame, id_column: str = "doc_id", text: str = "text", sou
     n_sources = targets.count()
     totals = targets.select(F.struct("source_size", "target", "n_docs").alias("__of"),
                             F.col("source").alias("__source"))
-    place = F.xxhash64(F.col(id_column))
+    place = F.shiftrightunsigned(F.xxhash64(F.col(id_column)), 1)
     n_slices = F.ceil(F.col("__of.n_docs") / SLICE_ROWS)
     placed = (sized.join(broadcast_bounded(totals, n_sources), F.col(source).eqNullSafe(F.col("__source")))
               .withColumn("__place", place)
-              .withColumn("__slice", F.floor((F.shiftrightunsigned("__place", 32) / 2.0**32) * n_slices)))
+              .withColumn("__slice", F.floor(F.col("__place") / 2.0**63 * n_slices)))
 
     before = Window.partitionBy("__source").orderBy("__slice")
     slices = (placed.groupBy("__source", "__slice").agg(F.sum("size").alias("__words"))

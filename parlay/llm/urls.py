@@ -47,19 +47,15 @@ def ruling(rules: list[tuple[str, str]]) -> Column:
     return found
 
 
-def cells() -> Column:
-    """For each character of host and path, the number of the cell for it and the two before it."""
+def with_cells(pages: DataFrame) -> DataFrame:
+    """Add cells: for each character of host and path, the cell number of it and the two before it."""
     text = F.concat(F.lit("  "), F.translate(F.concat("host", "path"), UPPER + "123456789", LOWER + "0" * 9))
     codes = F.transform(F.split(text, ""), lambda symbol: F.when(
         F.instr(F.lit(SYMBOLS), symbol) > 0, F.instr(F.lit(SYMBOLS), symbol) - 1).otherwise(WIDTH - 1))
-    return F.expr(f"""case when host = '' and path = '' then cast(array() as array<int>)
+    cells = F.expr(f"""case when host = '' and path = '' then cast(array() as array<int>)
         else transform(slice(codes, 3, size(codes)),
-                       (code, at) -> (codes[at] * {WIDTH} + codes[at + 1]) * {WIDTH} + code) end"""), codes
-
-
-def with_cells(pages: DataFrame) -> DataFrame:
-    numbers, codes = cells()
-    return pages.withColumn("codes", codes).withColumn("cells", numbers).drop("codes")
+                       (code, at) -> (codes[at] * {WIDTH} + codes[at + 1]) * {WIDTH} + code) end""")
+    return pages.withColumn("codes", codes).withColumn("cells", cells).drop("codes")
 
 
 def learn_ratios(spark: SparkSession, judged: DataFrame) -> DataFrame:
