@@ -8,7 +8,7 @@ short ones too, but for elements that are no part of an article: menus, headers,
 notices, adverts, forms, scripts, styles and comments, known by tag, role, class or id.
 
 Defined results: a null or empty page, or one without such text, gives an empty text; unclosed and
-stray tags are tolerated, and a page that breaks off ends where it does; character references are
+stray tags are tolerated, and a tag that the page's end breaks off is dropped; character references are
 decoded; white space within a line becomes one space, and lines are joined by one space.
 """
 
@@ -44,6 +44,7 @@ SPREAD, REGION_SHARE = 2, 0.8
 
 _KERNEL = np.exp(-0.5 * np.arange(-2 * SPREAD, 2 * SPREAD + 1) ** 2 / SPREAD**2)
 _names = re.compile(r"[A-Z]?[a-z]+|[A-Z]+").findall
+_tag_start = re.compile(r"<[a-zA-Z/!?]")
 
 
 class LineReader(HTMLParser):
@@ -151,7 +152,8 @@ def dense_lines(lines: list[tuple[str, int, int]]) -> np.ndarray:
 def main_text(html: str) -> str:
     """The text of a page's content region."""
     reader = LineReader()
-    reader.feed(html)
+    unfinished = _tag_start.search(html, html.rfind(">") + 1)
+    reader.feed(html[:unfinished.start()] if unfinished else html)
     reader.close()
     reader.end_line()
     if not (lines := reader.lines):
