@@ -123,30 +123,40 @@ def near_duplicate_vectors(rows: DataFrame, id_column: str = "vec_id", vector: s
             .withColumn("kept", F.col("id").eqNullSafe(F.col("component"))))
 
 
-def threshold_search(ids: np.ndarray, rows: np.ndarray, orders: np.ndarray, query: np.ndarray,
+def threshold_search(ids: np.ndarray, rows: np.ndarray, rising: np.ndarray, query: np.ndarray,
                      own: int, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and scores of the ``count`` rows with the highest inner product, by the threshold algorithm.
 
-    ``orders`` sorts the rows by each dimension. All lists are read in parallel from the end that
-    suits the query's sign; no unread row can score above the sum of the last values read.
+    ``rising`` has, for each dimension, the rows in rising order of its values. All lists are read in
+    parallel from the end that suits the query's sign; no unread row can score above the sum of the
+    last values read.
     """
-    used = np.flatnonzero(query)
-    lists = np.where(query[used] > 0, orders[::-1, used], orders[:, used])
-    seen = np.zeros(len(rows), dtype=bool)
-    seen[ids == own] = True
+    falls, rises = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
+    used = np.concatenate([falls, rises])
+    unread = ids != own
     best, scores = np.empty(0, dtype=np.int64), np.empty(0, dtype=rows.dtype)
-    depth, step = 0, 4 * count
-    while depth < len(rows):
-        new = np.unique(lists[depth:depth + step]) if len(used) else np.arange(len(rows))
-        new = new[~seen[new]]
-        seen[new] = True
-        best, scores = np.concatenate([best, new]), np.concatenate([scores, rows[new] @ query])
+    depth, step, total = 0, 4 * count, len(rows)
+    while depth < total:
+        stop = min(depth + step, total) if len(used) else total
+        reached = np.zeros(total, dtype=bool)
+        reached[rising[falls, total - stop:total - depth]] = True
+        reached[rising[rises, depth:stop]] = True
+        new = np.flatnonzero(reached & unread if len(used) else unread)
+        unread[new] = False
+        found = rows[new] @ query
+        if len(best) == count:
+            new, found = new[found >= scores[-1]], found[found >= scores[-1]]
+        elif len(new) > count:
+            high = found >= np.partition(found, -count)[-count]
+            new, found = new[high], found[high]
+        best, scores = np.concatenate([best, new]), np.concatenate([scores, found])
         order = np.lexsort((ids[best], -scores))[:count]
         best, scores = best[order], scores[order]
-        depth += step if len(used) else len(rows)
-        step *= 2
-        if depth < len(rows) and len(best) == count and rows[lists[depth], used] @ query[used] < scores[-1]:
-            break
+        depth, step = stop, 2 * step
+        if depth < total and len(best) == count:
+            last = np.concatenate([rising[falls, total - 1 - depth], rising[rises, depth]])
+            if rows[last, used] @ query[used] < scores[-1]:
+                break
     return ids[best], scores
 
 
@@ -179,9 +189,9 @@ def nearest_by_product(rows: DataFrame, queries: Column, count: int = 10, scale:
             widest = float(np.abs(candidates).max()) * float(np.abs(wanted).max()) * candidates.shape[1]
             if widest < 2**53:  # exact as doubles, which multiply faster
                 candidates, wanted = candidates.astype(np.float64), wanted.astype(np.float64)
-            orders = np.argsort(candidates, axis=0, kind="stable")
+            rising = np.ascontiguousarray(np.argsort(candidates, axis=0, kind="stable").T)
             for own, query in zip(right["vec_id"].tolist(), wanted, strict=True):
-                best, scores = threshold_search(ids, candidates, orders, query, own, count)
+                best, scores = threshold_search(ids, candidates, rising, query, own, count)
                 found.append(pd.DataFrame({"query_id": own, "vec_id": best, "score": scores.astype(np.int64)}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
