@@ -31,8 +31,9 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 NO_PAIR = np.int64(1) << 62
 #: Pieces of more bytes than this are merged one at a time.
 ROW_BYTES = 64
-#: Pieces merged together, and distinct pieces whose ids a worker remembers.
-ROWS_AT_ONCE = 20_000
+#: Pieces merged together at most; fewer than FEW_ROWS are faster one at a time.
+FEW_ROWS, ROWS_AT_ONCE = 40, 20_000
+#: Distinct pieces whose ids a worker remembers.
 REMEMBERED = 300_000
 
 
@@ -176,6 +177,9 @@ class Encoder:
             else:
                 by_size.setdefault(1 << (len(raw) - 1).bit_length(), []).append((piece, raw))
         for size, found in by_size.items():
+            if len(found) < FEW_ROWS:
+                self.known.update((piece, merge_long(raw, self.pairs)) for piece, raw in found)
+                continue
             for start in range(0, len(found), ROWS_AT_ONCE):
                 part = found[start:start + ROWS_AT_ONCE]
                 self.known.update(zip((piece for piece, _ in part),
