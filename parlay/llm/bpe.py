@@ -28,7 +28,8 @@ from parlay.llm.batches import slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-NO_PAIR = np.int64(1) << 62
+#: Above any rank times ROW_BYTES, so that leaves of short pieces fit into 32 bits.
+NO_PAIR = np.int32(2**31 - 1)
 #: Pieces of more bytes than this are merged one at a time.
 ROW_BYTES = 64
 #: Pieces merged together at most; fewer than FEW_ROWS are faster one at a time.
@@ -52,12 +53,12 @@ class PairRanks:
                     pairs[(left << 32) | right] = rank
         self.pairs = pairs
         self.keys = np.array(sorted(pairs), dtype=np.int64)
-        self.ranks = np.array([pairs[key] for key in self.keys.tolist()], dtype=np.int64)
-        self.byte_ids = np.array([self.ids[bytes([value])] for value in range(256)], dtype=np.int64)
+        self.ranks = np.array([pairs[key] for key in self.keys.tolist()], dtype=np.int32)
+        self.byte_ids = np.array([self.ids[bytes([value])] for value in range(256)], dtype=np.int32)
 
     def lookup(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair; ``NO_PAIR`` where a side is missing (-1) or the pair never merges."""
-        wanted = (left << 32) | right
+        wanted = (left.astype(np.int64) << 32) | right
         at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
         return np.where((left >= 0) & (right >= 0) & (self.keys[at] == wanted), self.ranks[at], NO_PAIR)
 
@@ -67,18 +68,18 @@ def merge_rows(pieces: list[bytes], size: int, pairs: PairRanks) -> list[bytes]:
     rows = len(pieces)
     lengths = np.fromiter(map(len, pieces), dtype=np.int64, count=rows)
     raw = np.frombuffer(b"".join(piece.ljust(size, b"\0") for piece in pieces), dtype=np.uint8)
-    place = np.arange(size)
+    place = np.arange(size, dtype=np.int32)
     # One column more than there are positions: the neighbour of the first and the last token.
-    ids = np.full((rows, size + 1), -1, dtype=np.int64)
+    ids = np.full((rows, size + 1), -1, dtype=np.int32)
     ids[:, :size] = np.where(place < lengths[:, None], pairs.byte_ids[raw.reshape(rows, size)], -1)
-    after = np.tile(np.arange(1, size + 2), (rows, 1))
+    after = np.tile(np.arange(1, size + 2, dtype=np.int32), (rows, 1))
     after[:, size] = size
-    before = np.tile(np.arange(-1, size), (rows, 1))
+    before = np.tile(np.arange(-1, size, dtype=np.int32), (rows, 1))
     before[:, 0] = size
     tree = np.full((rows, 2 * size), NO_PAIR)
 
     def leaf(rank: np.ndarray, position: np.ndarray) -> np.ndarray:
-        return np.where(rank < NO_PAIR, rank * size + position, NO_PAIR)
+        return np.where(rank < NO_PAIR, rank * np.int32(size) + position, NO_PAIR)
 
     tree[:, size:] = leaf(pairs.lookup(ids[:, :size], ids[:, 1:]), place)
     width = size
@@ -88,7 +89,7 @@ def merge_rows(pieces: list[bytes], size: int, pairs: PairRanks) -> list[bytes]:
 
     row = np.arange(rows)
     while len(row := row[tree[row, 1] < NO_PAIR]):
-        rank, here = np.divmod(tree[row, 1], size)
+        rank, here = tree[row, 1] // size, tree[row, 1] % size
         gone = after[row, here]
         right, left = after[row, gone], before[row, here]
         ids[row, here] = rank
@@ -116,7 +117,7 @@ def merge_long(piece: bytes, pairs: PairRanks) -> bytes:
     """The same merge for one piece of any length."""
     count = len(piece)
     size = 1 << max(1, (count - 1).bit_length())
-    none = int(NO_PAIR)
+    none = 1 << 62
     merged = pairs.pairs
     ids = pairs.byte_ids[np.frombuffer(piece, dtype=np.uint8)].tolist()
     after, before = list(range(1, count + 1)), list(range(-1, count - 1))
