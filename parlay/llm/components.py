@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parlay.session import checkpointed
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for every node of an edge (a, b).
@@ -19,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return links.join(least, "node").withColumn("least", F.least("least", "node"))
 
     def checked(links: DataFrame) -> tuple[DataFrame, tuple]:
-        links = links.distinct().checkpoint()
+        links = links.distinct().transform(checkpointed)
         return links, tuple(links.agg(F.count("*"), F.expr("bit_xor(xxhash64(node, to))")).first())
 
     links, state = checked(edges.where("a != b").select(F.greatest("a", "b").alias("node"),

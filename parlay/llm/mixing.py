@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parlay.operators.sizing import broadcast_bounded
+from parlay.session import checkpointed
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
@@ -68,7 +69,7 @@ def schedule(docs: DataFrame, id_column: str = "doc_id", text: str = "text", sou
     source misses its target by half a document at most.
     """
     sized = docs.withColumn("size", word_count(F.col(text)))
-    targets = source_targets(sized.select(F.col(source).alias("source"), "size"), **shares).checkpoint()
+    targets = source_targets(sized.select(F.col(source).alias("source"), "size"), **shares).transform(checkpointed)
     n_sources = targets.count()
     totals = targets.select(F.struct("source_size", "target", "n_docs").alias("__of"),
                             F.col("source").alias("__source"))
@@ -81,7 +82,7 @@ def schedule(docs: DataFrame, id_column: str = "doc_id", text: str = "text", sou
     before = Window.partitionBy("__source").orderBy("__slice")
     slices = (placed.groupBy("__source", "__slice").agg(F.sum("size").alias("__words"))
               .select(F.col("__source").alias("__s"), F.col("__slice").alias("__k"),
-                      (F.sum("__words").over(before) - F.col("__words")).alias("__before"))).checkpoint()
+                      (F.sum("__words").over(before) - F.col("__words")).alias("__before"))).transform(checkpointed)
     within = (Window.partitionBy("__source", "__slice").orderBy("__place", "size")
               .rowsBetween(Window.unboundedPreceding, 0))
     running = F.sum("size").over(within) + F.col("__before")

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from parlay.llm.batches import slices
 from parlay.llm.components import connected_components
+from parlay.session import checkpointed
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_HASHES = 20, 4
@@ -224,10 +225,10 @@ def find_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str =
 
     keyed = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"), document_key(id_column, text))
     signed_docs = (keyed.withColumn("signed", signed("text"))
-                   .select("id", "key", "signed.node", "signed.signature").checkpoint())
+                   .select("id", "key", "signed.node", "signed.signature").transform(checkpointed))
     nodes = (signed_docs.where("node is not null").groupBy("node")
              .agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")).alias("first"),
-                  F.count("*").alias("copies"), F.first("signature").alias("signature")).checkpoint())
+                  F.count("*").alias("copies"), F.first("signature").alias("signature")).transform(checkpointed))
 
     bands = nodes.select("node", F.explode(F.expr(
         f"transform(sequence(0, {BANDS - 1}), at -> xxhash64(at, substring(signature, at * {2 * BAND_HASHES} + 1, "
@@ -242,7 +243,7 @@ def find_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str =
              .select("node", packed_shingles("text").alias("shingles")))
     found = (in_blocks(members.select("component", "node", "copies", "signature"), "component", "node")
              .drop("component").join(texts, "node").repartition("block").sortWithinPartitions("block")
-             .mapInArrow(_verified, "a binary, b binary, links long").checkpoint())
+             .mapInArrow(_verified, "a binary, b binary, links long").transform(checkpointed))
     links = found.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("b is not null").select("a", "b"))
 

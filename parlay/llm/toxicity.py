@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parlay.llm.batches import slices
+from parlay.session import checkpointed
 
 EXAMPLES, TERMS = 20_000, 5_000
 NEIGHBOURS, BLOCK = 15, 64
@@ -144,7 +145,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str
               .groupBy(F.col(id_column).alias("example")).agg(F.max(label).cast("int").alias("toxic"))
               .orderBy(F.xxhash64("example"), "example").limit(EXAMPLES))
     known = (docs.select(F.col(id_column).alias("example"), F.col(text).alias("text")).where("text is not null")
-             .join(F.broadcast(sample), "example").dropDuplicates(["example"]).checkpoint())
+             .join(F.broadcast(sample), "example").dropDuplicates(["example"]).transform(checkpointed))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

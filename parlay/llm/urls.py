@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parlay.session import checkpointed
+
 #: Padding before the first symbol, letters, 0 for any digit, URL punctuation, ~ for all else.
 SYMBOLS = " abcdefghijklmnopqrstuvwxyz0/.-_%~"
 WIDTH = len(SYMBOLS)
@@ -96,7 +98,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url")
     parsed = with_cells(with_host_and_path(pages, url)).withColumn("ruling", ruling(rules))
     known = (parsed.where("ruling is not null")
              .select("cells", (F.col("ruling.verdict") == "allow").alias("allowed")))
-    ratios = learn_ratios(spark, known).checkpoint()
+    ratios = learn_ratios(spark, known).transform(checkpointed)
 
     def scored(frame: DataFrame) -> DataFrame:
         total = F.aggregate("cells", F.lit(0.0), lambda sum_, cell: sum_ + F.get(F.col("ratios"), cell))
@@ -110,7 +112,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url")
     spread = of(F.stddev_pop, True) + of(F.stddev_pop, False) + 1e-9
     between = (of(F.avg, True) * (of(F.stddev_pop, False) + 5e-10)
                + of(F.avg, False) * (of(F.stddev_pop, True) + 5e-10)) / spread
-    threshold = scored(known).agg(F.coalesce(between, F.lit(0.0)).alias("threshold")).checkpoint()
+    threshold = scored(known).agg(F.coalesce(between, F.lit(0.0)).alias("threshold")).transform(checkpointed)
     own = F.when(F.col("score") >= threshold.scalar(), "allow").otherwise("block")
     return (scored(parsed)
             .withColumns({"rule": F.col("ruling.rule"), "verdict": F.coalesce("ruling.verdict", own)})

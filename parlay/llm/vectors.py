@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parlay.llm.components import connected_components
+from parlay.session import checkpointed
 
 SIMILARITY = 0.95
 #: Random orders of the vectors, bits of each order's sort key, and neighbours compared at least.
@@ -51,7 +52,7 @@ def near_duplicate_vectors(rows: DataFrame, id_column: str = "vec_id", vector: s
     distinct = (named.where("vector is not null").groupBy("vector")
                 .agg(F.min("id").alias("first"), F.count("*").alias("copies"))
                 .select(F.struct("first", F.xxhash64("vector").alias("hash")).alias("node"), "copies", "vector")
-                .checkpoint())
+                .transform(checkpointed))
     segments = max(0, math.ceil(math.log2(max(distinct.count(), 1) / SEGMENT_ROWS)))
 
     @F.arrow_udf("array<bigint>")
@@ -109,7 +110,7 @@ def near_duplicate_vectors(rows: DataFrame, id_column: str = "vec_id", vector: s
              .withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b"),
                            "a_copies": F.when(F.col("a") < F.col("b"), F.col("a_copies")).otherwise(F.col("b_copies")),
                            "b_copies": F.when(F.col("a") < F.col("b"), F.col("b_copies")).otherwise(F.col("a_copies"))})
-             .distinct().checkpoint())
+             .distinct().transform(checkpointed))
     counts = (found.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b_copies").alias("links")),
                                              F.struct(F.col("b").alias("node"), F.col("a_copies").alias("links"))))
                            .alias("link")).groupBy("link.node").agg(F.sum("link.links").alias("links")))
@@ -170,7 +171,7 @@ def nearest_by_product(rows: DataFrame, queries: Column, count: int = 10, scale:
     """
     whole = rows.where(usable(F.col(vector)) & F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("bigint").alias("vec_id"), queries.alias("asks"),
-        F.transform(vector, lambda x: F.floor(x.cast("double") * scale)).alias("vector")).checkpoint()
+        F.transform(vector, lambda x: F.floor(x.cast("double") * scale)).alias("vector")).transform(checkpointed)
     asked = whole.where("asks").groupBy("vec_id").agg(F.min("vector").alias("vector"))
     parts = max(1, math.ceil(whole.count() / CANDIDATE_ROWS))
     asking = max(1, math.ceil(whole.where("asks").count() / QUERY_ROWS))
