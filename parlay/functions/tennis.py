@@ -49,13 +49,14 @@ def set_score_columns(result, p1_won, prefix: str = "") -> dict[str, Column]:
     n = F.size(first)
     pairs = F.arrays_zip(w.alias("w"), lo.alias("l"))
     w_sets = F.size(F.filter(pairs, lambda p: p["w"].cast("double") > p["l"].cast("double")))
+    l_sets = F.size(F.filter(pairs, lambda p: p["w"].cast("double") < p["l"].cast("double")))
     cols = {}
     for i in range(MAX_SETS):
         cols[f"{prefix}W{i + 1}"] = F.get(w, i).cast("double")
     for i in range(MAX_SETS):
         cols[f"{prefix}L{i + 1}"] = F.get(lo, i).cast("double")
     cols[f"{prefix}WSETS"] = F.when(n > 0, w_sets.cast("double"))
-    cols[f"{prefix}LSETS"] = F.when(n > 0, (n - w_sets).cast("double"))
+    cols[f"{prefix}LSETS"] = F.when(n > 0, l_sets.cast("double"))
     cols["STATUS" if not prefix else f"{prefix}STATUS"] = result_status(result)
     return cols
 

@@ -79,7 +79,9 @@ def split_by_rows(df: DataFrame, order_cols: Sequence[str], test_fraction: float
     starts = counts.withColumn("__start", F.sum("__c").over(
         Window.orderBy(lead).rowsBetween(Window.unboundedPreceding, -1))).fillna(0, ["__start"])
     within = F.row_number().over(Window.partitionBy(lead).orderBy(*rest)) if rest else F.lit(1)
-    ranked = df.withColumn("__r", within).join(starts.select(lead, "__start"), lead, "left")
+    starts = starts.select(F.col(lead).alias("__lead"), "__start")
+    ranked = (df.withColumn("__r", within).join(starts, F.col(lead).eqNullSafe(F.col("__lead")), "left")
+              .drop("__lead"))
     return (ranked.withColumn("is_test", (F.col("__start") + F.col("__r")) > F.lit(n - test_n))
             .drop("__r", "__start"))
 

@@ -26,6 +26,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from parlay.session import checkpointed
 
 NEGLIGIBLE_WEIGHT = 1e-17
 
@@ -87,7 +88,7 @@ def add_prior_ewm(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
     depth = max(ewm_depth(short_span), ewm_depth(long_span))
     ordered = Window.partitionBy(*group_cols).orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    df = df.persist()
+    df = checkpointed(df)
     groups = null_pattern_groups(df, columns)
     counts = {f"__nn_{g}": F.count(F.col(members[0])).over(before) for g, members in enumerate(groups)}
     out = df.withColumns(counts)

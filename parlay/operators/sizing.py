@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parlay.session import checkpointed
+
 # Largest number of rows a parameter-bounded lookup may have to be broadcast.
 BROADCAST_ROW_BOUND = 1_000_000
 
@@ -27,6 +29,16 @@ def join_small(df: DataFrame, small: DataFrame, on, how: str = "left") -> DataFr
     return df.join(small, on, how)
 
 
+def join_measured(df: DataFrame, small: DataFrame, on: str) -> DataFrame:
+    """Left join with a lookup that is computed and counted first.
+
+    Up to ``BROADCAST_ROW_BOUND`` rows it is broadcast, so ``df`` keeps its
+    partitioning; a larger one is shuffled.
+    """
+    small = checkpointed(small)
+    return df.join(broadcast_bounded(small, small.count()), on, "left")
+
+
 def broadcast_bounded(small: DataFrame, bound_rows: int) -> DataFrame:
     """Broadcast hint for a lookup of at most ``bound_rows`` rows by construction."""
     if bound_rows > BROADCAST_ROW_BOUND:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _INT_RANGES = [("tinyint", -(2 ** 7), 2 ** 7 - 1), ("smallint", -(2 ** 15), 2 ** 15 - 1),
-               ("int", -(2 ** 31), 2 ** 31 - 1), ("bigint", -(2 ** 63), 2 ** 63 - 1)]
+               ("int", -(2 ** 31), 2 ** 31 - 1)]
 
 
 def narrowest_types(df: DataFrame) -> DataFrame:
@@ -16,7 +16,8 @@ def narrowest_types(df: DataFrame) -> DataFrame:
     Booleans become ``tinyint``; integer columns, and float columns whose
     values are all whole and present, become the smallest integer type that
     holds their range; other floats (with a fraction, a null or a NaN) become
-    ``float``. Every statistic comes from a single ``agg`` over the table.
+    ``float``. Decimals keep their type unless all values are whole, present
+    and within 64 bits, so long ids never lose digits. Every statistic comes from a single ``agg`` over the table.
     """
     numeric = [f for f in df.schema.fields
                if isinstance(f.dataType, (T.NumericType, T.BooleanType))]
@@ -42,8 +43,15 @@ def narrowest_types(df: DataFrame) -> DataFrame:
         for name, a, b in _INT_RANGES:
             cond = lo.isNull() | ((lo >= a) & (hi <= b))
             fits = F.when(cond, F.lit(name)) if fits is None else fits.when(cond, F.lit(name))
-        fits = fits.otherwise(F.lit("double"))
-        compact = fits if integral else F.when(whole, fits).otherwise(F.lit("float"))
+        # As doubles, the bounds of bigint round up to powers of two.
+        fits = fits.when((lo >= -(2.0 ** 63)) & (hi < 2.0 ** 63), F.lit("bigint"))
+        if integral:
+            compact = fits
+        elif isinstance(f.dataType, T.DecimalType):
+            own = F.lit(f.dataType.simpleString())
+            compact = F.when(whole, F.coalesce(fits, own)).otherwise(own)
+        else:
+            compact = F.when(whole, F.coalesce(fits, F.lit("double"))).otherwise(F.lit("float"))
         rows.append(F.struct(F.lit(f.name).alias("column_name"),
                              F.lit(f.dataType.simpleString()).alias("current_type"),
                              lo.alias("min_value"), hi.alias("max_value"), compact.alias("compact_type")))

@@ -18,9 +18,9 @@ from parlay.sources import college as src
 
 
 def alias_lookup(aliases: DataFrame) -> DataFrame:
-    """Cleaned alias name -> canonical name."""
-    return aliases.select(clean_entity_name("TEAMNAME").alias("__alias"),
-                          F.col("CANONICALNAME").alias("__alias_canonical"))
+    """Cleaned alias name -> canonical name, the first in the alphabet if aliases clean to one name."""
+    return (aliases.groupBy(clean_entity_name("TEAMNAME").alias("__alias"))
+            .agg(F.min("CANONICALNAME").alias("__alias_canonical")))
 
 
 def resolve_names(raw_names: DataFrame, team_seasons: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -73,15 +73,11 @@ def team_match_training_table(spark: SparkSession, tables_dir: str) -> DataFrame
 def build_team_match_training_table(spark: SparkSession, tables_dir: str,
                                     out_path: str | None = None) -> DataFrame:
     """Check (team, date, match) is unique, write the training table, return it as written."""
-    from parlay.operators.checks import require_unique
-    from parlay.sources.sinks import read_back, write_table
+    from parlay.sources.sinks import publish_checked
 
     path = out_path or run_root(spark, tables_dir, "football", "training_table")
     table = team_match_training_table(spark, tables_dir)
-    write_table(table, path)
-    written = read_back(spark, path)
-    require_unique(written, ["SERIES_TEAM", "LABEL_DATE", "LABEL_MATCHID"], "team match training table")
-    return written
+    return publish_checked(table, path, ["SERIES_TEAM", "LABEL_DATE", "LABEL_MATCHID"], "team match training table")
 
 
 def latest_n_rows(spark: SparkSession, tables_dir: str, n: int = 10_000) -> DataFrame:

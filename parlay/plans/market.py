@@ -32,6 +32,8 @@ from parlay.operators.series import (
 from parlay.sources.macro import macro_store
 from parlay.sources.prices import price_store
 from parlay.sources.tables import read_table
+from parlay.operators.sizing import join_measured
+from parlay.session import checkpointed
 
 
 @dataclass(frozen=True)
@@ -119,7 +121,7 @@ def hurdle_values(macro: DataFrame, series: str | None) -> DataFrame:
 
 def add_excess_returns(df: DataFrame, bench: DataFrame, hurdle: DataFrame, spec: MarketSpec) -> DataFrame:
     """Baseline = benchmark + hurdle x scale x h + constant x h (missing parts 0); excess = raw - baseline."""
-    joined = df.join(bench, "LABEL_DATE", "left").join(hurdle, "LABEL_DATE", "left")
+    joined = join_measured(df, bench.join(hurdle, "LABEL_DATE", "full"), "LABEL_DATE")
     cols = {}
     for h in spec.horizons:
         base = (F.coalesce(F.col(f"__bench_{h}"), F.lit(0.0))
@@ -175,13 +177,12 @@ def market_training_table(bars: DataFrame, macro: DataFrame, spec: MarketSpec =
         data = data.where(F.col("SERIES_SYMBOL") != F.lit(spec.benchmark))
     else:
         data = data.where(F.col("SERIES_SYMBOL").isin(list(spec.symbols)))
-    data = (data.join(anchor_returns(bars, spec.anchors), "LABEL_DATE", "left")
-            .join(macro_returns(macro, spec.macro_features), "LABEL_DATE", "left")
-            .withColumns(calendar_columns("LABEL_DATE")))
+    by_date = anchor_returns(bars, spec.anchors).join(macro_returns(macro, spec.macro_features), "LABEL_DATE", "left")
+    data = join_measured(data, by_date, "LABEL_DATE").withColumns(calendar_columns("LABEL_DATE"))
     data = data.drop("FEATURE_OPEN", "FEATURE_HIGH", "FEATURE_LOW", "FEATURE_CLOSE", "FEATURE_ADJ_CLOSE",
                      "FEATURE_VOLUME")
     targets = [f"TARGET_EXCESS_LOG_RETURN_{h}" for h in spec.horizons]
-    data = data.persist()
+    data = checkpointed(data)
     if edges is None:
         edges = fit_edges(data, targets, spec.buckets)
     bucketed = {}

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parlay.functions.dates import calendar_columns, date_of_epoch_seconds, season_of_date
+from parlay.functions.dates import calendar_columns, date_of_epoch_seconds, parse_iso_date, season_of_date
 from parlay.functions.ids import series_id
 from parlay.operators.buckets import approx_quantile_edges, bucket_columns, exact_quantile_edges
 from parlay.plans import market as m
+from parlay.session import checkpointed
 from parlay.sources import envelopes, macro, prices
 from parlay.sources.tables import read_table
 
@@ -125,12 +126,11 @@ def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price rows whose date is earlier than the previous row's within their fetch.
 
-    Row position is the order of the landed file (its row index within the
-    fetch); a row is out of order when its parsed date precedes the
+    Row position is the landed file and the row's index in it; a row is out of order when its parsed date precedes the
     previous parsed date of the same fetch.
     """
-    parsed = prices.parse_price_payloads(_bars(spark, tables_dir)).withColumn(
-        "__pos", F.monotonically_increasing_id())
+    landed = _bars(spark, tables_dir).select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("__pos"))
+    parsed = landed.withColumns({"symbol": F.upper(F.trim("symbol")), "bar_date": parse_iso_date(F.trim("bar_date"))})
     w = Window.partitionBy("fetch_id").orderBy("__pos")
     prev = F.lag("bar_date").over(w)
     return (parsed.withColumn("previous_date", prev)
@@ -140,8 +140,6 @@ def check_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calendar_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar year, month, ISO week and August season of every bar and match date."""
-    from parlay.functions.dates import parse_iso_date
-
     bar_dates = _bars(spark, tables_dir).select(parse_iso_date(F.trim("bar_date")).alias("LABEL_DATE"))
     match_dates = read_table(spark, tables_dir, "football_rows").select(
         date_of_epoch_seconds("date_unix").alias("LABEL_DATE"))
@@ -191,7 +189,7 @@ def quantile_bucket_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bucket id, class and indicators of every excess return by its horizon's edges."""
     from parlay.operators.buckets import collect_edges
 
-    t = _targets_long(spark, tables_dir).persist()
+    t = checkpointed(_targets_long(spark, tables_dir))
     edges = collect_edges(exact_quantile_edges(t, ["horizon"], "TARGET_EXCESS_LOG_RETURN", SPEC.buckets,
                                                tiebreak_cols=["SERIES_SYMBOL", "LABEL_DATE"]), "horizon")
     k = SPEC.buckets
@@ -217,13 +215,13 @@ def _anchor_symbols(bars: DataFrame, benchmark: str, extra: int) -> list[str]:
 
 def anchor_return_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date, anchor log returns and squares (benchmark plus the two busiest symbols)."""
-    bars = prices.accepted_bars(_bars(spark, tables_dir)).persist()
+    bars = checkpointed(prices.accepted_bars(_bars(spark, tables_dir)))
     return m.anchor_returns(bars, _anchor_symbols(bars, SPEC.benchmark, 2))
 
 
 def macro_return_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date, every accepted macro series' log change and square (N-way outer join on date)."""
-    obs = macro.accepted_observations(_macro(spark, tables_dir)).persist()
+    obs = checkpointed(macro.accepted_observations(_macro(spark, tables_dir)))
     series = sorted(r[0] for r in obs.select("SERIES_ID").distinct().collect())
     return m.macro_returns(obs, series)
 

@@ -17,6 +17,7 @@ from parlay.operators.ranking import rank_distinct
 from parlay.plans import football as fb
 from parlay.plans import football_queries, market_queries
 from parlay.sources.tables import run_root
+from parlay.session import checkpointed
 
 FOOTBALL_TARGET = "TARGET_DELTA_SCORE"
 FOOTBALL_BUCKETS = "TARGET_TYPE_DELTA_SCORE"
@@ -47,7 +48,7 @@ def market_rows(spark, tables_dir) -> DataFrame:
 
 def split_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Market training rows marked test from the cut date on."""
-    rows = market_rows(spark, tables_dir).persist()
+    rows = checkpointed(market_rows(spark, tables_dir))
     cut = date_cut(rows)
     return rows.select("SERIES_SYMBOL", "LABEL_DATE", (F.col("LABEL_DATE") >= F.lit(cut)).alias("is_test"))
 
@@ -84,7 +85,7 @@ def impute_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- football models
 
 def _football_fit(spark, tables_dir):
-    rows = football_rows(spark, tables_dir).persist()
+    rows = checkpointed(football_rows(spark, tables_dir))
     train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
     numeric, cats = football_inputs(train)
     fills = ml.fit_fills(train, numeric, cats)
@@ -195,7 +196,7 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Saves both models and writes the test predictions with class probabilities.
     """
-    rows = market_rows(spark, tables_dir).persist()
+    rows = checkpointed(market_rows(spark, tables_dir))
     cut = date_cut(rows)
     train, test = rows.where(F.col("LABEL_DATE") < F.lit(cut)), rows.where(F.col("LABEL_DATE") >= F.lit(cut))
     numeric, cats = ml.select_features(train)
@@ -228,7 +229,7 @@ def train_boosted_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boosted one-vs-rest bucket probabilities for every row and every bucket target."""
     from parlay.ml.prepare import bucket_counts
 
-    rows = market_queries.market_training_table(spark, tables_dir).persist()
+    rows = checkpointed(market_queries.market_training_table(spark, tables_dir))
     cut = date_cut(rows.where(finite(F.col(MARKET_TARGET))))
     counts = bucket_counts(rows)
     numeric = [c for c in rows.columns if c.startswith("FEATURE_")]
@@ -304,7 +305,7 @@ def train_sequence_classifier(spark: SparkSession, tables_dir: str, length: int
     """Bucket probabilities of test rows from standardized history windows (perceptron)."""
     from parlay.plans.market import PRICE_FEATURES
 
-    rows = market_rows(spark, tables_dir).select("SERIES_SYMBOL", "LABEL_DATE", MARKET_BUCKETS).persist()
+    rows = checkpointed(market_rows(spark, tables_dir).select("SERIES_SYMBOL", "LABEL_DATE", MARKET_BUCKETS))
     cut = date_cut(rows)
     stats = {r["feature_index"]: (r["mean"], r["std"])
              for r in standardize_sequences(spark, tables_dir, length, cut=cut).collect()}
@@ -316,7 +317,7 @@ def train_sequence_classifier(spark: SparkSession, tables_dir: str, length: int
         F.sequence(F.lit(0), F.lit(len(PRICE_FEATURES) - 1)),
         lambda i: F.coalesce(F.when(finite(F.get(v, i)), (F.get(v, i) - F.get(means, i)) / F.get(stds, i)),
                              F.lit(0.0))))
-    data = windows.withColumn("window", norm).persist()
+    data = checkpointed(windows.withColumn("window", norm))
     n_classes = int(data.agg(F.max(MARKET_BUCKETS)).first()[0]) + 1
     from pyspark.ml.functions import array_to_vector
 

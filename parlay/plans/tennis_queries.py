@@ -256,11 +256,17 @@ def refresh_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_player_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cached histories with each refreshed player's history replaced as a whole."""
+    """Cached histories with each refreshed player's history replaced as a whole.
+
+    The counts of cache hits and misses are written below the run's folder.
+    """
     from parlay.plans.tennis import split_cache, upsert_histories
+    from parlay.sources.sinks import write_table
+    from parlay.sources.tables import run_root
 
     cached, fresh = split_cache(_records(spark, tables_dir), AS_OF)
-    merged, _ = upsert_histories(cached, fresh)
+    merged, counts = upsert_histories(cached, fresh)
+    write_table(counts, run_root(spark, tables_dir, "tennis_histories", "cache_counts"))
     first = ["fetched_for", "id", "fetched_at"]
     return merged.select(*first, *[c for c in merged.columns if c not in first])
 

@@ -102,8 +102,8 @@ SELECT result, p1_won,
        CASE WHEN len(w) > 0 THEN CAST(len(list_filter(range(1, len(w) + 1),
                                                       lambda i: CAST(w[i] AS INTEGER) > CAST(l[i] AS INTEGER)))
                                       AS DOUBLE) END AS WSETS,
-       CASE WHEN len(w) > 0 THEN CAST(len(w) - len(list_filter(range(1, len(w) + 1),
-                                                               lambda i: CAST(w[i] AS INTEGER) > CAST(l[i] AS INTEGER)))
+       CASE WHEN len(w) > 0 THEN CAST(len(list_filter(range(1, len(w) + 1),
+                                                      lambda i: CAST(w[i] AS INTEGER) < CAST(l[i] AS INTEGER)))
                                       AS DOUBLE) END AS LSETS,
        CASE WHEN coalesce(length(trim(result)), 0) = 0 THEN 'INCOMPLETE'
             WHEN regexp_matches(trim(result), '(?i)\\bW[/ ]?O\\b|\\bWALKOVER\\b') THEN 'WALKOVER'

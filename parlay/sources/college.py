@@ -81,13 +81,13 @@ def matchup_columns(game, conference_names: Sequence[str]) -> dict[str, Column]:
         g = F.regexp_replace(g, rf"(?i)\s\b(?:{alternation})(?:-T)?$", "")
     g = F.regexp_replace(g, r"[0-9]+", "")
     g = F.regexp_replace(g, r"\s+", " ")
-    g = F.regexp_replace(g, "NR ", "")
+    g = F.regexp_replace(g, r"\bNR ", "")
     g = F.regexp_replace(g, " NCAA", "")
     # Tournament tags: "-T" or "*-T" after a name (the tag only, not the name).
     g = F.regexp_replace(g, r"\*?-T\b", "")
     g = F.trim(g)
     neutral = g.contains(" vs. ")
-    parts = F.split(F.regexp_replace(F.regexp_replace(g, " at ", "@"), r" vs\. ", "@"), "@")
+    parts = F.split(g, r" at | vs\. ")
     return {
         "AWAY": F.trim(F.get(parts, 0)),
         "HOME": F.trim(F.get(parts, 1)),

@@ -13,6 +13,7 @@ from parlay.operators.dedupe import keep_by_order
 # Page columns carry the fetch (season, league, page, time); the rest
 # describe the match and are all null on empty placeholder rows.
 PAGE_FIELDS = ["season_id", "league_name", "page", "fetched_at"]
+STATISTICS = ["homeGoalCount", "awayGoalCount", "ht_goals_team_a", "ht_goals_team_b", "team_a_shots", "team_b_shots"]
 
 
 def match_fields(rows: DataFrame) -> list[str]:
@@ -53,20 +54,17 @@ def latest_match_rows(rows: DataFrame) -> DataFrame:
 def match_table(rows: DataFrame) -> DataFrame:
     """The grammar match table: one row per match with stable team ids.
 
-    Column roles come from the schema-driven grammar rules (ids and dates to
-    ``LABEL_``, names to ``SERIES_``, scores and numbers to ``FEATURE_``,
-    the rest to ``CATEGORY_``); numbers are stored as doubles and team names
-    are trimmed, collapsed and uppercased.
+    Statistics are doubles; team names are trimmed, collapsed and uppercased.
     """
-    from parlay.operators.grammar import finalize_grammar, infer_grammar
-
-    latest = latest_match_rows(rows)
-    fields = [c for c in match_fields(rows) if c not in ("fetched_at",)]
-    named = infer_grammar(latest.select(*fields, F.col("league_name").alias("league")))
-    typed = named.select(*[
-        (F.col(c).cast("double").alias(c) if c.startswith("FEATURE_")
-         else collapse_upper(c).alias(c) if c in ("SERIES_HOME", "SERIES_AWAY")
-         else F.col(c)) for c in named.columns])
+    from parlay.operators.grammar import finalize_grammar
+
+    typed = latest_match_rows(rows).select(
+        F.col("id").alias("LABEL_ID"), F.col("date_unix").alias("LABEL_DATE_UNIX"),
+        F.col("homeID").alias("LABEL_SOURCE_HOME_ID"), F.col("awayID").alias("LABEL_SOURCE_AWAY_ID"),
+        *(F.col(name).cast("double").alias(f"FEATURE_{name.upper()}") for name in STATISTICS),
+        F.col("status").alias("CATEGORY_STATUS"), F.col("season").alias("CATEGORY_SEASON"),
+        F.col("league_name").alias("CATEGORY_LEAGUE"),
+        collapse_upper("home_name").alias("SERIES_HOME"), collapse_upper("away_name").alias("SERIES_AWAY"))
     # Team names straight from the raw rows: a cheap scan, not a second run
     # of the newest-fetch aggregate.
     names = (rows.select(F.explode(F.array(collapse_upper("home_name"), collapse_upper("away_name"))).alias("__team"))

@@ -12,12 +12,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parlay.operators.checks import require_unique
+from parlay.session import checkpointed
+
 
 def write_table(df: DataFrame, path: str) -> None:
     """Overwrite one zstd-compressed Parquet table."""
     df.write.mode("overwrite").option("compression", "zstd").parquet(path)
 
 
+def publish_checked(df: DataFrame, path: str, keys: Sequence[str], what: str) -> DataFrame:
+    """Overwrite a table only once its keys are known to be unique; returns it as written.
+
+    A repeated key fails the job and leaves the table of the run before in place.
+    """
+    table = checkpointed(df)
+    require_unique(table, keys, what)
+    write_table(table, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_keyed_store(df: DataFrame, path: str, keys: Sequence[str],
                       sort_within: Sequence[str] = ()) -> None:
     """Write one folder per key value, replacing only the keys present in ``df``.
@@ -56,8 +70,8 @@ def read_json_archive(spark: SparkSession, path: str, schema) -> tuple[DataFrame
     from pyspark.sql import types as T
 
     full = T.StructType(list(schema.fields) + [T.StructField("_corrupt_record", T.StringType())])
-    raw = (spark.read.schema(full).option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", "_corrupt_record").json(path)).cache()
+    raw = checkpointed(spark.read.schema(full).option("mode", "PERMISSIVE")
+                       .option("columnNameOfCorruptRecord", "_corrupt_record").json(path))
     good = raw.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
     bad = raw.where(F.col("_corrupt_record").isNotNull()).select("_corrupt_record")
     return good, bad

@@ -117,7 +117,8 @@ def test_set_scores_and_courts(spark):
     out = df.select(*[c.alias(k) for k, c in set_score_columns("r", "p1").items()]).collect()
     assert (out[0]["WSETS"], out[0]["LSETS"], out[0]["STATUS"]) == (2.0, 1.0, "COMPLETED")
     assert (out[1]["W1"], out[1]["L1"]) == (4.0, 6.0)
-    assert (out[2]["WSETS"], out[2]["LSETS"], out[2]["STATUS"]) == (1.0, 1.0, "RETIRED")
+    # A set broken off at 2-2 belongs to nobody.
+    assert (out[2]["WSETS"], out[2]["LSETS"], out[2]["STATUS"]) == (1.0, 0.0, "RETIRED")
     assert out[3]["STATUS"] == "WALKOVER" and out[3]["WSETS"] is None
     assert out[4]["STATUS"] == "INCOMPLETE" and out[5]["STATUS"] == "INCOMPLETE"
     courts = spark.createDataFrame([("Clay",), ("Indoor Hard",), ("Carpet",), ("",), (None,)], "c string")
