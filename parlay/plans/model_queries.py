@@ -194,8 +194,11 @@ def persist_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forest regressor and bucket classifier on the market table; test metrics.
 
-    Saves both models and writes the test predictions with class probabilities.
+    Saves both models with their inputs, bucket count, fill values and test
+    metrics, and writes the test predictions with class probabilities.
     """
+    import json
+
     rows = checkpointed(market_rows(spark, tables_dir))
     cut = date_cut(rows)
     train, test = rows.where(F.col("LABEL_DATE") < F.lit(cut)), rows.where(F.col("LABEL_DATE") >= F.lit(cut))
@@ -222,6 +225,10 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     written = spark.read.parquet(f"{out}/test_predictions")
     metrics = ml.regression_metrics(written, MARKET_TARGET, "__pred").unionByName(
         ml.classification_metrics(written.where(F.col("__class").isNotNull()), MARKET_BUCKETS, "__class", "__probs"))
+    measured = {row["metric"]: row["value"] for row in metrics.collect()}
+    spark.createDataFrame([(json.dumps(numeric + cats), n_classes, json.dumps(fills), json.dumps(measured))],
+                          "inputs string, bucket_count int, fill_values string, metrics string"
+                          ).write.mode("overwrite").json(f"{out}/metadata")
     return metrics
 
 

@@ -35,6 +35,18 @@ def test_a_symbol_rejected_later_leaves_the_returned_store(spark, tmp_path):
     assert {row.SERIES_SYMBOL for row in second.collect()} == {"AA"}
 
 
+def test_a_macro_series_rejected_later_leaves_the_returned_store(spark, tmp_path):
+    schema = "fetch_id long, series_id string, obs_date string, value string, fetched_at timestamp"
+    spark.createDataFrame([], ENVELOPES).write.parquet(f"{tmp_path}/fetch_envelopes.parquet")
+    landed = [(1, name, "2026-01-02", "1.5", dt.datetime(2026, 1, 1)) for name in ("ONE", "TWO")]
+    write_table(spark.createDataFrame(landed, schema), f"{tmp_path}/macro_records.parquet")
+    assert stores.build_macro_store(spark, str(tmp_path), f"{tmp_path}/out").count() == 2
+    landed.append((2, "TWO", "not a date", "2.5", dt.datetime(2026, 1, 2)))
+    write_table(spark.createDataFrame(landed, schema), f"{tmp_path}/macro_records.parquet")
+    second = stores.build_macro_store(spark, str(tmp_path), f"{tmp_path}/out")
+    assert {row.SERIES_ID for row in second.collect()} == {"ONE"}
+
+
 def test_undated_rows_are_in_one_of_both_splits(spark):
     rows = [(None if at % 7 == 0 else dt.date(2026, 1, 1 + at % 20), at) for at in range(100)]
     found = split_by_rows(spark.createDataFrame(rows, "day date, id int"), ["day", "id"], 0.2, min_rows=10)
