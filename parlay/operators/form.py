@@ -1,107 +1,85 @@
 """Team form over earlier matches: exponentially weighted averages, rest days
 and match counts.
 
-Every step is a window partitioned by the team and ordered by (date, match),
-so the table is exchanged once on the team and sorted within it.
+Every step needs a team's rows together, ordered by (date, match), so the
+table is exchanged once on the team and sorted within it.
 
 The exponentially weighted mean of a row uses only the team's strictly
 earlier non-null values x1..xm (oldest first): sum(b^(m-i) xi) / sum(b^(m-i))
 with b = 1 - 2 / (span + 1), null when m = 0. Nulls do not age older values,
 and a row whose own value is null still gets a result.
 
-To keep the work per row bounded, each column is windowed on its own count
-of earlier non-null values: a range frame over that count reaches exactly the
-last ``K`` non-null values, however many nulls lie between them. Columns with
-the same null mask share one such window, so the team's rows are sorted once
-per distinct mask rather than once per column. ``K`` is
-chosen so the weight of anything older, b^K, is below 1e-17 -- under the
-rounding error of a double -- so the result equals the full-history mean to
-double precision while no row ever gathers more than ``K`` values.
+That mean is a recursion over the whole history, which a window function
+could only reach by gathering every earlier value for every row. Here the
+sorted rows stream through Arrow batches instead: each batch is averaged at
+once, and the team's mean and weight so far are carried into the next one.
+A history of any length costs one pass and the memory of one batch.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from parlay.session import checkpointed
-
-NEGLIGIBLE_WEIGHT = 1e-17
-
-
-def ewm_decay(span: int) -> float:
-    return 1.0 - 2.0 / (span + 1.0)
-
-
-def ewm_depth(span: int) -> int:
-    """Number of most recent values whose weights are not negligible."""
-    beta = ewm_decay(span)
-    return int(math.ceil(math.log(NEGLIGIBLE_WEIGHT) / math.log(beta))) + 1
-
-
-def _fold(values: Column, beta: float) -> Column:
-    """sum(b^(m-i) xi) / sum(b^(m-i)) over an oldest-first array, null when empty."""
-    acc = F.aggregate(
-        values,
-        F.struct(F.lit(0.0).alias("n"), F.lit(0.0).alias("d")),
-        lambda a, x: F.struct((a["n"] * F.lit(beta) + x).alias("n"), (a["d"] * F.lit(beta) + F.lit(1.0)).alias("d")),
-    )
-    return F.when(F.size(values) > 0, acc["n"] / acc["d"])
-
-
-def null_pattern_groups(df: DataFrame, columns: Sequence[str]) -> list[list[str]]:
-    """Columns grouped by identical null masks, found with one aggregate over the rows.
-
-    Columns whose values are missing on exactly the same rows have the same
-    count of earlier non-null values on every row, so they can share one
-    window ordering (and one sort).
-    """
-    cols = list(columns)
-    if len(cols) < 2:
-        return [cols] if cols else []
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    row = df.agg(*[F.count_if(F.col(cols[i]).isNull() != F.col(cols[j]).isNull()).alias(f"d{i}_{j}")
-                   for i, j in pairs]).first()
-    groups: list[list[str]] = []
-    placed: set[int] = set()
-    for i in range(len(cols)):
-        if i in placed:
-            continue
-        group = [i] + [j for j in range(i + 1, len(cols)) if j not in placed and row[f"d{i}_{j}"] == 0]
-        placed.update(group)
-        groups.append([cols[k] for k in group])
-    return groups
+from pyspark.sql import types as T
+
+ROW_OF_GROUP = "__row_of_group"
+
+
+def _prior_means(columns: Sequence[str], spans: dict[str, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator]:
+    """Batches of sorted rows, numbered within their group, with the means before each row added."""
+
+    def add_means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = np.zeros(len(columns))
+        carried = {suffix: (none, none) for suffix in spans}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            starts = batch.column(ROW_OF_GROUP).to_numpy() == 1
+            group = np.cumsum(starts)  # 0: the group that the last batch ended in
+            values = pd.DataFrame({i: batch.column(c).cast(pa.float64()).to_numpy(zero_copy_only=False)
+                                   for i, c in enumerate(columns)})
+            seen = values.notna().groupby(group).cumsum().to_numpy()
+            out = batch.drop_columns([ROW_OF_GROUP])
+            for suffix, span in spans.items():
+                decay = 1.0 - 2.0 / (span + 1.0)
+                mean, weight = carried[suffix]
+                new = values.groupby(group).ewm(span=span, ignore_na=True).mean().to_numpy()
+                new_weight = (1.0 - decay ** seen) / (1.0 - decay)
+                old_weight = np.where(group[:, None] == 0, weight * decay ** seen, 0.0)
+                total = new_weight + old_weight
+                weighted = np.where(seen > 0, new, 0.0) * new_weight + mean * old_weight
+                upto = np.divide(weighted, total, out=np.full_like(total, np.nan), where=total > 0)
+                before = np.vstack([np.where(weight > 0, mean, np.nan), upto[:-1]])
+                before[starts] = np.nan
+                carried[suffix] = (np.where(total[-1] > 0, upto[-1], 0.0), total[-1])
+                for i, c in enumerate(columns):
+                    out = out.append_column(f"{c}_EWM_{suffix}", pa.array(before[:, i], from_pandas=True))
+            yield out
+
+    return add_means
 
 
 def add_prior_ewm(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                   columns: Sequence[str], short_span: int = 6, long_span: int = 16) -> DataFrame:
     """Add ``<c>_EWM_S`` and ``<c>_EWM_L`` for every column ``c``, from earlier rows only.
 
-    Columns with the same null mask share their window (see
-    :func:`null_pattern_groups`); the input is persisted because it is read
-    once for that check and once for the windows.
+    NaN counts as a missing value. Null group values form one group.
     """
     if short_span >= long_span:
         raise ValueError("the short span must be less than the long span")
-    depth = max(ewm_depth(short_span), ewm_depth(long_span))
+    if not columns:
+        return df
+    spans = {"S": short_span, "L": long_span}
     ordered = Window.partitionBy(*group_cols).orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    df = checkpointed(df)
-    groups = null_pattern_groups(df, columns)
-    counts = {f"__nn_{g}": F.count(F.col(members[0])).over(before) for g, members in enumerate(groups)}
-    out = df.withColumns(counts)
-    for g, members in enumerate(groups):
-        by_count = Window.partitionBy(*group_cols).orderBy(f"__nn_{g}").rangeBetween(-depth, -1)
-        recent = {f"__recent_{c}": F.collect_list(F.col(c).cast("double")).over(by_count) for c in members}
-        out = out.withColumns(recent)
-        folded = {}
-        for c in members:
-            folded[f"{c}_EWM_S"] = _fold(F.col(f"__recent_{c}"), ewm_decay(short_span))
-            folded[f"{c}_EWM_L"] = _fold(F.col(f"__recent_{c}"), ewm_decay(long_span))
-        out = out.withColumns(folded).drop(*recent.keys())
-    return out.drop(*counts.keys())
+    added = [T.StructField(f"{c}_EWM_{suffix}", T.DoubleType()) for suffix in spans for c in columns]
+    # The row number's window leaves each group's rows together and in order.
+    return (df.withColumn(ROW_OF_GROUP, F.row_number().over(ordered))
+            .mapInArrow(_prior_means(list(columns), spans), T.StructType(df.schema.fields + added)))
 
 
 def add_rest_days_and_counts(df: DataFrame, team_col: str, date_col: str, tie_col: str,

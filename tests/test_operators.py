@@ -253,6 +253,26 @@ def test_enrich_both_sides_with_misses(spark):
     assert len(out) == 2
 
 
+def test_ewm_keeps_a_long_history_across_batches(spark):
+    # The first value is so large that it still counts hundreds of matches later.
+    rnd = random.Random(5)
+    rows = [("A", i, 1e60 if i == 0 else None if rnd.random() < 0.2 else rnd.uniform(-3, 3)) for i in range(4000)]
+    rows += [(None, i, float(i)) for i in range(50)]
+    df = spark.createDataFrame(rows, "team string, pos int, x double")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 97)
+    try:
+        got = add_prior_ewm(df, ["team"], ["pos"], ["x"], 6, 16).toPandas().sort_values(["team", "pos"])
+    finally:
+        spark.conf.set(size, before)
+    pdf = pd.DataFrame(rows, columns=["team", "pos", "x"]).sort_values(["team", "pos"])
+    for span, suffix in ((6, "S"), (16, "L")):
+        want = pdf.groupby("team", dropna=False)["x"].transform(
+            lambda s, sp=span: s.shift(1).ewm(span=sp, ignore_na=True).mean())
+        np.testing.assert_allclose(got[f"x_EWM_{suffix}"].to_numpy(float), want.to_numpy(float), rtol=1e-7, atol=1e-9)
+
+
 def test_ewm_columns_sharing_a_null_mask_match_pandas(spark):
     rnd = random.Random(11)
     rows = []
