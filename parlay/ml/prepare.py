@@ -131,11 +131,15 @@ def numeric_columns(df: DataFrame, prefixes: Sequence[str]) -> list[str]:
             if f.name.startswith(tuple(prefixes)) and isinstance(f.dataType, T.NumericType)]
 
 
-def bucket_label_table(df: DataFrame, name: str) -> DataFrame:
-    """Class id -> class label of one bucket target (``TARGET_TYPE_<name>``, ``TARGET_CLASS_<name>``)."""
-    return (df.where(F.col(f"TARGET_TYPE_{name}") >= 0)
-            .groupBy(F.col(f"TARGET_TYPE_{name}").alias("class_id"))
-            .agg(F.min(f"TARGET_CLASS_{name}").alias("class_label")))
+def bucket_labels(df: DataFrame) -> DataFrame:
+    """Class label of every bucket id found in the ``TARGET_TYPE_<target>`` columns, in one pass.
+
+    Ids below 0 mark rows without a class and have no label.
+    """
+    targets = [c.removeprefix("TARGET_TYPE_") for c in df.columns if c.startswith("TARGET_TYPE_")]
+    pairs = F.array(*[F.struct(F.lit(t).alias("target"), F.col(f"TARGET_TYPE_{t}").cast("int").alias("class_id"),
+                               F.col(f"TARGET_CLASS_{t}").alias("class_label")) for t in targets])
+    return df.select(F.inline(pairs)).where("class_id >= 0").distinct()
 
 
 def class_from_indicators(df: DataFrame, name: str, k: int) -> "F.Column":

@@ -9,11 +9,15 @@ reference dimensions are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parlay.functions.text import clean_entity_name
+from parlay.operators.buckets import bucket_id
+from parlay.operators.form import add_prior_ewm
 from parlay.operators.ranking import rank_distinct
+from parlay.plans.market import fit_edges
+from parlay.session import checkpointed
 from parlay.sources import college as src
 
 
@@ -161,3 +165,51 @@ def college_game_table(lines: DataFrame, schedule: DataFrame, team_seasons: Data
     out = with_series_ids(out, "SERIES_HOME", "SERIES_HOME_ID")
     out = with_series_ids(out, "SERIES_AWAY", "SERIES_AWAY_ID")
     return finalize_grammar(out)
+
+
+def team_games(games: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Two rows per game, one for each team, under canonical names.
+
+    Games without a date or without a name on either side are dropped.
+    Scores are null for games not played.
+    """
+    names = resolved.select("raw_name", "canonical_name")
+    for side in ("HOME", "AWAY"):
+        games = games.join(names.select(F.col("raw_name").alias(side), F.col("canonical_name").alias(f"__{side}")),
+                           side, "left")
+    played = F.col("IS_COMPLETE") == 1
+    kept = games.where("LABEL_DATE is not null and trim(__HOME) != '' and trim(__AWAY) != ''")
+
+    def side(team: str, contra: str) -> F.Column:
+        made, gave = (F.when(played, F.col(f"{s}SCORE").cast("double")) for s in (team, contra))
+        return F.struct(F.col(f"__{team}").alias("SERIES_TEAM"), F.col(f"__{contra}").alias("SERIES_CONTRA"),
+                        F.lit(int(team == "HOME")).cast("tinyint").alias("IS_HOME"),
+                        (made - gave).alias("TARGET_DELTA_SCORE"), (made + gave).alias("TARGET_TOTAL_SCORE"))
+
+    return kept.select(
+        "LABEL_DATE", F.when(played, F.col("file_name")).alias("LABEL_SOURCE_FILE"),
+        F.when(played, F.col("line_no")).alias("LABEL_SOURCE_LINE"), "IS_NEUTRAL", "IS_COMPLETE",
+        F.inline(F.array(side("HOME", "AWAY"), side("AWAY", "HOME"))))
+
+
+def team_training_table(rows: DataFrame, buckets: int = 9) -> DataFrame:
+    """Each team's form and rest before the day of the game, with score targets and their buckets.
+
+    A day's games share what was known before that day, so no result of the
+    same day enters a feature.
+    """
+    scores = {"TARGET_DELTA_SCORE": "FEATURE_DELTA_SCORE", "TARGET_TOTAL_SCORE": "FEATURE_TOTAL_SCORE"}
+    by_team = Window.partitionBy("SERIES_TEAM").orderBy(
+        *[F.col(c).asc_nulls_last() for c in ("LABEL_DATE", "LABEL_SOURCE_FILE", "LABEL_SOURCE_LINE")], F.desc("IS_HOME"))
+    placed = rows.withColumns({f: F.col(t) for t, f in scores.items()} | {
+        "__game": F.row_number().over(by_team),
+        "FEATURE_DAYS_SINCE_LAST_MATCH": F.datediff("LABEL_DATE", F.lag("LABEL_DATE").over(by_team))})
+    formed = add_prior_ewm(placed, ["SERIES_TEAM"], ["__game"], list(scores.values()))
+    form = [f"{f}_EWM_{span}" for f in scores.values() for span in "SL"]
+    same_day = Window.partitionBy("SERIES_TEAM", "LABEL_DATE").orderBy("__game")
+    known = checkpointed(formed.withColumns(
+        {c: F.first(c).over(same_day) for c in [*form, "FEATURE_DAYS_SINCE_LAST_MATCH"]}))
+    edges = fit_edges(known, list(scores), buckets, key_cols=("SERIES_TEAM", "LABEL_DATE"))
+    types = [bucket_id(t, edges[t], buckets).alias(t.replace("TARGET_", "TARGET_TYPE_")) for t in scores]
+    return known.select("LABEL_DATE", "LABEL_SOURCE_FILE", "LABEL_SOURCE_LINE", *form, "FEATURE_DAYS_SINCE_LAST_MATCH",
+                        *scores, *types, "IS_HOME", "IS_NEUTRAL", "IS_COMPLETE", "SERIES_TEAM", "SERIES_CONTRA")

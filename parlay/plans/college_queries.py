@@ -123,3 +123,15 @@ def build_college_game_table(spark: SparkSession, tables_dir: str, out_dir: str
     games = read_back(spark, f"{out}/games")
     write_table(plan.null_counts_by_date(games), f"{out}/null_counts_by_date")
     return games
+
+
+def college_team_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the team-perspective table of played and scheduled college games; return it as written."""
+    from parlay.sources.sinks import read_back, write_table
+
+    scheduled = src.scheduled_games(_schedule(spark, tables_dir), src.conference_names(_seasons(spark, tables_dir)))
+    games = src.fixed_width_games(_lines(spark, tables_dir)).unionByName(scheduled)
+    rows = plan.team_games(games, resolve_entity_names(spark, tables_dir))
+    out = run_root(spark, tables_dir, "college", "team_training_table")
+    write_table(plan.team_training_table(rows), out)
+    return read_back(spark, out)

@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parlay.functions.dates import calendar_columns
@@ -191,19 +191,38 @@ def market_training_table(bars: DataFrame, macro: DataFrame, spec: MarketSpec =
     return finalize_grammar(data.withColumns(bucketed))
 
 
-def resolve_series_sources(ids: DataFrame, price_catalog: DataFrame, macro_catalog: DataFrame) -> DataFrame:
-    """Classify requested ids as price or macro series; an id in both or neither is an error row.
+def resolve_series_sources(ids: DataFrame, price_names: DataFrame, macro_names: DataFrame) -> DataFrame:
+    """Which store each requested series comes from: one row per id, whatever its case and outer blanks.
 
-    ``ids`` has a column ``item_id``; each catalog has one column of stored
-    names. Returns item_id and source (``prices``, ``macro``, ``ambiguous``
-    or ``missing``); callers fail on the last two.
+    ``ids`` and the stores' names are one-column tables. ``source`` is
+    ``price`` or ``macro``, ``ambiguous`` if both stores have the id and
+    ``unresolved`` if neither does.
     """
-    p = price_catalog.select(F.upper(F.col(price_catalog.columns[0])).alias("__p")).distinct()
-    m = macro_catalog.select(F.col(macro_catalog.columns[0]).alias("__m")).distinct()
-    joined = (ids.join(p, F.upper("item_id") == F.col("__p"), "left")
-              .join(m, F.col("item_id") == F.col("__m"), "left"))
-    source = (F.when(F.col("__p").isNotNull() & F.col("__m").isNotNull(), F.lit("ambiguous"))
-              .when(F.col("__p").isNotNull(), F.lit("prices"))
-              .when(F.col("__m").isNotNull(), F.lit("macro"))
-              .otherwise(F.lit("missing")))
-    return joined.select("item_id", source.alias("source"))
+    def named(names: DataFrame, column: str) -> DataFrame:
+        name = F.upper(F.trim(F.col(names.columns[0])))
+        return names.select(name.alias("item_id")).where("item_id != ''").distinct().withColumn(column, F.lit(True))
+
+    in_price, in_macro = F.col("__price").isNotNull(), F.col("__macro").isNotNull()
+    source = (F.when(in_price & in_macro, "ambiguous").when(in_price, "price").when(in_macro, "macro")
+              .otherwise("unresolved"))
+    return (named(ids, "__asked").join(named(price_names, "__price"), "item_id", "left")
+            .join(named(macro_names, "__macro"), "item_id", "left").select("item_id", source.alias("source")))
+
+
+def adjustment_revisions(parsed: DataFrame) -> DataFrame:
+    """Symbols whose adjusted closes differ between fetches of the same date.
+
+    ``parsed`` has typed bars (see :func:`parlay.sources.prices.parse_price_payloads`).
+    A split or dividend changes the adjusted closes of all earlier dates, so dates
+    before the first revised one (``stale_dates``) still hold old values and need
+    a refetch. ``max_change`` is the greatest relative change of one date.
+    """
+    close = F.col("adjusted_close")
+    by_date = (parsed.where(F.col("parse_ok") & (close > 0)).groupBy("symbol", "bar_date")
+               .agg(F.min(close).alias("low"), F.max(close).alias("high")))
+    revised = F.when(F.col("high") > F.col("low"), F.col("bar_date"))
+    marked = by_date.withColumn("first", F.min(revised).over(Window.partitionBy("symbol")))
+    return (marked.where("first is not null").groupBy("symbol")
+            .agg(F.count(revised).alias("revised_dates"), F.min("first").alias("first_revised"),
+                 F.max(revised).alias("last_revised"), (F.max(F.col("high") / F.col("low")) - 1).alias("max_change"),
+                 F.count_if(F.col("bar_date") < F.col("first")).alias("stale_dates")))

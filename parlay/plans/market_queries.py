@@ -286,8 +286,21 @@ def written_macro_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def written_market_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the market build end to end from written stores, check the key and write the table."""
+    """Write both stores, build the market table from what they hold, check it and write it."""
     from parlay.plans.stores import build_market_training_table
     from parlay.sources.tables import run_root
 
-    return build_market_training_table(spark, tables_dir, run_root(spark, tables_dir, "market", "training_table"))
+    return build_market_training_table(written_price_store(spark, tables_dir), written_macro_store(spark, tables_dir),
+                                       run_root(spark, tables_dir, "market", "training_table"))
+
+
+def resolve_anchor_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store that holds each series ever requested from a provider."""
+    asked = read_table(spark, tables_dir, "fetch_envelopes").select("item_id")
+    return m.resolve_series_sources(asked, written_price_store(spark, tables_dir).select("SERIES_SYMBOL"),
+                                    written_macro_store(spark, tables_dir).select("SERIES_ID"))
+
+
+def price_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols whose adjusted closes a later fetch revised, rejected symbols included."""
+    return m.adjustment_revisions(prices.parse_price_payloads(_bars(spark, tables_dir)))

@@ -314,3 +314,16 @@ r AS (
 SELECT symbol, arg_min(reason, struct_pack(dk := dk, fid := fetch_id)) AS reason, count(*) AS bad_rows
 FROM r WHERE reason IS NOT NULL GROUP BY symbol
 """
+
+PRICE_REVISIONS_SQL = f"""
+WITH d AS (
+  SELECT symbol, bar_date, min(adjusted_close) AS low, max(adjusted_close) AS high,
+         count(DISTINCT adjusted_close) > 1 AS revised
+  FROM ({PARSE_PRICE_PAYLOADS_SQL}) p WHERE parse_ok AND adjusted_close > 0 GROUP BY ALL),
+r AS (
+  SELECT symbol, count(*) AS revised_dates, min(bar_date) AS first_revised, max(bar_date) AS last_revised,
+         max(high / low - 1) AS max_change
+  FROM d WHERE revised GROUP BY symbol)
+SELECT r.*, (SELECT count(*) FROM d WHERE d.symbol = r.symbol AND d.bar_date < r.first_revised) AS stale_dates
+FROM r
+"""

@@ -18,6 +18,7 @@ CASES = [
     ("positive_quantile_edges", sql.POSITIVE_QUANTILE_EDGES_SQL),
     ("calendar_categories", sql.CALENDAR_CATEGORIES_SQL),
     ("check_unique_keys", sql.CHECK_UNIQUE_KEYS_SQL),
+    ("price_revisions", sql.PRICE_REVISIONS_SQL),
 ]
 
 

@@ -186,11 +186,11 @@ def test_series_sources_and_aliases(spark):
     from parlay.operators.names import apply_alias_table
     from parlay.plans.market import resolve_series_sources
 
-    ids = spark.createDataFrame([("bmk",), ("RATE3M",), ("BOTH",), ("NONE",)], "item_id string")
+    ids = spark.createDataFrame([("bmk ",), ("BMK",), ("RATE3M",), ("BOTH",), ("NONE",), (" ",), (None,)], "item_id string")
     prices = spark.createDataFrame([("BMK",), ("BOTH",)], "symbol string")
     macro = spark.createDataFrame([("RATE3M",), ("BOTH",)], "series_id string")
-    got = {r[0]: r[1] for r in resolve_series_sources(ids, prices, macro).collect()}
-    assert got == {"bmk": "prices", "RATE3M": "macro", "BOTH": "ambiguous", "NONE": "missing"}
+    got = [tuple(r) for r in resolve_series_sources(ids, prices, macro).orderBy("item_id").collect()]
+    assert got == [("BMK", "price"), ("BOTH", "ambiguous"), ("NONE", "unresolved"), ("RATE3M", "macro")]
     games = spark.createDataFrame([(" queens club ", "r1"), ("Paris", None)], "location string, round string")
     aliases = spark.createDataFrame([("location", "QUEENS CLUB", "LONDON"), ("round", "R1", "FIRST")],
                                     "field string, raw string, canonical string")
