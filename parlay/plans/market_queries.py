@@ -304,3 +304,14 @@ def resolve_anchor_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Symbols whose adjusted closes a later fetch revised, rejected symbols included."""
     return m.adjustment_revisions(prices.parse_price_payloads(_bars(spark, tables_dir)))
+
+
+def update_price_store(spark: SparkSession, tables_dir: str, later_from: str = "2026-09-01T00:00:00Z") -> DataFrame:
+    """The price store after two rounds of fetches, the second of them fetched from ``later_from`` on."""
+    from parlay.plans.stores import add_fetch_round
+    from parlay.sources.tables import run_root
+
+    store = run_root(spark, tables_dir, "price_rounds")
+    later = F.col("fetched_at") >= F.to_timestamp(F.lit(later_from))
+    add_fetch_round(_bars(spark, tables_dir).where(~later), store, 1)
+    return add_fetch_round(_bars(spark, tables_dir).where(later), store, 2)

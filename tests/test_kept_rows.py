@@ -35,6 +35,21 @@ def test_a_symbol_rejected_later_leaves_the_returned_store(spark, tmp_path):
     assert {row.SERIES_SYMBOL for row in second.collect()} == {"AA"}
 
 
+def test_a_later_round_merges_good_symbols_and_keeps_failed_ones(spark, tmp_path):
+    store = str(tmp_path / "rounds")
+    first = [bar(1, "AA", "2026-01-02"), bar(1, "AA", "2026-01-03"), bar(1, "BB", "2026-01-02"), bar(1, "CC", "x")]
+    second = [bar(2, "aa", "2026-01-03", close="9.5"), bar(2, "AA", "2026-01-04"),
+              bar(2, "BB", "2026-01-02", close="-1"), bar(2, "DD", "2026-01-02", close="")]
+    stores.add_fetch_round(spark.createDataFrame(first, BARS), store, 1)
+    for _ in range(2):  # repeating a round changes nothing
+        now = stores.add_fetch_round(spark.createDataFrame(second, BARS), store, 2)
+        assert sorted((r.SERIES_SYMBOL, r.LABEL_DATE.day, r.FEATURE_CLOSE) for r in now.collect()) == [
+            ("AA", 2, 10), ("AA", 3, 9.5), ("AA", 4, 10), ("BB", 2, 10)]
+    failed = spark.read.parquet(f"{store}/rejected")
+    assert {(r.fetch_round, r.symbol, r.reason) for r in failed.collect()} == {
+        (1, "CC", "invalid_date"), (2, "BB", "nonpositive_price"), (2, "DD", "unparsed_number")}
+
+
 def test_a_macro_series_rejected_later_leaves_the_returned_store(spark, tmp_path):
     schema = "fetch_id long, series_id string, obs_date string, value string, fetched_at timestamp"
     spark.createDataFrame([], ENVELOPES).write.parquet(f"{tmp_path}/fetch_envelopes.parquet")
