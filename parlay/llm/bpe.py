@@ -191,7 +191,7 @@ class Encoder:
         split = [self.split(text) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        self.learn({piece for parts in split for piece in parts} - self.known.keys())
+        self.learn([piece for piece in set().union(*split) if piece not in self.known])
         return split
 
     def encode(self, texts: list[str]) -> list[bytes]:

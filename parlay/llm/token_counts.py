@@ -15,6 +15,7 @@ null replacement deletes; a null list changes nothing.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parlay.llm.batches import slices
-from parlay.llm.bpe import Encoder, encoder
+from parlay.llm.bpe import REMEMBERED, Encoder, encoder
 
 LEAF, CONTEXT = 64, 2
 EDITS = "array<struct<start: int, end: int, text: string>>"
@@ -33,14 +34,12 @@ class PieceTree:
     """Sums of characters and tokens over a text's pieces. ``pieces``: (characters, tokens) by row."""
 
     def __init__(self, pieces: np.ndarray):
-        self.build([pieces[at:at + LEAF] for at in range(0, max(len(pieces), 1), LEAF)])
-
-    def build(self, leaves: list[np.ndarray]) -> None:
-        self.leaves = leaves
-        self.size = 1 << (len(leaves) - 1).bit_length()
+        starts = range(0, max(len(pieces), 1), LEAF)
+        self.leaves = [pieces[at:at + LEAF] for at in starts]
+        self.size = 1 << (len(starts) - 1).bit_length()
         self.sums = [(0, 0)] * (2 * self.size)
-        for at, leaf in enumerate(leaves):
-            self.sums[self.size + at] = tuple(leaf.sum(axis=0).tolist())
+        if len(pieces):
+            self.sums[self.size:self.size + len(starts)] = np.add.reduceat(pieces, starts).tolist()
         for node in range(self.size - 1, 0, -1):
             self.add_up(node)
 
@@ -104,8 +103,7 @@ class PieceTree:
         last, kept = stop or (len(self.leaves) - 1, len(self.leaves[-1]))
         changed = np.concatenate([self.leaves[leaf][:first], rows, self.leaves[last][kept:]])
         if len(changed) > 4 * LEAF:
-            self.build([*self.leaves[:leaf], *(changed[row:row + LEAF] for row in range(0, len(changed), LEAF)),
-                        *self.leaves[last + 1:]])
+            self.__init__(np.concatenate([*self.leaves[:leaf], changed, *self.leaves[last + 1:]]))
             return at - begun
         nodes = set()
         for number in range(leaf, last + 1):
@@ -130,21 +128,32 @@ def edit(text: str, tree: PieceTree, edits: list[dict], own: Encoder) -> tuple[s
     return text, encoded
 
 
+class PackedRows(dict):
+    """Characters and tokens of each piece that an encoder knows, packed as a row of a tree."""
+
+    def __init__(self, own: Encoder):
+        super().__init__()
+        self.own = own
+
+    def __missing__(self, piece: str) -> bytes:
+        row = self[piece] = struct.pack("<2I", len(piece), len(self.own.known[piece]) // 4)
+        return row
+
+
 def count_tokens(docs: DataFrame, ranks, text: str = "text") -> DataFrame:
     """Add n_tokens and token_tree, the packed pieces; columns of these names are replaced."""
     @F.arrow_udf("struct<tree: binary, tokens: bigint>")
     def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = encoder(ranks.value)
+        rows = PackedRows(own)
         for batch in batches:
             trees, tokens = [], []
             for texts in slices(batch):
+                if len(rows) > REMEMBERED:
+                    rows.clear()
                 for pieces in own.pieces(texts):
-                    rows = np.empty((len(pieces), 2), dtype="<u4")
-                    rows[:, 0] = np.fromiter(map(len, pieces), dtype=np.uint32, count=len(pieces))
-                    rows[:, 1] = np.fromiter(map(len, map(own.known.__getitem__, pieces)), dtype=np.uint32,
-                                             count=len(pieces)) // 4
-                    trees.append(rows.tobytes())
-                    tokens.append(int(rows[:, 1].sum()))
+                    trees.append(b"".join(map(rows.__getitem__, pieces)))
+                    tokens.append(int(np.frombuffer(trees[-1], dtype="<u4")[1::2].sum(dtype=np.int64)))
             yield pa.StructArray.from_arrays([pa.array(trees, pa.binary()), pa.array(tokens, pa.int64())],
                                              ["tree", "tokens"])
 
