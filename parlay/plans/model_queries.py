@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from parlay.functions.numbers import finite
 from parlay.ml import models as ml
-from parlay.ml.prepare import fill_values, split_by_rows as row_split
+from parlay.ml.prepare import bucket_labels, fill_values, split_by_rows as row_split
 from parlay.operators.ranking import rank_distinct
 from parlay.plans import football as fb
 from parlay.plans import football_queries, market_queries
@@ -146,12 +146,12 @@ def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prediction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test rows with their labels, actual target, predicted value, class and class probabilities."""
+    """Test rows with their labels, actual target, predicted value, class, its label and class probabilities."""
     fitted = _football_fit(spark, tables_dir)
     rows, train, test, numeric, cats, _ = fitted
     reg = ml.fit_forest_regressor(train, FOOTBALL_TARGET, numeric, cats)
-    labels = [c for c in rows.columns if c.startswith(("LABEL_", "SERIES_"))]
-    report = reg.transform(test).select(*labels, F.col(FOOTBALL_TARGET).alias("TARGET_ACTUAL_DELTA_SCORE"),
+    context = [c for c in rows.columns if c.startswith(("LABEL_", "SERIES_"))]
+    report = reg.transform(test).select(*context, F.col(FOOTBALL_TARGET).alias("TARGET_ACTUAL_DELTA_SCORE"),
                                         F.col("prediction").alias("TARGET_PRED_DELTA_SCORE"))
     classes, _ = _classifier_output(spark, tables_dir, fitted)
     if classes is None:
@@ -159,7 +159,11 @@ def prediction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     n = len(classes.select("probabilities").first()[0]) if classes.limit(1).count() else 0
     probs = classes.select("SERIES_TEAM", "LABEL_MATCHID", F.col("pred_class").alias("TARGET_PRED_CLASS_DELTA_SCORE"),
                            *[F.col("probabilities")[i].alias(f"TARGET_PROB_DELTA_SCORE_{i:02d}") for i in range(n)])
-    return report.join(probs, ["SERIES_TEAM", "LABEL_MATCHID"], "left")
+    labels = bucket_labels(rows.select(FOOTBALL_BUCKETS, "TARGET_CLASS_DELTA_SCORE")).select(
+        F.col("class_id").cast("smallint").alias("TARGET_PRED_CLASS_DELTA_SCORE"),
+        F.col("class_label").alias("TARGET_PRED_LABEL_DELTA_SCORE"))
+    return (report.join(probs, ["SERIES_TEAM", "LABEL_MATCHID"], "left")
+            .join(labels, "TARGET_PRED_CLASS_DELTA_SCORE", "left"))
 
 
 def persist_models(spark: SparkSession, tables_dir: str) -> DataFrame:
