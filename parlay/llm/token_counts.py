@@ -27,6 +27,8 @@ from parlay.llm.batches import slices
 from parlay.llm.bpe import REMEMBERED, Encoder, encoder
 
 LEAF, CONTEXT = 64, 2
+#: Edited documents that a task holds before it hands them on.
+DOCS_AT_ONCE = 200
 EDITS = "array<struct<start: int, end: int, text: string>>"
 
 
@@ -147,15 +149,15 @@ def count_tokens(docs: DataFrame, ranks, text: str = "text") -> DataFrame:
         own = encoder(ranks.value)
         rows = PackedRows(own)
         for batch in batches:
-            trees, tokens = [], []
             for texts in slices(batch):
+                trees, tokens = [], []
                 if len(rows) > REMEMBERED:
                     rows.clear()
                 for pieces in own.pieces(texts):
                     trees.append(b"".join(map(rows.__getitem__, pieces)))
                     tokens.append(int(np.frombuffer(trees[-1], dtype="<u4")[1::2].sum(dtype=np.int64)))
-            yield pa.StructArray.from_arrays([pa.array(trees, pa.binary()), pa.array(tokens, pa.int64())],
-                                             ["tree", "tokens"])
+                yield pa.StructArray.from_arrays([pa.array(trees, pa.binary()), pa.array(tokens, pa.int64())],
+                                                 ["tree", "tokens"])
 
     return (docs.withColumn("token_tree", counted(F.col(text)))
             .withColumns({"n_tokens": F.col("token_tree.tokens"), "token_tree": F.col("token_tree.tree")}))
@@ -169,16 +171,17 @@ def apply_edits(docs: DataFrame, ranks, edits: str = "edits", text: str = "text"
     @F.arrow_udf("struct<text: string, tree: binary, tokens: bigint, encoded: bigint>")
     def edited(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         own = encoder(ranks.value)
-        for texts, trees, changes in batches:
-            rows = []
-            for one, packed, change in zip(texts, trees, changes, strict=True):
-                tree = PieceTree(np.frombuffer(packed.as_py() or b"", dtype="<u4").reshape(-1, 2).astype(np.int64))
-                new, encoded = edit(one.as_py() or "", tree, change.as_py() or [], own)
-                rows.append((new, tree.packed(), tree.tokens, encoded))
-            yield pa.StructArray.from_arrays(
-                [pa.array([row[at] for row in rows], kind)
-                 for at, kind in enumerate((pa.string(), pa.binary(), pa.int64(), pa.int64()))],
-                ["text", "tree", "tokens", "encoded"])
+        for batch in batches:
+            for at in range(0, len(batch[0]), DOCS_AT_ONCE):
+                rows = []
+                for one, packed, change in zip(*(column.slice(at, DOCS_AT_ONCE) for column in batch), strict=True):
+                    tree = PieceTree(np.frombuffer(packed.as_py() or b"", dtype="<u4").reshape(-1, 2).astype(np.int64))
+                    new, encoded = edit(one.as_py() or "", tree, change.as_py() or [], own)
+                    rows.append((new, tree.packed(), tree.tokens, encoded))
+                yield pa.StructArray.from_arrays(
+                    [pa.array([row[field] for row in rows], kind)
+                     for field, kind in enumerate((pa.string(), pa.binary(), pa.int64(), pa.int64()))],
+                    ["text", "tree", "tokens", "encoded"])
 
     return (docs.withColumn("token_tree", edited(F.col(text), F.col("token_tree"), F.col(edits)))
             .withColumns({text: F.col("token_tree.text"), "n_tokens": F.col("token_tree.tokens"),
