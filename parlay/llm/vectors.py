@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parlay.llm.components import connected_components
+from parlay.llm.near_duplicates import whole_blocks
 from parlay.session import checkpointed
 
 SIMILARITY = 0.95
@@ -23,6 +24,8 @@ SIMILARITY = 0.95
 PASSES, KEY_BITS, NEIGHBOURS = 16, 48, 128
 #: Vectors that one task sorts and compares in a pass, on average.
 SEGMENT_ROWS = 100_000
+#: Vectors of a component compared with each other in a block, and rows of them at once.
+LEAF_ROWS, TILE_ROWS = 4096, 512
 #: Candidates and queries compared at once by the exact search.
 CANDIDATE_ROWS, QUERY_ROWS = 20_000, 2_000
 
@@ -37,21 +40,57 @@ def matrix(column: pa.Array, dtype: str = "float64") -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(dtype).reshape(len(column), -1)
 
 
+def unit(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def blocks_of(table: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """First row and unit vectors of each block of a table that is sorted by ``block``."""
+    blocks, vectors = table.column("block").to_numpy(), table.column("vector").combine_chunks()
+    starts = np.flatnonzero(np.r_[True, blocks[1:] != blocks[:-1]])
+    for start, stop in zip(starts, [*starts[1:], len(blocks)], strict=True):
+        if stop - start > 1:
+            yield start, unit(matrix(vectors.slice(start, stop - start)))
+
+
+def link_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links of each row within its block, counted with copies; in a crossing block, only those between parts."""
+    for table in whole_blocks(batches):
+        part, copies = table.column("part").to_numpy(), table.column("copies").to_numpy().astype(np.float64)
+        crossing, links = table.column("crossing").to_numpy(), np.zeros(len(table))
+        for first, vectors in blocks_of(table):
+            own = slice(first, first + len(vectors))
+            lower = part[own] == part[own].min()
+            left, right = np.flatnonzero(lower), np.flatnonzero(~lower if crossing[first] else lower)
+            for start in range(0, len(left), TILE_ROWS):
+                rows = left[start:start + TILE_ROWS]
+                near = (vectors[rows] @ vectors[right].T >= SIMILARITY).astype(np.float64)
+                if crossing[first]:
+                    links[first + right] += copies[first + rows] @ near
+                else:
+                    near[np.arange(len(rows)), start + np.arange(len(rows))] = 0
+                links[first + rows] += near @ copies[first + right]
+        yield pa.record_batch({"node": table.column("node").combine_chunks(), "links": links.astype(np.int64)})
+
+
 def near_duplicate_vectors(rows: DataFrame, id_column: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """One row per vector: id, n_links, component and kept.
 
     Every pass orders the vectors by the signs of ``KEY_BITS`` random projections, read as one
     number, and compares each with its neighbours by exact cosine. Links from all passes together
-    form the components. A pair is missed if every pass sorts it apart; it is the less likely the
-    more passes there are. Equal vectors are compared once, and link with each other. A component's
-    name is its smallest id. Zero vectors link with nothing. With a null id a vector links as others
-    do, and sorts first.
+    form the components; then all pairs within a component are compared, so ``n_links`` is exact for
+    it. A pair is missed if every pass sorts it apart; it is the less likely the
+    more passes there are. Equal vectors are compared once, and link with each other. A component's name
+    is its smallest id. Zero vectors link with nothing. With a null id a vector links as others do,
+    and sorts first.
     """
     valid = usable(F.col(vector)) & F.exists(vector, lambda x: x != 0)
     named = rows.select(F.col(id_column).alias("id"), F.when(valid, F.col(vector)).alias("vector"))
     distinct = (named.where("vector is not null").groupBy("vector")
                 .agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-                .select(F.struct("first", F.xxhash64("vector").alias("hash")).alias("node"), "copies", "vector")
+                .select(F.struct(F.col("first").cast("bigint").alias("first"), F.xxhash64("vector").alias("hash"))
+                        .alias("node"), "copies", "vector")
                 .transform(checkpointed))
     segments = max(0, math.ceil(math.log2(max(distinct.count(), 1) / SEGMENT_ROWS)))
 
@@ -75,14 +114,14 @@ def near_duplicate_vectors(rows: DataFrame, id_column: str = "vec_id", vector: s
         for batch in batches:
             for start in range(0, len(batch), NEIGHBOURS):
                 part = batch.slice(start, NEIGHBOURS)
-                spans, copies = part.column("span").to_numpy(), part.column("copies").to_numpy()
+                spans = part.column("span").to_numpy()
                 nodes = part.column("node")
                 for span in np.unique(spans):
                     own = np.flatnonzero(spans == span)
                     vectors = matrix(part.column("vector").take(pa.array(own)))
                     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
                     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-                    now = (span, vectors, nodes.take(pa.array(own)), copies[own])
+                    now = (span, vectors, nodes.take(pa.array(own)))
                     first, second = np.nonzero(np.triu(vectors @ vectors.T >= SIMILARITY, 1))
                     yield links(now, now, first, second)
                     if held is not None and held[0] == span:
@@ -97,24 +136,26 @@ def near_duplicate_vectors(rows: DataFrame, id_column: str = "vec_id", vector: s
         return pa.concat_arrays([old, new])[-NEIGHBOURS:]
 
     def links(one: tuple, other: tuple, first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"a": one[2].take(pa.array(first)), "b": other[2].take(pa.array(second)),
-                                "a_copies": one[3][first], "b_copies": other[3][second]})
+        return pa.record_batch({"a": one[2].take(pa.array(first)), "b": other[2].take(pa.array(second))})
 
     node = "struct<first: bigint, hash: bigint>"
     found = (distinct.withColumn("keys", sort_keys("vector")).select("*", F.posexplode("keys").alias("pass", "key"))
              .withColumn("span", F.xxhash64("pass", F.size("vector"), F.shiftright("key", KEY_BITS - segments)))
-             .select("span", "key", F.struct(F.col("node.first").cast("bigint"), "node.hash").alias("node"),
-                     "copies", "vector")
+             .select("span", "key", "node", "vector")
              .repartition("span").sortWithinPartitions("span", "key", "node")
-             .mapInArrow(compare, f"a {node}, b {node}, a_copies bigint, b_copies bigint")
-             .withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b"),
-                           "a_copies": F.when(F.col("a") < F.col("b"), F.col("a_copies")).otherwise(F.col("b_copies")),
-                           "b_copies": F.when(F.col("a") < F.col("b"), F.col("b_copies")).otherwise(F.col("a_copies"))})
-             .distinct().transform(checkpointed))
-    counts = (found.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b_copies").alias("links")),
-                                             F.struct(F.col("b").alias("node"), F.col("a_copies").alias("links"))))
-                           .alias("link")).groupBy("link.node").agg(F.sum("link.links").alias("links")))
-    groups = connected_components(found.select("a", "b"))
+             .mapInArrow(compare, f"a {node}, b {node}")
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    groups = connected_components(found).transform(checkpointed)
+
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / LEAF_ROWS).cast("int").alias("parts"))
+    counts = (groups.join(sizes, "component")
+              .withColumns({"part": F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"),
+                            "other": F.explode(F.sequence(F.lit(0), F.col("parts") - 1))})
+              .select("node", "part", (F.col("part") != F.col("other")).alias("crossing"),
+                      F.xxhash64("component", F.least("part", "other"), F.greatest("part", "other")).alias("block"))
+              .join(distinct, "node").repartition("block").sortWithinPartitions("block")
+              .mapInArrow(link_counts, f"node {node}, links bigint")
+              .groupBy("node").agg(F.sum("links").alias("links")))
     described = (distinct.join(groups, "node", "left").join(counts, "node", "left")
                  .select(F.col("vector").alias("of"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
                          .alias("n_links"), F.coalesce("component", "node")["first"].alias("component")))

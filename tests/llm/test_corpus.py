@@ -115,6 +115,14 @@ def test_vector_links_have_high_recall_and_no_false_ones(spark):
     assert all((found[at].n_links, found[at].component) == (0, at) for at, _ in odd)
 
 
+def test_links_of_a_large_group_of_near_copies_are_all_counted(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "LEAF_ROWS", 500)
+    rng = np.random.default_rng(8)
+    rows = [(at, (np.ones(16) + 0.01 * rng.normal(size=16)).tolist()) for at in range(3000)]
+    found = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {(row.n_links, row.component) for row in found} == {(2999, 0)}
+
+
 def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vectors, "CANDIDATE_ROWS", 150)
     rows, odd = made_up_vectors()
