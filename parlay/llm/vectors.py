@@ -20,12 +20,13 @@ from parlay.llm.near_duplicates import whole_blocks
 from parlay.session import checkpointed
 
 SIMILARITY = 0.95
-#: Random orders of the vectors, bits of each order's sort key, and neighbours compared at least.
-PASSES, KEY_BITS, NEIGHBOURS = 16, 48, 128
-#: Vectors that one task sorts and compares in a pass, on average.
-SEGMENT_ROWS = 100_000
-#: Vectors of a component compared with each other in a block, and rows of them at once.
+#: Share of the pairs at the threshold that no leaf may bring together, on average over the vectors.
+MISSED = 0.001
+LEAST_TREES = 8
+#: Vectors compared with each other in a leaf, about, and rows of them at once.
 LEAF_ROWS, TILE_ROWS = 4096, 512
+#: Vectors that trees are grown from, at least, and of each leaf; levels after which no leaf is split.
+SAMPLE_ROWS, SAMPLED_OF_LEAF, DEEPEST = 20_000, 16, 64
 #: Candidates and queries compared at once by the exact search.
 CANDIDATE_ROWS, QUERY_ROWS = 20_000, 2_000
 
@@ -45,6 +46,63 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+class Tree:
+    """Splits unit vectors by random planes until a leaf has about ``LEAF_ROWS`` of them.
+
+    All nodes of a level share a plane's direction. Each has its own offset, at random near the mean of
+    its vectors, so that a dense group is split as well as the rest, and elsewhere in each tree.
+    """
+
+    def __init__(self, sample: np.ndarray, near: np.ndarray, most: float, rng: np.random.Generator):
+        """``near`` has a vector close to each of the sample; ``together`` tells which of them share its leaf."""
+        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self.together = np.ones(len(sample), dtype=bool)
+        self.splits_copies = False
+        node = np.zeros(len(sample), dtype=np.int64)
+        while len(self.levels) < DEEPEST and (large := (sizes := np.bincount(node)) > most).any():
+            plane = rng.standard_normal(sample.shape[1])
+            place = sample @ plane
+            mean = np.bincount(node, place) / sizes
+            spread = np.sqrt(np.bincount(node, (place - mean[node]) ** 2) / sizes)
+            cut = np.where(large, mean + rng.uniform(-0.5, 0.5, len(sizes)) * spread, np.inf)
+            side = place > cut[node]
+            # Where most vectors link with each other, a vector near to one is near to some on either side.
+            order = np.argsort(node, kind="stable")
+            means = np.add.reduceat(sample[order], np.cumsum(sizes) - sizes) / sizes[:, None]
+            tight = (means**2).sum(axis=1) >= SIMILARITY
+            self.splits_copies |= bool((tight & large).any())
+            self.together &= (side == (near @ plane > cut[node])) | tight[node]
+            used, node = np.unique(2 * node + side, return_inverse=True)
+            children = np.full(2 * len(sizes), -1)
+            children[used] = np.arange(len(used))
+            children = children.reshape(-1, 2)
+            self.levels.append((plane, cut, np.where(children < 0, children[:, ::-1], children)))
+
+    def leaves(self, vectors: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(vectors), dtype=np.int64)
+        for plane, cut, children in self.levels:
+            node = children[node, (vectors @ plane > cut[node]).astype(np.int64)]
+        return node
+
+
+def grow_trees(sample: np.ndarray, most: float) -> list[Tree]:
+    """As many trees as it takes for pairs at the threshold to share a leaf in one, but for a share of ``MISSED``.
+
+    The share is measured: each vector of the sample gets a made-up neighbour at the threshold. The
+    parts of a split group of near copies are connected by ``LEAST_TREES`` trees that split it differently.
+    """
+    rng = np.random.default_rng(sample.shape[1])
+    away = rng.standard_normal(sample.shape)
+    away -= (away * sample).sum(axis=1, keepdims=True) * sample
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+    near = SIMILARITY * sample + math.sqrt(1 - SIMILARITY**2) * away
+    trees, missed = [], np.ones(len(sample), dtype=bool)
+    while missed.mean() > MISSED or len(trees) < LEAST_TREES and any(tree.splits_copies for tree in trees):
+        trees.append(Tree(sample, near, most, rng))
+        missed &= ~trees[-1].together
+    return trees
+
+
 def blocks_of(table: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
     """First row and unit vectors of each block of a table that is sorted by ``block``."""
     blocks, vectors = table.column("block").to_numpy(), table.column("vector").combine_chunks()
@@ -54,6 +112,26 @@ def blocks_of(table: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
             yield start, unit(matrix(vectors.slice(start, stop - start)))
 
 
+def spanning_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that suffice to connect the rows of each block as all its links do."""
+    for table in whole_blocks(batches):
+        found: list[tuple[int, int]] = []
+        for first, vectors in blocks_of(table):
+            root = np.arange(len(vectors))
+            for start in range(0, len(vectors), TILE_ROWS):
+                near = vectors[start:start + TILE_ROWS] @ vectors[:start + TILE_ROWS].T >= SIMILARITY
+                near = np.tril(near, start - 1)
+                for row in np.flatnonzero(near.any(axis=1)):
+                    others = np.flatnonzero(near[row])
+                    roots, at = np.unique(root[others], return_index=True)
+                    found.extend((first + start + row, first + other) for other in others[at])
+                    root[start + row] = roots[0]
+                    if len(roots) > 1:
+                        root[np.isin(root, roots)] = roots[0]
+        nodes, ends = table.column("node").combine_chunks(), np.array(found, dtype=np.int64).reshape(-1, 2)
+        yield pa.record_batch({"a": nodes.take(pa.array(ends[:, 0])), "b": nodes.take(pa.array(ends[:, 1]))})
+
+
 def link_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links of each row within its block, counted with copies; in a crossing block, only those between parts."""
     for table in whole_blocks(batches):
@@ -77,11 +155,10 @@ def link_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def near_duplicate_vectors(rows: DataFrame, id_column: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """One row per vector: id, n_links, component and kept.
 
-    Every pass orders the vectors by the signs of ``KEY_BITS`` random projections, read as one
-    number, and compares each with its neighbours by exact cosine. Links from all passes together
-    form the components; then all pairs within a component are compared, so ``n_links`` is exact for
-    it. A pair is missed if every pass sorts it apart; it is the less likely the
-    more passes there are. Equal vectors are compared once, and link with each other. A component's name
+    Random trees bring near vectors together in leaves, and each leaf is searched by exact cosine.
+    The links found form the components; then all pairs within a component are compared, so
+    ``n_links`` is exact for it. There are as many trees as a miss rate of ``MISSED`` takes for pairs
+    at the threshold. Equal vectors are compared once, and link with each other. A component's name
     is its smallest id. Zero vectors link with nothing. With a null id a vector links as others do,
     and sorts first.
     """
@@ -92,59 +169,34 @@ def near_duplicate_vectors(rows: DataFrame, id_column: str = "vec_id", vector: s
                 .select(F.struct(F.col("first").cast("bigint").alias("first"), F.xxhash64("vector").alias("hash"))
                         .alias("node"), "copies", "vector")
                 .transform(checkpointed))
-    segments = max(0, math.ceil(math.log2(max(distinct.count(), 1) / SEGMENT_ROWS)))
-
-    @F.arrow_udf("array<bigint>")
-    def sort_keys(batch: pa.Array) -> pa.Array:
-        keys = []
-        for item in batch:
-            one = np.array(item.as_py(), dtype=np.float64)
-            keys.append(one)
-        out: list[np.ndarray | None] = [None] * len(keys)
-        for length in {len(one) for one in keys}:
-            at = [place for place, one in enumerate(keys) if len(one) == length]
-            planes = np.random.default_rng(length).standard_normal((length, PASSES * KEY_BITS))
-            signs = (np.stack([keys[place] for place in at]) @ planes > 0).reshape(len(at), PASSES, KEY_BITS)
-            for place, row in zip(at, signs @ (1 << np.arange(KEY_BITS, dtype=np.int64)[::-1]), strict=True):
+
+    forests = {}
+    for length, count in distinct.groupBy(F.size("vector")).count().collect():
+        if count > LEAF_ROWS:
+            share = min(1.0, max(SAMPLE_ROWS / count, SAMPLED_OF_LEAF / LEAF_ROWS))
+            sample = (distinct.where((F.size("vector") == length)
+                                     & (F.pmod("node.hash", F.lit(1 << 30)) < int(share * (1 << 30))))
+                      .select("node.hash", "vector").toArrow().sort_by("hash"))
+            forests[length] = grow_trees(unit(matrix(sample.column("vector").combine_chunks())), share * LEAF_ROWS)
+    sent = rows.sparkSession.sparkContext.broadcast(forests)
+
+    @F.arrow_udf("array<int>")
+    def leaves(batch: pa.Array) -> pa.Array:
+        lengths = np.diff(batch.offsets.to_numpy())
+        out: list[np.ndarray | None] = [None] * len(batch)
+        for length in np.unique(lengths):
+            at = np.flatnonzero(lengths == length)
+            vectors = unit(matrix(batch.take(pa.array(at))))
+            found = [tree.leaves(vectors) for tree in sent.value.get(int(length), [])] or [np.zeros(len(at), dtype=int)]
+            for place, row in zip(at, np.stack(found, axis=1), strict=True):
                 out[place] = row
-        return pa.array(out, pa.list_(pa.int64()))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            for start in range(0, len(batch), NEIGHBOURS):
-                part = batch.slice(start, NEIGHBOURS)
-                spans = part.column("span").to_numpy()
-                nodes = part.column("node")
-                for span in np.unique(spans):
-                    own = np.flatnonzero(spans == span)
-                    vectors = matrix(part.column("vector").take(pa.array(own)))
-                    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-                    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-                    now = (span, vectors, nodes.take(pa.array(own)))
-                    first, second = np.nonzero(np.triu(vectors @ vectors.T >= SIMILARITY, 1))
-                    yield links(now, now, first, second)
-                    if held is not None and held[0] == span:
-                        yield links(held, now, *np.nonzero(held[1] @ vectors.T >= SIMILARITY))
-                        if len(own) < NEIGHBOURS:
-                            now = (span, *(join(old, new) for old, new in zip(held[1:], now[1:], strict=True)))
-                    held = now
-
-    def join(old, new):
-        if isinstance(new, np.ndarray):
-            return np.concatenate([old, new])[-NEIGHBOURS:]
-        return pa.concat_arrays([old, new])[-NEIGHBOURS:]
-
-    def links(one: tuple, other: tuple, first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"a": one[2].take(pa.array(first)), "b": other[2].take(pa.array(second))})
+        return pa.array(out, pa.list_(pa.int32()))
 
     node = "struct<first: bigint, hash: bigint>"
-    found = (distinct.withColumn("keys", sort_keys("vector")).select("*", F.posexplode("keys").alias("pass", "key"))
-             .withColumn("span", F.xxhash64("pass", F.size("vector"), F.shiftright("key", KEY_BITS - segments)))
-             .select("span", "key", "node", "vector")
-             .repartition("span").sortWithinPartitions("span", "key", "node")
-             .mapInArrow(compare, f"a {node}, b {node}")
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    found = (distinct.select("node", "vector", F.posexplode(leaves("vector")).alias("tree", "leaf"))
+             .select(F.xxhash64(F.size("vector"), "tree", "leaf").alias("block"), "node", "vector")
+             .repartition("block").sortWithinPartitions("block")
+             .mapInArrow(spanning_links, f"a {node}, b {node}"))
     groups = connected_components(found).transform(checkpointed)
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / LEAF_ROWS).cast("int").alias("parts"))

@@ -115,6 +115,19 @@ def test_vector_links_have_high_recall_and_no_false_ones(spark):
     assert all((found[at].n_links, found[at].component) == (0, at) for at, _ in odd)
 
 
+def test_trees_bring_near_vectors_of_a_dense_group_together():
+    rng = np.random.default_rng(3)
+    dense = vectors.unit(np.sqrt(0.8) * np.eye(32)[:1] + np.sqrt(0.2) * vectors.unit(rng.normal(size=(6000, 32))))
+    rows = np.concatenate([dense, vectors.unit(rng.normal(size=(6000, 32)))])
+    away = rng.normal(size=rows.shape)
+    away = vectors.unit(away - (away * rows).sum(axis=1, keepdims=True) * rows)
+    near = 0.95 * rows + np.sqrt(1 - 0.95**2) * away
+    trees = vectors.grow_trees(rows, 200)
+    together = np.any([tree.leaves(rows) == tree.leaves(near) for tree in trees], axis=0)
+    assert together[:6000].mean() > 0.99 and together[6000:].mean() > 0.99
+    assert max(np.bincount(tree.leaves(rows)).max() for tree in trees) <= 200
+
+
 def test_links_of_a_large_group_of_near_copies_are_all_counted(spark, monkeypatch):
     monkeypatch.setattr(vectors, "LEAF_ROWS", 500)
     rng = np.random.default_rng(8)
