@@ -5,7 +5,9 @@ lines. Each line has a ratio of text to tags; the ratios are smoothed over neigh
 Gaussian, and split into a high and a low cluster. The innermost container that holds nearly all
 text of the high cluster is the content region, or the article around it. All its lines are kept,
 short ones too, but for elements that are no part of an article: menus, headers, footers, sidebars,
-notices, adverts, forms, scripts, styles and comments, known by tag, role, class or id.
+notices, adverts, forms, scripts, styles and comments, known by tag, role, class or id. A form, role,
+class or id does not count where the element holds the page's main element, all its articles or, without
+articles, nearly all dense text: it is a wrapper then.
 
 Defined results: a null or empty page, or one without such text, gives an empty text; unclosed and
 stray tags are tolerated, and a tag that the page's end breaks off is dropped; character references are
@@ -30,10 +32,13 @@ BLOCKS = CONTAINERS | frozenset("""address blockquote caption center dd details
 SKIPPED = frozenset("""aside button canvas datalist dialog footer form head header iframe math menu nav noscript object
     option script search select style svg template textarea title""".split())
 SKIPPED_ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
-#: Words of a class or id that mark an element as no part of the article.
+#: Classes and ids that mark an element as no part of the article, alone or joined with each other and
+#: with the words of ``NAME_PARTS``, as in site-footer.
 SKIPPED_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
     cookie cookies disqus footer header menu nav navbar navigation newsletter notice pagination popup promo related
     replies share sharing sidebar social sponsor sponsored subscribe widget""".split())
+NAME_PARTS = frozenset("""area bar block bottom box container content global inner left links list main page post primary
+    right secondary section site top wrap wrapper""".split())
 #: Elements that a sibling of the same kind closes.
 CLOSED_BY_NEXT = frozenset("dd dt li option p td th tr".split())
 NEVER_SKIPPED = frozenset("article body html main".split())
@@ -54,6 +59,7 @@ class LineReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []  # tag, whether its text is skipped, container
         self.parents, self.kinds = [-1], ["html"]
+        self.doubtful: set[int] = set()  # containers that are no part of the article unless they wrap it
         self.lines: list[tuple[str, int, int]] = []
         self.parts: list[str] = []
         self.tags = 0
@@ -81,22 +87,33 @@ class LineReader(HTMLParser):
         skipped, container = self.state
         if not skipped:
             skipped = self.is_skipped(tag, attrs)
-            if tag in CONTAINERS and not skipped:
+            doubtful = not skipped and self.is_doubtful(tag, attrs)
+            if doubtful and tag not in BLOCKS and tag != "form":  # too small a part of a page to wrap it
+                skipped = True
+            if (tag in CONTAINERS or doubtful) and not skipped:
                 self.parents.append(container)
                 self.kinds.append(tag)
                 container = len(self.parents) - 1
+                if doubtful:
+                    self.doubtful.add(container)
         self.open.append((tag, skipped, container))
 
     def is_skipped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag == "header":  # an article's own header holds its title
             return all(kind != "article" for kind, _, _ in self.open)
-        if tag in SKIPPED:
+        return tag in SKIPPED and tag != "form" or "hidden" in dict(attrs) and tag not in NEVER_SKIPPED | HEADINGS
+
+    def is_doubtful(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        if tag == "form":
             return True
         if tag in NEVER_SKIPPED or tag in HEADINGS:
             return False
         values = {name: value for name, value in attrs if value}
-        return (values.get("role", "").lower() in SKIPPED_ROLES or "hidden" in dict(attrs)
-                or any(name.lower() in SKIPPED_NAMES for key in ("class", "id") for name in _names(values.get(key, ""))))
+        if values.get("role", "").lower() in SKIPPED_ROLES:
+            return True
+        names = [{word.lower() for word in _names(name)} for key in ("class", "id") for name in values.get(key, "").split()]
+        return (any(name & SKIPPED_NAMES and name <= SKIPPED_NAMES | NAME_PARTS for name in names)
+                and all(kind not in ("code", "pre") for kind, _, _ in self.open))  # a listing's words are marked up
 
     def close_before(self, tag: str) -> None:
         """Close what the start of a block element ends without an end tag."""
@@ -149,6 +166,42 @@ def dense_lines(lines: list[tuple[str, int, int]]) -> np.ndarray:
     return above
 
 
+def held(own: list[int], parents: list[int]) -> list[int]:
+    """Sums of each container's own value and those of all containers in it."""
+    sums = list(own)
+    for container in range(len(parents) - 1, 0, -1):  # a container's number is above its parent's
+        sums[parents[container]] += sums[container]
+    return sums
+
+
+def dense_text(lines: list[tuple[str, int, int]], dense: np.ndarray, parents: list[int]) -> list[int]:
+    own = [0] * len(parents)
+    for (text, _, container), counts in zip(lines, dense, strict=True):
+        own[container] += len(text) * bool(counts)
+    return held(own, parents)
+
+
+def without_doubtful(reader: LineReader) -> list[tuple[str, int, int]]:
+    """The lines outside doubtful containers, but for those that wrap the article."""
+    lines, parents, kinds = reader.lines, reader.parents, reader.kinds
+    if not lines or not reader.doubtful:
+        return lines
+    weight = dense_text(lines, dense_lines(lines), parents)
+    mains, articles = (held([int(kind == wanted) for kind in kinds], parents) for wanted in ("main", "article"))
+    dropped = [False] * len(parents)
+    for at in range(1, len(parents)):
+        wraps = (mains[at] or articles[at] == articles[0] and (articles[0] or weight[at] >= REGION_SHARE * weight[0]))
+        dropped[at] = dropped[parents[at]] or at in reader.doubtful and not wraps
+    kept, passed = [], 0
+    for text, tags, container in lines:
+        if dropped[container]:
+            passed += tags
+        else:
+            kept.append((text, tags + passed, container))
+            passed = 0
+    return kept
+
+
 def main_text(html: str) -> str:
     """The text of a page's content region."""
     reader = LineReader()
@@ -156,20 +209,18 @@ def main_text(html: str) -> str:
     reader.feed(html[:unfinished.start()] if unfinished else html)
     reader.close()
     reader.end_line()
-    if not (lines := reader.lines):
+    if not (lines := without_doubtful(reader)):
         return ""
     parents, kinds = reader.parents, reader.kinds
-    weight = [0] * len(parents)
-    for (text, _, container), dense in zip(lines, dense_lines(lines), strict=True):
-        weight[container] += len(text) * bool(dense)
-    for container in range(len(parents) - 1, 0, -1):  # a container's number is above its parent's
-        weight[parents[container]] += weight[container]
-    region = max(container for container, held in enumerate(weight) if held >= REGION_SHARE * weight[0])
-    above = region
+    dense = dense_lines(lines)
+    weight = dense_text(lines, dense, parents)
+    region = max(container for container, held_ in enumerate(weight) if held_ >= REGION_SHARE * weight[0])
+    above, article = region, -1
     while above > 0:
         if kinds[above] == "article":
-            region = above
+            article = above
         above = parents[above]
+    region = max(article, 0) or region
     inside = [False] * len(parents)
     for container in range(len(parents)):
         inside[container] = container == region or container > 0 and inside[parents[container]]

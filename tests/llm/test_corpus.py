@@ -177,3 +177,15 @@ def test_pages_without_article_elements_and_broken_pages(spark):
     text = words.strip()
     assert found[1] == f"Title {text} Ok. {text}"
     assert (found[2], found[3], found[4], found[5], found[7]) == ("", "", "just text", "cut off", "stray")
+
+
+LONG, SHORT = "A sentence of the long section, with a good many words in it. " * 20, "A few words on one more matter, in a sentence."
+
+
+def test_wrappers_and_listings_with_names_of_other_parts_stay():
+    article = f"<article><p>{LONG}</p><pre>x = 1 <span class='comment'># one</span></pre></article>"
+    text = f"{LONG.strip()} x = 1 # one"
+    sidebar = f"<div class='site-sidebar'><p>{SHORT}</p></div>"
+    for wrapper in ("div class='layout has-sidebar'", "div class='header-fixed'", "div class='sidebar'", "form"):
+        assert html_text.main_text(f"<body><{wrapper}>{article}{sidebar}</{wrapper.split()[0]}></body>") == text
+    assert html_text.main_text(f"<body><div class='widget'><p>{LONG}</p></div>{sidebar}</body>") == LONG.strip()
