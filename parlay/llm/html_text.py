@@ -3,7 +3,8 @@
 The standard library's parser reads a page as a stream of events. Block elements cut its text into
 lines. Each line has a ratio of text to tags; the ratios are smoothed over neighbouring lines with a
 Gaussian, and split into a high and a low cluster. The innermost container that holds nearly all
-text of the high cluster is the content region, or the article around it. All its lines are kept,
+text of the high cluster is the content region, or the article around it; without an article, the region
+grows to the outermost container that adds more dense text and headings than other text. All its lines are kept,
 short ones too, but for elements that are no part of an article: menus, headers, footers, sidebars,
 notices, adverts, forms, scripts, styles and comments, known by tag, role, class or id. A form, role,
 class or id does not count where the element holds the page's main element, all its articles or, without
@@ -46,6 +47,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Lines to each side that smooth a ratio, in standard deviations of one line, and the share of the
 #: dense text that the content region holds.
 SPREAD, REGION_SHARE = 2, 0.8
+#: Characters a tag that a line has at least if it widens the region.
+LEAST_RATIO = 10
 
 _KERNEL = np.exp(-0.5 * np.arange(-2 * SPREAD, 2 * SPREAD + 1) ** 2 / SPREAD**2)
 _names = re.compile(r"[A-Z]?[a-z]+|[A-Z]+").findall
@@ -61,6 +64,7 @@ class LineReader(HTMLParser):
         self.parents, self.kinds = [-1], ["html"]
         self.doubtful: set[int] = set()  # containers that are no part of the article unless they wrap it
         self.lines: list[tuple[str, int, int]] = []
+        self.headings: set[tuple[str, int]] = set()
         self.parts: list[str] = []
         self.tags = 0
 
@@ -72,6 +76,8 @@ class LineReader(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             self.lines.append((text, self.tags, self.state[1]))
+            if any(kind in HEADINGS for kind, _, _ in self.open[-3:]):
+                self.headings.add((text, self.state[1]))
             self.tags = 0
         self.parts = []
 
@@ -202,6 +208,23 @@ def without_doubtful(reader: LineReader) -> list[tuple[str, int, int]]:
     return kept
 
 
+def widened(region: int, lines: list[tuple[str, int, int]], dense: np.ndarray, reader: LineReader) -> int:
+    """The outermost container around the region that adds more dense text and headings than other text."""
+    parents = reader.parents
+    good, other = [0] * len(parents), [0] * len(parents)
+    for (text, tags, container), counts in zip(lines, dense, strict=True):
+        heading = (text, container) in reader.headings
+        # Smoothing makes a menu beside a long paragraph dense; its own ratio tells.
+        (good if heading or counts and len(text) >= LEAST_RATIO * tags else other)[container] += len(text)
+    good, other = held(good, parents), held(other, parents)
+    widest, above = region, parents[region]
+    while above >= 0:
+        if good[above] - good[region] > other[above] - other[region]:
+            widest = above
+        above = parents[above]
+    return widest
+
+
 def main_text(html: str) -> str:
     """The text of a page's content region."""
     reader = LineReader()
@@ -220,7 +243,7 @@ def main_text(html: str) -> str:
         if kinds[above] == "article":
             article = above
         above = parents[above]
-    region = max(article, 0) or region
+    region = article if article > 0 else widened(region, lines, dense, reader)
     inside = [False] * len(parents)
     for container in range(len(parents)):
         inside[container] = container == region or container > 0 and inside[parents[container]]

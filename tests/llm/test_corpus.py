@@ -182,6 +182,14 @@ def test_pages_without_article_elements_and_broken_pages(spark):
 LONG, SHORT = "A sentence of the long section, with a good many words in it. " * 20, "A few words on one more matter, in a sentence."
 
 
+def test_all_sections_of_a_page_without_an_article_element_stay():
+    page = f"""<body><div class=top><ul><li><a>Home</a><li><a>News</a><li><a>About</a></ul></div><main><h1>Title</h1>
+        <p>{SHORT}</p><section><h2>One</h2><p>{LONG}</p><p>{LONG}</p></section><section><h2>Two</h2><p>{SHORT}</p></section>
+        </main><div><a>Imprint</a> <a>Contact</a></div></body>"""
+    long = LONG.strip()
+    assert html_text.main_text(page) == f"Title {SHORT} One {long} {long} Two {SHORT}"
+
+
 def test_wrappers_and_listings_with_names_of_other_parts_stay():
     article = f"<article><p>{LONG}</p><pre>x = 1 <span class='comment'># one</span></pre></article>"
     text = f"{LONG.strip()} x = 1 # one"
