@@ -3,8 +3,9 @@
 A text is a vector of TF-IDF weights over the pairs and triples of its letters, with one space for
 whatever lies between two words; n-grams are hashed into ``FEATURES`` dimensions. Every language
 has several centroids, found by spherical k-means, because one language has several kinds of text.
-A text gets the language of the centroid with the highest cosine, and is rejected if even that one
-is farther than ``DISTANCE`` times the usual distance of texts of its length.
+A text gets the language of the centroid with the highest cosine. It is rejected if even that one is
+low for a text of its length. The limit is learned: it lies between the cosines that texts have with
+their own language and those that they have with the others, as if theirs had not been learned.
 
 Document frequencies come from all training texts. The centroids come from a sample of about
 ``SAMPLE`` texts per language, and at most ``LANGUAGES`` languages are learned, the most frequent.
@@ -16,6 +17,7 @@ texts every document is ``und``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,9 +32,9 @@ FEATURES = 4096
 SAMPLE, CENTROIDS, LANGUAGES = 400, 3, 200
 #: Characters whose n-grams are counted at once; longer texts are counted in parts.
 PART_CHARS = 500_000
-#: Lowest cosine of an accepted text with n n-grams, relative to what n random n-grams of its
-#: language have on average.
-LEAST = 0.3
+#: Shares of texts that the upper and the lower end of the limit's range leave out, the latter for texts
+#: that mix languages, and the highest limit relative to the upper end, for languages near to each other.
+OUTLIERS, MIXED, HIGHEST = 0.01, 0.05, 0.5
 
 _fold: list[np.ndarray] = []
 
@@ -106,8 +108,15 @@ def cluster(vectors: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
 class LanguageModel:
     """IDF weights, and unit centroids with the language of each."""
 
-    def __init__(self, idf: np.ndarray, centroids: np.ndarray, languages: list[str]):
-        self.idf, self.centroids, self.languages = idf, centroids, languages
+    def __init__(self, idf: np.ndarray, centroids: np.ndarray, languages: list[str], least: float = 0.0):
+        self.idf, self.centroids, self.languages, self.least = idf, centroids, languages, least
+
+    def compare(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Cosines with all centroids, what is usual for texts of this length, and whether there are n-grams."""
+        counts = count_ngrams(texts)
+        cosines = np.clip(unit_vectors(counts, self.idf) @ self.centroids.T, 0, 1)
+        # A text of few n-grams has few of its language's, so its cosine is low.
+        return cosines, np.sqrt(np.minimum(1, (counts > 0).sum(axis=1) / FEATURES)), counts.any(axis=1)
 
     def identify(self, texts: list[str]) -> Iterator[tuple[str, float, bool]]:
         """Language, cosine with its nearest centroid, and whether the text is rejected."""
@@ -115,15 +124,11 @@ class LanguageModel:
             yield from (("und", 0.0, True) for _ in texts)
             return
         for start in range(0, len(texts), 256):
-            counts = count_ngrams(texts[start:start + 256])
-            cosines = np.clip(unit_vectors(counts, self.idf) @ self.centroids.T, 0, 1)
-            # A text of few n-grams has few of its language's, so its cosine is low.
-            usual = np.sqrt(np.minimum(1, (counts > 0).sum(axis=1) / FEATURES))
+            cosines, usual, counted = self.compare(texts[start:start + 256])
             best = np.argmax(cosines, axis=1)
-            for text, at, row, expected, any_ in zip(texts[start:start + 256], best, cosines, usual,
-                                                     counts.any(axis=1), strict=True):
+            for text, at, row, expected, any_ in zip(texts[start:start + 256], best, cosines, usual, counted, strict=True):
                 if any_ or any(map(str.isalpha, text)):
-                    yield self.languages[at], float(row[at]), bool(row[at] < LEAST * expected)
+                    yield self.languages[at], float(row[at]), bool(row[at] < self.least * expected)
                 else:
                     yield "und", 0.0, True
 
@@ -161,8 +166,33 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", id_column: str
     place = F.pmod(F.xxhash64(F.coalesce(F.col(id_column).cast("string"), F.lit(""))), F.lit(1 << 30)) / (1 << 30)
     found = (known.where(place < share).select(lang, text).groupBy(lang)
              .applyInPandas(centroids, "lang string, centroid array<double>").orderBy("lang").collect())
-    return LanguageModel(idf.astype(np.float32), np.array([row.centroid for row in found], dtype=np.float32),
-                         [row.lang for row in found])
+    model = LanguageModel(idf.astype(np.float32), np.array([row.centroid for row in found], dtype=np.float32),
+                          [row.lang for row in found])
+    # Where there are enough texts, these are others than the centroids come from.
+    model.least = learn_limit(known.where(place >= 1 - share).select(lang, text), model)
+    return model
+
+
+def learn_limit(texts: DataFrame, model: LanguageModel) -> float:
+    """Lowest cosine of an accepted text, relative to what is usual for its length; ``texts`` has (lang, text)."""
+    names = np.array(model.languages)
+
+    def ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spoken, at = np.array(batch.column(0).to_pylist()), 0
+            for part in slices(batch.column(1)):
+                for start in range(0, len(part), 256):
+                    cosines, usual, counted = model.compare(part[start:start + 256])
+                    own = spoken[at:at + len(cosines), None] == names
+                    at += len(cosines)
+                    relative = cosines[counted] / usual[counted, None]
+                    yield pa.record_batch({
+                        "own": np.where(own[counted], relative, 0).max(axis=1, initial=0).astype(float),
+                        "other": np.where(own[counted], 0, relative).max(axis=1, initial=0).astype(float)})
+
+    own, other = texts.mapInArrow(ratios, "own double, other double").agg(
+        F.percentile("own", F.lit(OUTLIERS)), F.percentile("other", F.lit(1 - MIXED))).first()
+    return min(math.sqrt(own * other) if other else math.inf, HIGHEST * own) if own else 0.0
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

@@ -27,6 +27,16 @@ def test_language_of_odd_texts(spark):
     assert all(0 <= row.lang_score <= 1 for row in found.values())
 
 
+def test_documents_in_a_language_not_learned_are_rejected(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text", "lang")
+    for left_out in ("en", "fr"):
+        model = languages.fit(docs.where(F.col("lang") != left_out))
+        found = languages.identify_languages(docs, model).groupBy((F.col("lang") == left_out).alias("foreign")).agg(
+            F.avg(F.col("lang_rejected").cast("int"))).collect()
+        rejected = dict(map(tuple, found))
+        assert rejected[True] > 0.95 and rejected[False] < 0.01
+
+
 def test_without_known_languages_all_is_undetermined(spark):
     docs = spark.createDataFrame([(1, "some text", None, 0)], SCHEMA)
     assert languages.identify_languages(docs, languages.fit(docs)).first().lang_pred == "und"
