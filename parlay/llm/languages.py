@@ -8,7 +8,7 @@ low for a text of its length. The limit is learned: it lies between the cosines
 their own language and those that they have with the others, as if theirs had not been learned.
 
 Document frequencies come from all training texts. The centroids come from a sample of about
-``SAMPLE`` texts per language, and at most ``LANGUAGES`` languages are learned, the most frequent.
+``SAMPLE`` texts per language. Every language with at least ``LEAST_TEXTS`` texts is learned.
 
 Defined results: a text that is null or has no letter gets the language ``und`` with score 0 and is
 rejected; ties go to the language that sorts first; texts that repeat count again. Without training
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from parlay.llm.batches import slices
 
 FEATURES = 4096
-SAMPLE, CENTROIDS, LANGUAGES = 400, 3, 200
+SAMPLE, CENTROIDS, LEAST_TEXTS = 400, 3, 2
 #: Characters whose n-grams are counted at once; longer texts are counted in parts.
 PART_CHARS = 500_000
 #: Shares of texts that the upper and the lower end of the limit's range leave out, the latter for texts
@@ -151,7 +151,7 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", id_column: str
     total = sums.pop(-1, 0)
     idf = np.log((1 + total) / (1 + np.array([sums.get(at, 0) for at in range(FEATURES)]))) + 0.01
     languages = {row[0]: row[1] for row in known.groupBy(lang).count()
-                 .orderBy(F.desc("count"), lang).limit(LANGUAGES).collect()}
+                 .where(F.col("count") >= LEAST_TEXTS).collect()}
     if not languages:
         return LanguageModel(idf, np.zeros((0, FEATURES)), [])
 

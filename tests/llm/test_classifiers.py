@@ -37,6 +37,15 @@ def test_documents_in_a_language_not_learned_are_rejected(spark, sf01):
         assert rejected[True] > 0.95 and rejected[False] < 0.01
 
 
+def test_every_language_is_learned(spark):
+    # Invented languages, each with letters of its own.
+    rows = [(2 * at + copy, " ".join(chr(0x4E00 + 20 * at + letter) * 2 for letter in range(20)), f"l{at}", 0)
+            for at in range(230) for copy in range(2)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = languages.identify_languages(docs, languages.fit(docs))
+    assert found.where("lang_pred != lang or lang_rejected").count() == 0
+
+
 def test_without_known_languages_all_is_undetermined(spark):
     docs = spark.createDataFrame([(1, "some text", None, 0)], SCHEMA)
     assert languages.identify_languages(docs, languages.fit(docs)).first().lang_pred == "und"
