@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlay.llm import bpe, html_text, languages, mixing, near_duplicates, toxicity, urls, vectors
+from parlay.llm import (
+    bpe, html_text, languages, mixing, near_duplicates, repeated_passages, toxicity, urls, vectors,
+)
 from parlay.sources.tables import read_table
 
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -76,3 +78,12 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
     return html_text.extract_text(pages).select("page_id", "url", F.col("main_text").alias("text"),
                                                 F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sizes of each document before and after all passages that occur more than once are gone, and a digest of the rest."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return repeated_passages.remove_repeats(docs, keep_first=False).select(
+        "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
