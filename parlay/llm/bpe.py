@@ -34,8 +34,10 @@ NO_PAIR = np.int32(2**31 - 1)
 ROW_BYTES = 64
 #: Pieces merged together at most; fewer than FEW_ROWS are faster one at a time.
 FEW_ROWS, ROWS_AT_ONCE = 40, 20_000
-#: Distinct pieces whose ids a worker remembers.
-REMEMBERED = 300_000
+#: Distinct pieces whose ids a worker remembers, about 200 bytes each.
+REMEMBERED = 100_000
+#: Texts decoded before they are handed on.
+ROWS_DECODED = 500
 
 
 class PairRanks:
@@ -44,7 +46,6 @@ class PairRanks:
     def __init__(self, rank_file: bytes):
         self.ids = {base64.b64decode(token): int(rank)
                     for token, rank in (line.split() for line in rank_file.splitlines() if line)}
-        self.tokens = {rank: token for token, rank in self.ids.items()}
         pairs = {}
         for token, rank in self.ids.items():
             for cut in range(1, len(token)):
@@ -189,18 +190,17 @@ class Encoder:
     def pieces(self, texts: list[str]) -> list[list[str]]:
         """The pieces of each text; afterwards ``known`` has the ids of all of them."""
         split = [self.split(text) for text in texts]
+        wanted = set().union(*split)
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self.learn([piece for piece in set().union(*split) if piece not in self.known])
+            # Pieces that come again are likely to be frequent.
+            self.known = {piece: self.known[piece] for piece in wanted & self.known.keys()}
+        self.learn(wanted - self.known.keys())
         return split
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split, known = self.pieces(texts), self.known
         return [b"".join(map(known.__getitem__, parts)) for parts in split]
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.pairs.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
-
 
 _loaded: dict[int, Encoder] = {}
 
@@ -230,7 +230,9 @@ def encode_texts(docs: DataFrame, ranks, text: str = "text") -> DataFrame:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = encoder(ranks.value)
         for batch in batches:
-            yield pa.array([ids for texts in slices(batch) for ids in own.encode(texts)], pa.binary())
+            for texts in slices(batch):
+                yield pa.array(own.encode(texts), pa.binary())
+        own.known.clear()
 
     return (docs.withColumn("token_ids", encoded(F.col(text)))
             .withColumn("n_tokens", F.expr("cast(octet_length(token_ids) / 4 as bigint)")))
@@ -241,8 +243,10 @@ def decode_texts(docs: DataFrame, ranks, ids: str = "token_ids") -> DataFrame:
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = encoder(ranks.value)
+        tokens = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, ranks.value.splitlines())}
         for batch in batches:
-            yield pa.array([own.decode(item.as_py() or b"") for item in batch], pa.binary())
+            for at in range(0, len(batch), ROWS_DECODED):
+                yield pa.array([b"".join(map(tokens.__getitem__, np.frombuffer(item.as_py() or b"", dtype="<u4").tolist()))
+                                for item in batch.slice(at, ROWS_DECODED)], pa.binary())
 
     return docs.withColumn("decoded", decoded(F.col(ids)))

@@ -38,7 +38,7 @@ HASHES = BANDS * BAND_HASHES
 TOLERANCE = 1e-5
 CHUNK = 512
 #: Hash values compared before the next test, and words whose hash a worker remembers.
-PART, REMEMBERED = 16, 500_000
+PART, REMEMBERED = 16, 100_000
 
 _FACTORS = np.random.default_rng(7).integers(1 << 32, 1 << 63, HASHES, dtype=np.uint64) | np.uint64(1)
 
