@@ -162,7 +162,8 @@ def repeated_spans(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
         return spark.read.parquet(path)
 
     pieces = docs.mapInArrow(cut, f"id {id_type}, hash long, at long, size long, anchor long, piece long")
-    again = pieces.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written first, so that the joins with these lists can split an anchor that is very common.
+    again = stored(pieces.groupBy("anchor").count().where("count > 1").select("anchor"), "again")
     pieces = stored(pieces.join(again, "anchor", "left_semi"), "pieces")
     kinds = stored(pieces.groupBy("anchor", "piece")
                    .agg(F.count("*").alias("copies"), F.min(F.struct("id", "hash", "at", "size")).alias("first")), "kinds")
@@ -172,7 +173,7 @@ def repeated_spans(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
         copied = copied.where(~F.struct("id", "hash", "at", "size").eqNullSafe(F.col("first")))
     spans = copied.select("id", "hash", F.col("at").alias("start"), (F.col("at") + F.col("size") + length - 1).alias("stop"))
 
-    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    several = stored(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "several")
     wanted = (kinds.join(several, "anchor").select("first.*", "anchor", "piece", "kinds").groupBy("id", "hash")
               .agg(F.collect_list(F.struct("at", "size", "anchor", "piece", "kinds")).alias("of"))
               .select(F.col("id").alias("of_id"), F.col("hash").alias("of_hash"), "of"))
