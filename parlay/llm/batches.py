@@ -1,13 +1,24 @@
-"""Reading Arrow columns in slices of bounded size."""
+"""Bounds on the text that a task holds at once."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 #: Characters of text that a task holds as Python strings at once, but for a longer single text.
 SLICE_CHARS = 1_000_000
+#: What Spark hands to a Python worker at once, unless the session has its own setting.
+BATCH_BYTES, BATCH_SETTING = "4m", "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, in a session whose Arrow batches are bounded by bytes and not by rows alone, as texts can be long."""
+    conf = docs.sparkSession.conf
+    if conf.get(BATCH_SETTING, None) is None:
+        conf.set(BATCH_SETTING, BATCH_BYTES)
+    return docs
 
 
 def slices(column: pa.Array, chars: int = SLICE_CHARS) -> Iterator[list[str]]:

@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlay.llm.batches import slices
+from parlay.llm.batches import in_small_batches, slices
 
 #: The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -234,7 +234,7 @@ def encode_texts(docs: DataFrame, ranks, text: str = "text") -> DataFrame:
                 yield pa.array(own.encode(texts), pa.binary())
         own.known.clear()
 
-    return (docs.withColumn("token_ids", encoded(F.col(text)))
+    return (in_small_batches(docs).withColumn("token_ids", encoded(F.col(text)))
             .withColumn("n_tokens", F.expr("cast(octet_length(token_ids) / 4 as bigint)")))
 
 
@@ -249,4 +249,4 @@ def decode_texts(docs: DataFrame, ranks, ids: str = "token_ids") -> DataFrame:
                 yield pa.array([b"".join(map(tokens.__getitem__, np.frombuffer(item.as_py() or b"", dtype="<u4").tolist()))
                                 for item in batch.slice(at, ROWS_DECODED)], pa.binary())
 
-    return docs.withColumn("decoded", decoded(F.col(ids)))
+    return in_small_batches(docs).withColumn("decoded", decoded(F.col(ids)))

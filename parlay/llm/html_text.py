@@ -257,4 +257,4 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
         for batch in batches:
             yield pa.array([main_text(page.as_py() or "") for page in batch], pa.string())
 
-    return pages.withColumn("main_text", extracted(F.col(html)))
+    return in_small_batches(pages).withColumn("main_text", extracted(F.col(html)))

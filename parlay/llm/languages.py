@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parlay.llm.batches import slices
+from parlay.llm.batches import in_small_batches, slices
 
 FEATURES = 4096
 SAMPLE, CENTROIDS, LEAST_TEXTS = 400, 3, 2
@@ -135,7 +135,7 @@ class LanguageModel:
 
 def fit(docs: DataFrame, text: str = "text", lang: str = "lang", id_column: str = "doc_id") -> LanguageModel:
     """Learn from every row with a language; the id only picks the sample."""
-    known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
+    known = in_small_batches(docs).where(F.col(lang).isNotNull() & F.col(text).isNotNull())
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, seen = 0, np.zeros(FEATURES, dtype=np.int64)
@@ -207,7 +207,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
                 [pa.array([row[at] for row in rows], kind)
                  for at, kind in enumerate((pa.string(), pa.float64(), pa.bool_()))], ["lang", "score", "rejected"])
 
-    return (docs.withColumn("lang_pred", identified(F.col(text)))
+    return (in_small_batches(docs).withColumn("lang_pred", identified(F.col(text)))
             .withColumns({"lang_score": F.col("lang_pred.score"), "lang_rejected": F.col("lang_pred.rejected"),
                           "lang_pred": F.col("lang_pred.lang")}))
 

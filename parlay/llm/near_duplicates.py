@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parlay.llm.batches import slices
+from parlay.llm.batches import in_small_batches, slices
 from parlay.llm.components import connected_components
 from parlay.session import checkpointed
 
@@ -223,7 +223,7 @@ def find_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str =
         for batch in batches:
             yield pa.array([shingles(one).tobytes() for texts in slices(batch) for one in texts], pa.binary())
 
-    keyed = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"), document_key(id_column, text))
+    keyed = in_small_batches(docs).select(F.col(id_column).alias("id"), F.col(text).alias("text"), document_key(id_column, text))
     signed_docs = (keyed.withColumn("signed", signed("text"))
                    .select("id", "key", "signed.node", "signed.signature").transform(checkpointed))
     nodes = (signed_docs.where("node is not null").groupBy("node")

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parlay.llm.batches import in_small_batches
 from parlay.llm.near_duplicates import whole_blocks
 from parlay.session import fresh_work_path
 
@@ -208,7 +209,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     A byte is removed if a string of ``length`` bytes around it also starts at an earlier place; with
     ``keep_first`` false, at any other place. Other columns stay; columns of these names are replaced.
     """
-    keyed = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
+    keyed = in_small_batches(docs).select(F.col(id_column).alias("id"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
     found = repeated_spans(keyed, length, keep_first).select(
         F.col("id").alias("__id"), F.col("hash").alias("__hash"), F.col("spans").alias("__spans"))
 

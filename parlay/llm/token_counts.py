@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parlay.llm.batches import slices
+from parlay.llm.batches import in_small_batches, slices
 from parlay.llm.bpe import REMEMBERED, Encoder, encoder
 
 LEAF, CONTEXT = 64, 2
@@ -159,7 +159,7 @@ def count_tokens(docs: DataFrame, ranks, text: str = "text") -> DataFrame:
                 yield pa.StructArray.from_arrays([pa.array(trees, pa.binary()), pa.array(tokens, pa.int64())],
                                                  ["tree", "tokens"])
 
-    return (docs.withColumn("token_tree", counted(F.col(text)))
+    return (in_small_batches(docs).withColumn("token_tree", counted(F.col(text)))
             .withColumns({"n_tokens": F.col("token_tree.tokens"), "token_tree": F.col("token_tree.tree")}))
 
 
@@ -183,6 +183,6 @@ def apply_edits(docs: DataFrame, ranks, edits: str = "edits", text: str = "text"
                      for field, kind in enumerate((pa.string(), pa.binary(), pa.int64(), pa.int64()))],
                     ["text", "tree", "tokens", "encoded"])
 
-    return (docs.withColumn("token_tree", edited(F.col(text), F.col("token_tree"), F.col(edits)))
+    return (in_small_batches(docs).withColumn("token_tree", edited(F.col(text), F.col("token_tree"), F.col(edits)))
             .withColumns({text: F.col("token_tree.text"), "n_tokens": F.col("token_tree.tokens"),
                           "reencoded_chars": F.col("token_tree.encoded"), "token_tree": F.col("token_tree.tree")}))

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parlay.llm.batches import slices
+from parlay.llm.batches import in_small_batches, slices
 from parlay.session import checkpointed
 
 EXAMPLES, TERMS = 20_000, 5_000
@@ -144,7 +144,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str
     sample = (labels.where(F.col(label).isNotNull() & F.col(id_column).isNotNull())
               .groupBy(F.col(id_column).alias("example")).agg(F.max(label).cast("int").alias("toxic"))
               .orderBy(F.xxhash64("example"), "example").limit(EXAMPLES))
-    known = (docs.select(F.col(id_column).alias("example"), F.col(text).alias("text")).where("text is not null")
+    known = (in_small_batches(docs).select(F.col(id_column).alias("example"), F.col(text).alias("text")).where("text is not null")
              .join(F.broadcast(sample), "example").dropDuplicates(["example"]).transform(checkpointed))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,6 +215,6 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex | None, text: str = "tex
             yield pa.StructArray.from_arrays([pa.array([row[0] for row in rows], pa.float64()),
                                               pa.array([row[1] for row in rows], evidence)], ["score", "evidence"])
 
-    return (docs.withColumn("toxicity", scored(F.col(text)))
+    return (in_small_batches(docs).withColumn("toxicity", scored(F.col(text)))
             .withColumns({"toxic_evidence": F.col("toxicity.evidence"), "toxicity": F.col("toxicity.score")})
             .withColumn("toxic", F.col("toxicity") >= TOXIC))

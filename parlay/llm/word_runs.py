@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parlay.llm.batches import slices
+from parlay.llm.batches import in_small_batches, slices
 
 SHORTEST = 12
 LEAST_SHARED = SHORTEST // 2
@@ -161,5 +161,5 @@ def collapse_runs(docs: DataFrame, text: str = "text") -> DataFrame:
                  pa.array([count for _, count, _ in rows], pa.int64()), pa.array([left for _, _, left in rows], pa.string())],
                 ["runs", "n_words", "collapsed"])
 
-    return (docs.withColumn("__runs", collapsed(F.col(text)))
+    return (in_small_batches(docs).withColumn("__runs", collapsed(F.col(text)))
             .withColumns({name: F.col(f"__runs.{name}") for name in ("runs", "n_words", "collapsed")}).drop("__runs"))
