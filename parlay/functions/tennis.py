@@ -15,8 +15,8 @@ MAX_SETS = 5
 
 # Round names by round id, used when a record carries no round name.
 ROUND_NAMES = {
-    0: "Qualifying", 1: "First", 2: "Second", 3: "Third", 4: "Fourth",
-    5: "Quarter-final", 6: "Semi-final", 7: "Final",
+    0: "Qualifying", 1: "Final", 2: "Semi-Final", 3: "Quarter-Final",
+    4: "R16", 5: "R32", 6: "R64", 7: "R128", 16: "Round Robin",
 }
 
 
@@ -38,7 +38,7 @@ def set_score_columns(result, p1_won, prefix: str = "") -> dict[str, Column]:
 
     Scores are written from player 1's side; they are swapped when player 2
     won. A set counts for the winner only if the winner's games are strictly
-    more; otherwise it counts for the loser. No sets: both totals null.
+    more; a tied, unfinished set counts for the loser. No sets: both totals null.
     """
     r = F.coalesce(_col(result), F.lit(""))
     first = F.slice(F.regexp_extract_all(r, F.lit(SET_PATTERN), 1), 1, MAX_SETS)
@@ -49,14 +49,13 @@ def set_score_columns(result, p1_won, prefix: str = "") -> dict[str, Column]:
     n = F.size(first)
     pairs = F.arrays_zip(w.alias("w"), lo.alias("l"))
     w_sets = F.size(F.filter(pairs, lambda p: p["w"].cast("double") > p["l"].cast("double")))
-    l_sets = F.size(F.filter(pairs, lambda p: p["w"].cast("double") < p["l"].cast("double")))
     cols = {}
     for i in range(MAX_SETS):
         cols[f"{prefix}W{i + 1}"] = F.get(w, i).cast("double")
     for i in range(MAX_SETS):
         cols[f"{prefix}L{i + 1}"] = F.get(lo, i).cast("double")
     cols[f"{prefix}WSETS"] = F.when(n > 0, w_sets.cast("double"))
-    cols[f"{prefix}LSETS"] = F.when(n > 0, l_sets.cast("double"))
+    cols[f"{prefix}LSETS"] = F.when(n > 0, (n - w_sets).cast("double"))
     cols["STATUS" if not prefix else f"{prefix}STATUS"] = result_status(result)
     return cols
 

@@ -21,28 +21,29 @@ from parlay.session import checkpointed
 from parlay.sources import college as src
 
 
-def alias_lookup(aliases: DataFrame) -> DataFrame:
-    """Cleaned alias name -> canonical name, the first in the alphabet if aliases clean to one name."""
-    return (aliases.groupBy(clean_entity_name("TEAMNAME").alias("__alias"))
-            .agg(F.min("CANONICALNAME").alias("__alias_canonical")))
+def current_names(team_seasons: DataFrame, aliases: DataFrame) -> DataFrame:
+    """TEAMID -> current_name: the alias of the team's latest name, else that name."""
+    return (src.latest_names(team_seasons).join(aliases, F.col("latest_name") == F.col("TEAMNAME"), "left")
+            .select("TEAMID", F.coalesce("CANONICALNAME", "latest_name").alias("current_name")))
 
 
 def resolve_names(raw_names: DataFrame, team_seasons: DataFrame, aliases: DataFrame) -> DataFrame:
     """raw_name -> canonical_name, team_id, matched.
 
-    Canonical is the alias of the cleaned name, else the cleaned name. The
-    team id is that of the team whose latest cleaned name equals the
-    canonical; unmatched canonicals get ids after the largest matched id, in
-    alphabetical order.
+    A name leads to its alias, else to the current name of the team that bore it in any season, else to
+    itself, cleaned. The id is that of the team now called so, the smallest of several. Names without a
+    team get ids after the largest id found, in alphabetical order.
     """
-    names = raw_names.where(F.col("raw_name").isNotNull()).distinct().withColumn(
-        "__clean", clean_entity_name("raw_name"))
-    alias = alias_lookup(aliases).dropDuplicates(["__alias"])
-    named = (names.join(alias, F.col("__clean") == F.col("__alias"), "left")
-             .withColumn("canonical_name", F.coalesce("__alias_canonical", "__clean"))
-             .drop("__alias", "__alias_canonical"))
-    latest = src.latest_names(team_seasons).groupBy("latest_name").agg(F.min("TEAMID").alias("__tid"))
-    matched = named.join(latest, F.col("canonical_name") == F.col("latest_name"), "left").drop("latest_name")
+    aliases = aliases.groupBy("TEAMNAME").agg(F.min("CANONICALNAME").alias("CANONICALNAME"))
+    current = current_names(team_seasons, aliases)
+    former = (team_seasons.select("TEAMID", clean_entity_name("TEAMNAME").alias("__clean")).where("__clean is not null")
+              .join(current, "TEAMID").groupBy("__clean").agg(F.min_by("current_name", "TEAMID").alias("__current")))
+    named = (raw_names.where(F.col("raw_name").isNotNull()).distinct()
+             .withColumn("__clean", clean_entity_name("raw_name"))
+             .join(aliases.withColumnRenamed("TEAMNAME", "__clean"), "__clean", "left").join(former, "__clean", "left")
+             .select("raw_name", F.coalesce("CANONICALNAME", "__current", "__clean").alias("canonical_name")))
+    ids = current.groupBy(F.col("current_name").alias("canonical_name")).agg(F.min("TEAMID").alias("__tid"))
+    matched = named.join(ids, "canonical_name", "left")
     unmatched = matched.where(F.col("__tid").isNull()).select("canonical_name").distinct()
     offsets = rank_distinct(unmatched, ["canonical_name"], "__offset")
     top = matched.agg(F.max("__tid")).first()[0] or 0

@@ -132,11 +132,15 @@ sched AS ({SCHEDULE_MATCHUPS_SQL}),
 raw AS (SELECT AWAY AS raw_name FROM games UNION SELECT HOME FROM games
         UNION SELECT AWAY FROM sched UNION SELECT HOME FROM sched),
 n AS (SELECT raw_name, {clean_sql('raw_name')} AS cl FROM raw WHERE raw_name IS NOT NULL),
-al AS (SELECT {clean_sql('TEAMNAME')} AS a, min(CANONICALNAME) AS canon FROM team_aliases GROUP BY 1),
-named AS (SELECT raw_name, coalesce(al.canon, n.cl) AS canonical_name FROM n LEFT JOIN al ON al.a = n.cl),
 latest AS (SELECT TEAMID, {clean_sql('arg_max(TEAMNAME, SEASON)')} AS latest_name
            FROM team_seasons WHERE TEAMNAME IS NOT NULL GROUP BY TEAMID),
-lt AS (SELECT latest_name, min(TEAMID) AS tid FROM latest GROUP BY latest_name),
+cur AS (SELECT TEAMID, coalesce(CANONICALNAME, latest_name) AS now FROM latest
+        LEFT JOIN team_aliases ON team_aliases.TEAMNAME = latest_name),
+former AS (SELECT {clean_sql('s.TEAMNAME')} AS was, arg_min(cur.now, cur.TEAMID) AS now
+           FROM team_seasons s JOIN cur ON cur.TEAMID = s.TEAMID WHERE s.TEAMNAME IS NOT NULL GROUP BY 1),
+named AS (SELECT raw_name, coalesce(al.CANONICALNAME, former.now, n.cl) AS canonical_name
+          FROM n LEFT JOIN team_aliases al ON al.TEAMNAME = n.cl LEFT JOIN former ON former.was = n.cl),
+lt AS (SELECT now AS latest_name, min(TEAMID) AS tid FROM cur GROUP BY now),
 matched AS (SELECT named.*, lt.tid FROM named LEFT JOIN lt ON lt.latest_name = named.canonical_name),
 mx AS (SELECT coalesce(max(tid), 0) AS m FROM matched),
 un AS (SELECT canonical_name, row_number() OVER (ORDER BY canonical_name) AS k

@@ -22,6 +22,7 @@ from parlay.session import checkpointed
 FOOTBALL_TARGET = "TARGET_DELTA_SCORE"
 FOOTBALL_BUCKETS = "TARGET_TYPE_DELTA_SCORE"
 FOOTBALL_KEY = ["SERIES_TEAM", "LABEL_DATE", "LABEL_MATCHID"]
+FOOTBALL_ORDER = ["LABEL_DATE", "LABEL_MATCHID", "SERIES_TEAM"]
 MARKET_TARGET = "TARGET_EXCESS_LOG_RETURN_5"
 MARKET_BUCKETS = "TARGET_TYPE_EXCESS_LOG_RETURN_5"
 WINDOW_ROWS = 60
@@ -55,7 +56,7 @@ def split_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def football_rows(spark, tables_dir) -> DataFrame:
     t = football_queries.team_match_training_table(spark, tables_dir)
-    return row_split(t.where(finite(F.col(FOOTBALL_TARGET))), FOOTBALL_KEY, TEST_FRACTION)
+    return row_split(t.where(finite(F.col(FOOTBALL_TARGET))), FOOTBALL_ORDER, TEST_FRACTION)
 
 
 def split_by_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,11 +110,9 @@ def _classifier_output(spark, tables_dir, fitted=None):
     if train.select(FOOTBALL_BUCKETS).distinct().limit(2).count() < 2:
         return None, None
     model = ml.fit_forest_classifier(train, FOOTBALL_BUCKETS, numeric, cats)
-    probs = ml.prior_corrected(ml.class_probabilities(None, n_classes),
-                               ml.class_priors(train, FOOTBALL_BUCKETS, n_classes))
     scored = model.transform(test).select(
         "SERIES_TEAM", "LABEL_MATCHID", F.col(FOOTBALL_BUCKETS).cast("smallint").alias("actual_class"),
-        probs.alias("probabilities"))
+        ml.class_probabilities(None, n_classes).alias("probabilities"))
     scored = scored.select("SERIES_TEAM", "LABEL_MATCHID", "actual_class",
                            ml.argmax(F.col("probabilities")).cast("smallint").alias("pred_class"), "probabilities")
     return scored, model
@@ -122,9 +121,8 @@ def _classifier_output(spark, tables_dir, fitted=None):
 def train_forest_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class-balanced forest over delta-score buckets: test rows with class probabilities.
 
-    Trees are grown with balanced class weights; the reported probabilities
-    and the predicted class use the training class shares to undo that
-    weighting (see :func:`parlay.ml.models.prior_corrected`).
+    Every class weighs the same in training, so rare buckets are found about as
+    often as common ones; probabilities and predicted class are the forest's own.
     """
     scored, _ = _classifier_output(spark, tables_dir)
     if scored is None:

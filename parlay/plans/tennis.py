@@ -86,7 +86,7 @@ def bookmaker_titles(bookmakers) -> "F.Column":
 
 
 def schedule_table(events: DataFrame, zone: str, start: str, days: int) -> DataFrame:
-    """Newest fetch of each event, bettable and starting (local date) from ``start`` to ``days`` later."""
+    """Newest fetch of each event, bettable and starting (local date) on one of ``days`` days from ``start``."""
     newest = keep_by_order(events, ["id"], ["fetched_at", "commence_time", "home_team", "away_team"])
     local = localize_utc_text("commence_time", zone)
     lo = F.lit(start).cast("date")
@@ -98,7 +98,7 @@ def schedule_table(events: DataFrame, zone: str, start: str, days: int) -> DataF
         bookmaker_titles("bookmakers").alias("CATEGORY_BOOKMAKERS"),
         F.trim("home_team").alias("SERIES_HOME"),
         F.trim("away_team").alias("SERIES_AWAY"),
-    ).where(F.col("LABEL_DATE").between(lo, F.date_add(lo, days)))
+    ).where((F.col("LABEL_DATE") >= lo) & (F.col("LABEL_DATE") < F.date_add(lo, days)))
     return rows.orderBy("LABEL_DATE", "CATEGORY_DIVISION", "SERIES_HOME", "SERIES_AWAY")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parlay.functions.dates import localize_utc_text
-from parlay.functions.numbers import parse_amount, parse_integer_text
+from parlay.functions.numbers import parse_amount, parse_decimal, parse_integer_text
 from parlay.functions.tennis import best_of_sets, court_surface, round_label, set_score_columns, tier_name
 from parlay.functions.text import player_name_key
 from parlay.sources import tennis as src
@@ -161,8 +161,9 @@ def latest_player_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def impute_best_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Best-of sets per played match, filled from the tournament when not supplied.
+    """Best-of sets per played match, filled from the tournament when no number is supplied.
 
+    A completed match that was won in two sets was best of three, whatever was supplied.
     The tournament's most sets won is a grouped max (combined on the map side,
     so a very large tournament never lands in one task) joined back on the
     (tournament, division) key.
@@ -177,11 +178,12 @@ def impute_best_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Null-safe: rows without a tournament id form one group of their own.
     cond = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in key]
     joined = flat.join(most, cond[0] & cond[1], "left")
-    supplied = F.floor(F.col("best_of").try_cast("double")).try_cast("int")
-    short_win = (F.col("FEATURE_WSETS") <= 2) & (F.col("CATEGORY_STATUS") == "COMPLETED")
-    filled = F.when(short_win, F.lit(3)).otherwise(F.col("__most").try_cast("int"))
+    supplied = parse_decimal("best_of").try_cast("int")
+    short_win = ((F.greatest("FEATURE_WSETS", "FEATURE_LSETS") <= 2) & F.col("FEATURE_WSETS").isNotNull()
+                 & F.col("FEATURE_LSETS").isNotNull() & (F.col("CATEGORY_STATUS") == "COMPLETED"))
     return joined.select("CATEGORY_DIVISION", "LABEL_SOURCE_MATCH_ID",
-                         F.when(F.trim("best_of") != "", supplied).otherwise(filled).alias("best_of_sets"))
+                         F.when(short_win, F.lit(3)).otherwise(F.coalesce(supplied, F.col("__most").try_cast("int")))
+                         .alias("best_of_sets"))
 
 
 def approx_distinct_players(spark: SparkSession, tables_dir: str) -> DataFrame:

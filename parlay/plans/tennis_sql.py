@@ -15,9 +15,9 @@ FROM tennis_records
 ROUND_LABELS_SQL = """
 SELECT DISTINCT round.name AS round_name, roundId AS round_id,
        CASE WHEN length(trim(round.name)) > 0 THEN round.name
-            ELSE coalesce(CASE coalesce(roundId, 0) WHEN 0 THEN 'Qualifying' WHEN 1 THEN 'First'
-                              WHEN 2 THEN 'Second' WHEN 3 THEN 'Third' WHEN 4 THEN 'Fourth'
-                              WHEN 5 THEN 'Quarter-final' WHEN 6 THEN 'Semi-final' WHEN 7 THEN 'Final' END,
+            ELSE coalesce(CASE coalesce(roundId, 0) WHEN 0 THEN 'Qualifying' WHEN 1 THEN 'Final'
+                              WHEN 2 THEN 'Semi-Final' WHEN 3 THEN 'Quarter-Final' WHEN 4 THEN 'R16' WHEN 5 THEN 'R32'
+                              WHEN 6 THEN 'R64' WHEN 7 THEN 'R128' WHEN 16 THEN 'Round Robin' END,
                           'Round_' || CAST(coalesce(roundId, 0) AS VARCHAR)) END AS label
 FROM tennis_records
 """
@@ -103,7 +103,7 @@ SELECT result, p1_won,
                                                       lambda i: CAST(w[i] AS INTEGER) > CAST(l[i] AS INTEGER)))
                                       AS DOUBLE) END AS WSETS,
        CASE WHEN len(w) > 0 THEN CAST(len(list_filter(range(1, len(w) + 1),
-                                                      lambda i: CAST(w[i] AS INTEGER) < CAST(l[i] AS INTEGER)))
+                                                      lambda i: CAST(w[i] AS INTEGER) <= CAST(l[i] AS INTEGER)))
                                       AS DOUBLE) END AS LSETS,
        CASE WHEN coalesce(length(trim(result)), 0) = 0 THEN 'INCOMPLETE'
             WHEN regexp_matches(trim(result), '(?i)\\bW[/ ]?O\\b|\\bWALKOVER\\b') THEN 'WALKOVER'
@@ -197,9 +197,9 @@ SELECT o.id AS LABEL_SOURCE_MATCH_ID,
                                OR upper(trim(tournament.court.name)) = 'CARPET', false) THEN 1 ELSE 0 END AS TINYINT)
          AS IS_INDOOR,
        CASE WHEN length(trim(round.name)) > 0 THEN round.name
-            ELSE coalesce(CASE coalesce(roundId, 0) WHEN 0 THEN 'Qualifying' WHEN 1 THEN 'First'
-                              WHEN 2 THEN 'Second' WHEN 3 THEN 'Third' WHEN 4 THEN 'Fourth'
-                              WHEN 5 THEN 'Quarter-final' WHEN 6 THEN 'Semi-final' WHEN 7 THEN 'Final' END,
+            ELSE coalesce(CASE coalesce(roundId, 0) WHEN 0 THEN 'Qualifying' WHEN 1 THEN 'Final'
+                              WHEN 2 THEN 'Semi-Final' WHEN 3 THEN 'Quarter-Final' WHEN 4 THEN 'R16' WHEN 5 THEN 'R32'
+                              WHEN 6 THEN 'R64' WHEN 7 THEN 'R128' WHEN 16 THEN 'Round Robin' END,
                           'Round_' || CAST(coalesce(roundId, 0) AS VARCHAR)) END AS CATEGORY_ROUND,
        coalesce(nullif(trim(tournament.country.name), ''), nullif(trim(tournament.coutry.name), ''),
                 nullif(trim(tournament.countryAcr), ''), nullif(trim(tournament.site), '')) AS CATEGORY_LOCATION
@@ -221,9 +221,10 @@ f AS (SELECT o.div, o.id, o.tournamentId, o.best_of, s.WSETS, s.LSETS, s.STATUS
 m AS (SELECT *, greatest(max(WSETS) OVER (PARTITION BY tournamentId, div),
                          max(LSETS) OVER (PARTITION BY tournamentId, div)) AS most FROM f)
 SELECT div AS CATEGORY_DIVISION, id AS LABEL_SOURCE_MATCH_ID,
-       CASE WHEN trim(best_of) <> '' THEN CAST(floor(TRY_CAST(best_of AS DOUBLE)) AS INTEGER)
-            WHEN WSETS <= 2 AND STATUS = 'COMPLETED' THEN 3
-            ELSE CAST(most AS INTEGER) END AS best_of_sets
+       CASE WHEN WSETS <= 2 AND LSETS <= 2 AND STATUS = 'COMPLETED' THEN 3
+            ELSE coalesce(CAST(trunc(CASE WHEN regexp_full_match(trim(best_of), '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')
+                                          THEN TRY_CAST(trim(best_of) AS DOUBLE) END) AS INTEGER),
+                          CAST(most AS INTEGER)) END AS best_of_sets
 FROM m
 """
 

@@ -68,15 +68,15 @@ def test_undated_rows_are_in_one_of_both_splits(spark):
     assert found.where("is_test is null").count() == 0 and found.where("is_test").count() == 20
 
 
-def test_schedule_has_its_last_day(spark):
+def test_schedule_ends_before_its_last_day(spark):
     book = [("k", "Book", [("h2h",)])]
     events = [(day, "tennis_atp", "ATP", f"2026-06-{day}T15:00:00Z", "A", "B", book, dt.datetime(2026, 5, 1))
-              for day in ("09", "10", "11")]
+              for day in ("08", "09", "10")]
     found = tennis.schedule_table(spark.createDataFrame(
         events, "id string, sport_key string, sport_title string, commence_time string, home_team string, "
                 "away_team string, bookmakers array<struct<key: string, title: string, markets: array<struct<key: string>>>>, "
                 "fetched_at timestamp"), "America/New_York", "2026-05-27", 14)
-    assert [row.LABEL_SOURCE_EVENT_ID for row in found.collect()] == ["09", "10"]
+    assert [row.LABEL_SOURCE_EVENT_ID for row in found.collect()] == ["08", "09"]
 
 
 def test_a_player_whose_only_records_are_new_is_refreshed(spark):
@@ -89,10 +89,10 @@ def test_a_player_whose_only_records_are_new_is_refreshed(spark):
     assert [(row.player_id, row.reason) for row in work] == [(3, "no_history")]
 
 
-def test_tied_sets_count_for_nobody(spark):
+def test_tied_sets_count_for_the_loser(spark):
     rows = spark.createDataFrame([("6-2 3-3 ret.", True), ("4-4 2-6", False)], "r string, p1 boolean")
     found = rows.select(*[column.alias(name) for name, column in set_score_columns("r", "p1").items()]).collect()
-    assert [(row.WSETS, row.LSETS) for row in found] == [(1.0, 0.0), (1.0, 0.0)]
+    assert [(row.WSETS, row.LSETS) for row in found] == [(1.0, 1.0), (1.0, 1.0)]
 
 
 def test_ranks_are_cut_only_at_word_starts(spark):

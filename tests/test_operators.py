@@ -117,8 +117,8 @@ def test_set_scores_and_courts(spark):
     out = df.select(*[c.alias(k) for k, c in set_score_columns("r", "p1").items()]).collect()
     assert (out[0]["WSETS"], out[0]["LSETS"], out[0]["STATUS"]) == (2.0, 1.0, "COMPLETED")
     assert (out[1]["W1"], out[1]["L1"]) == (4.0, 6.0)
-    # A set broken off at 2-2 belongs to nobody.
-    assert (out[2]["WSETS"], out[2]["LSETS"], out[2]["STATUS"]) == (1.0, 0.0, "RETIRED")
+    # A set broken off at 2-2 counts for the loser.
+    assert (out[2]["WSETS"], out[2]["LSETS"], out[2]["STATUS"]) == (1.0, 1.0, "RETIRED")
     assert out[3]["STATUS"] == "WALKOVER" and out[3]["WSETS"] is None
     assert out[4]["STATUS"] == "INCOMPLETE" and out[5]["STATUS"] == "INCOMPLETE"
     courts = spark.createDataFrame([("Clay",), ("Indoor Hard",), ("Carpet",), ("",), (None,)], "c string")
@@ -221,7 +221,8 @@ def test_resolve_names_aliases_latest_names_and_new_ids(spark):
         [(2020, "Old Alpha", 10), (2021, "Alpha State", 10), (2020, "Beta", 20), (2021, None, 20)],
         "SEASON int, TEAMNAME string, TEAMID bigint")
     aliases = spark.createDataFrame([("ALPHA ST", "ALPHA STATE")], "TEAMNAME string, CANONICALNAME string")
-    raw = spark.createDataFrame([("Alpha St.",), ("Beta*",), ("Zeta",), ("Eta 2",), ("Beta*",), (None,)],
+    raw = spark.createDataFrame([("Alpha St.",), ("Beta*",), ("Zeta",), ("Eta 2",), ("Beta*",), (None,),
+                                 ("old alpha",)],
                                 "raw_name string")
     got = {r["raw_name"]: (r["canonical_name"], r["team_id"], r["matched"])
            for r in resolve_names(raw, seasons, aliases).collect()}
@@ -229,7 +230,8 @@ def test_resolve_names_aliases_latest_names_and_new_ids(spark):
     assert got["Beta*"] == ("BETA", 20, True)
     assert got["Eta 2"] == ("ETA", 21, False)
     assert got["Zeta"] == ("ZETA", 22, False)
-    assert len(got) == 4
+    assert got["old alpha"] == ("ALPHA STATE", 10, True)
+    assert len(got) == 5
 
 
 def test_enrich_both_sides_with_misses(spark):

@@ -6,6 +6,7 @@ import pytest
 
 from parlay.ml.prepare import bucket_labels
 from parlay.operators.checks import CheckFailed
+from parlay.plans import model_queries
 from parlay.plans import college, stores
 from parlay.plans.training_tables import contract_violations
 
@@ -77,3 +78,9 @@ def test_market_build_needs_one_source_for_each_anchor(spark, tmp_path):
     with pytest.raises(CheckFailed, match="RATE3M.*ambiguous"):
         stores.build_market_training_table(bars, observations, str(tmp_path / "table"))
     assert not (tmp_path / "table").exists()
+
+
+def test_football_test_rows_are_the_last_by_date(spark, sf001):
+    rows = model_queries.split_by_rows(spark, sf001).toPandas()
+    test = rows[rows.is_test]
+    assert len(test) == round(0.2 * len(rows)) and rows[~rows.is_test].LABEL_DATE.max() <= test.LABEL_DATE.min()
