@@ -7,15 +7,17 @@ market models follow the market table with a date split.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parlay.functions.numbers import finite
-from parlay.ml import models as ml
-from parlay.ml.prepare import bucket_labels, fill_values, split_by_rows as row_split
+from parlay.ml import boosting, models as ml
+from parlay.ml.prepare import bucket_counts, bucket_labels, fill_values, split_by_rows as row_split
 from parlay.operators.ranking import rank_distinct
 from parlay.plans import football as fb
-from parlay.plans import football_queries, market_queries
+from parlay.plans import college_queries, football_queries, market_queries
 from parlay.sources.tables import run_root
 from parlay.session import checkpointed
 
@@ -234,33 +236,92 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics
 
 
+def boosted_buckets(rows: DataFrame, cut, out: str) -> DataFrame:
+    """Probabilities of every class of every bucket target, for all rows; the models are saved below ``out``.
+
+    They learn from rows dated before ``cut``. SERIES_SYMBOL, LABEL_DATE, target and probabilities.
+    """
+    inputs = [c for c in rows.columns if c.startswith(("FEATURE_", "IS_", "CATEGORY_"))]
+    key, scored = ["SERIES_SYMBOL", "LABEL_DATE"], []
+    for target, classes in bucket_counts(rows).items():
+        train = rows.where((F.col("LABEL_DATE") < F.lit(cut)) & (F.col(target) >= 0))
+        known_on = f"LABEL_TARGET_DATE_{target.rsplit('_', 1)[1]}"
+        model = boosting.fit_boosted(train, target, inputs, classes, known_on=known_on)
+        model.save(rows.sparkSession, f"{out}/{target}", target=target)
+        scored.append(boosting.predict(rows.select(*key, *inputs), model, "probabilities").select(
+            *key, F.lit(target).alias("target"), F.col("probabilities").cast("array<float>").alias("probabilities")))
+    return reduce(DataFrame.unionByName, scored)
+
+
 def train_boosted_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Boosted one-vs-rest bucket probabilities for every row and every bucket target."""
-    from parlay.ml.prepare import bucket_counts
+    """Boosted bucket probabilities for every market row and every bucket target."""
+    rows = checkpointed(market_queries.market_training_table(spark, tables_dir))
+    return boosted_buckets(rows, date_cut(rows.where(finite(F.col(MARKET_TARGET)))),
+                           run_root(spark, tables_dir, "boosted_buckets"))
+
+
+def reliability(scored: DataFrame) -> DataFrame:
+    """Predicted against observed shares, per target, class and tenth of the predicted probability.
 
+    ``scored`` has target, actual (class id) and probabilities. Every row counts once for each class.
+    """
+    each = scored.select("target", "actual", F.posexplode("probabilities").alias("class_id", "p"))
+    return (each.groupBy("target", "class_id", F.least(F.floor(F.col("p") * 10), F.lit(9)).cast("int").alias("bin"))
+            .agg(F.count("*").alias("n_rows"), F.avg("p").alias("mean_predicted"),
+                 F.avg((F.col("actual") == F.col("class_id")).cast("double")).alias("observed_share")))
+
+
+def bucket_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each bucket came true on the test rows, by the probability that the boosted models gave it."""
     rows = checkpointed(market_queries.market_training_table(spark, tables_dir))
     cut = date_cut(rows.where(finite(F.col(MARKET_TARGET))))
-    counts = bucket_counts(rows)
-    numeric = [c for c in rows.columns if c.startswith("FEATURE_")]
-    _, cats = ml.select_features(rows.where(F.col("LABEL_DATE") < F.lit(cut)).select(
-        *[c for c in rows.columns if c.startswith("CATEGORY_")]))
-    fills = ml.fit_fills(rows.where(F.col("LABEL_DATE") < F.lit(cut)), numeric, cats)
-    data = ml.prepare(rows, numeric, cats, fills)
-    out = None
-    spec = ml.BoostSpec()
-    for target, k in counts.items():
-        train = data.where((F.col("LABEL_DATE") < F.lit(cut)) & (F.col(target) >= 0))
-        present = [r[0] for r in train.select(target).distinct().collect()]
-        models = ml.fit_boosted_one_vs_rest(train, target, sorted(present), numeric, cats, spec)
-        priors = ml.class_priors(train, target, k)
-        # Calibrate on the held-out training rows that early stopping used.
-        held_out = train.where(ml.held_out_marker(["SERIES_SYMBOL", "LABEL_DATE"], spec.validation_fraction, spec.seed))
-        weight = ml.fit_blend_weight(ml.score_one_vs_rest(models, held_out, k), "probabilities", target, priors)
-        scored = ml.score_one_vs_rest(models, data, k).select(
-            "SERIES_SYMBOL", "LABEL_DATE", F.lit(target).alias("target"),
-            ml.blend_with_priors(F.col("probabilities"), priors, weight).cast("array<float>").alias("probabilities"))
-        out = scored if out is None else out.unionByName(scored)
-    return out
+    scored = boosted_buckets(rows, cut, run_root(spark, tables_dir, "calibrated_buckets"))
+    types = F.array(*[F.struct(F.lit(name).alias("target"), F.col(name).cast("int").alias("actual"))
+                      for name in bucket_counts(rows)])
+    actual = rows.where(F.col("LABEL_DATE") >= F.lit(cut)).select("SERIES_SYMBOL", "LABEL_DATE", F.inline(types))
+    return reliability(actual.where("actual >= 0").join(scored, ["SERIES_SYMBOL", "LABEL_DATE", "target"]))
+
+
+# ---------------------------------------------------------------- college games
+
+def predict_games(table: DataFrame, start: str, out: str, spec: boosting.BoostSpec = boosting.BoostSpec()) -> DataFrame:
+    """Home margin and bucket probabilities of every game from ``start`` on, played or not.
+
+    ``table`` has two rows per game, one for each team. A game's inputs are both teams' features. The two
+    models learn from all earlier rows with a score, and are saved below ``out`` with their test metrics.
+    """
+    spark, target, buckets = table.sparkSession, "TARGET_DELTA_SCORE", "TARGET_TYPE_DELTA_SCORE"
+    features = [c for c in table.columns if c.startswith("FEATURE_")]
+    flags = [c for c in table.columns if c.startswith("IS_") and c != "IS_COMPLETE"]
+    # Played games are told apart by their place in the files. Scheduled ones have none, but one day's
+    # rows of one pairing have the same features, so any of them can stand for the opponent.
+    game = ["LABEL_DATE", "LABEL_SOURCE_FILE", "LABEL_SOURCE_LINE", "SERIES_TEAM", "SERIES_CONTRA"]
+    contra = table.groupBy(F.struct(*game[:3], "SERIES_CONTRA", "SERIES_TEAM", (1 - F.col("IS_HOME")).cast("tinyint")
+                                    .alias("IS_HOME")).alias("of")).agg(
+        F.first(F.struct(*features)).alias("own")).select(
+        "of", *[F.col(f"own.{c}").alias(f"{c}_CONTRA") for c in features])
+    rows = checkpointed(table.withColumn("of", F.struct(*game, "IS_HOME")).join(contra, "of", "left").drop("of"))
+    inputs = [*features, *(f"{c}_CONTRA" for c in features), *flags]
+    train = rows.where((F.col("LABEL_DATE") < start) & F.col(target).isNotNull())
+    margin = boosting.fit_boosted(train, target, inputs, spec=spec)
+    chances = boosting.fit_boosted(train.where(F.col(buckets) >= 0), buckets, inputs, classes=10, spec=spec)
+    games = boosting.predict(rows.where((F.col("LABEL_DATE") >= start) & (F.col("IS_HOME") == 1)), margin,
+                             "TARGET_PRED_DELTA_SCORE")
+    found = checkpointed(boosting.predict(games, chances, "probabilities").select(
+        "LABEL_DATE", F.col("SERIES_TEAM").alias("SERIES_HOME"), F.col("SERIES_CONTRA").alias("SERIES_AWAY"), "IS_COMPLETE",
+        F.col(target).alias("TARGET_ACTUAL_DELTA_SCORE"), "TARGET_PRED_DELTA_SCORE", "probabilities"))
+    played = found.where("TARGET_ACTUAL_DELTA_SCORE is not null")
+    metrics = {row.metric: row.value for row in ml.regression_metrics(
+        played, "TARGET_ACTUAL_DELTA_SCORE", "TARGET_PRED_DELTA_SCORE").collect()}
+    margin.save(spark, f"{out}/margin", target=target, metrics=metrics)
+    chances.save(spark, f"{out}/buckets", target=buckets, held_out_log_loss=min(chances.losses, default=None))
+    return found
+
+
+def predict_scheduled_games(spark: SparkSession, tables_dir: str, start: str = "2025-08-01") -> DataFrame:
+    """Predictions for the college games of the current season, those not played yet included."""
+    return predict_games(college_queries.college_team_training_table(spark, tables_dir), start,
+                         run_root(spark, tables_dir, "college", "models"))
 
 
 # ---------------------------------------------------------------- sequences

@@ -1,17 +1,16 @@
 """Tennis jobs: the feed match table, the odds schedule and the daily refresh.
 
-The daily refresh replaces, as a whole, the cached history of every player
-who had a fixture since the last successful run (or has no history yet),
-rebuilds the feed table from the merged histories and records the pending
-fixtures. Each run writes into its own dated folders and writes the run
-state last, so a run that fails part-way leaves the previous state in force
-and can simply be rerun; rerunning a finished day rewrites identical output.
+The daily refresh replaces, as a whole, the stored history of every player
+who had a fixture since the run before, and saves the fixtures that are to
+come for the next run. Histories and fixtures become current together, last
+of all, so a run that stops halfway can be repeated.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,8 @@ from parlay.functions.tennis import court_surface, set_score_columns, tier_name
 from parlay.operators.dedupe import keep_by_order
 from parlay.operators.grammar import finalize_grammar
 from parlay.sources import tennis as src
+from parlay.sources.sinks import read_back
+from parlay.sources.versions import current_version, publish_version, write_part
 
 
 def feed_table(records: DataFrame, as_of: str, days: int) -> DataFrame:
@@ -192,46 +193,87 @@ def pending_state(fixtures: DataFrame, run_date: str) -> DataFrame:
     )
 
 
-def run_refresh(spark: SparkSession, records: DataFrame, rankings: DataFrame, out_root: str, as_of: str,
-                last_success: str, days: int, top_n: int) -> DataFrame:
-    """The daily refresh over landed records; returns a one-row run summary.
+def fixtures_from(records: DataFrame, day: str, days: int) -> DataFrame:
+    """Distinct (division, fixture_date, player_id) of unplayed matches on ``days`` days from ``day``."""
+    return src.upcoming(records, day, days).select(
+        src.division().alias("division"), parse_date_prefix("date").alias("fixture_date"),
+        F.explode(F.array("player1Id", "player2Id")).alias("player_id")).distinct()
 
-    Only players on the worklist take their fresh records; the merged
-    histories, the feed table and new tournament rows are written before the
-    run state, which is written last.
-    """
-    from parlay.sources.sinks import read_back, write_table
 
-    ranked = top_ranked(src.player_rankings(rankings), top_n)
-    cached, fresh = split_cache(records, as_of)
-    work = refresh_worklist(cached, ranked, last_success, as_of)
-    fresh = fresh.join(work.select(F.col("player_id").alias("fetched_for")).distinct(), "fetched_for", "left_semi")
-    merged, stats = upsert_histories(cached, fresh)
+def refresh_day(spark: SparkSession, records: DataFrame, ranked: DataFrame, root: str, day: str, days: int) -> DataFrame:
+    """One day's refresh of the ranked players' histories; returns whom it refreshed, and why.
 
-    write_table(merged, f"{out_root}/histories/{as_of}")
-    histories = read_back(spark, f"{out_root}/histories/{as_of}")
-    table = feed_table(histories, as_of, days)
-    write_table(table, f"{out_root}/feed/{as_of}")
-    feed = read_back(spark, f"{out_root}/feed/{as_of}")
+    Players are due whose fixtures, as the run before saved them, were dated from that run's day to
+    yesterday. Without a readable state everyone is. The histories stored for refreshed players are
+    replaced by what was fetched for them up to this day. State and histories become current together,
+    after all else is written, so a run that stops halfway can be repeated.
+    """
+    saved = current_version(spark, root)
+    try:
+        fixtures, stored = (spark.read.parquet(saved[name]) for name in ("fixtures", "histories"))
+        last_day = fixtures.agg(F.max("run_date")).first()[0]
+    except (KeyError, PySparkException):
+        last_day = None
+    if last_day is None:
+        refreshed = ranked.select("division", "player_id", F.lit("full").alias("reason"))
+    else:
+        due = fixtures.where((F.col("fixture_date") >= F.lit(last_day)) & (F.col("fixture_date") < F.lit(day).cast("date")))
+        refreshed = ranked.join(due, ["division", "player_id"], "left_semi").select(
+            "division", "player_id", F.lit("fixture").alias("reason"))
+    today = F.lit(day).cast("date").alias("run_date")
+    refreshed = read_back(spark, write_part(refreshed.select(today, "*"), root, "refreshed"))
+
+    of_player = ["division", "fetched_for"]
+    whom = refreshed.select("division", F.col("player_id").alias("fetched_for"))
+    histories = (src.with_division(records).where(F.to_date("fetched_at") <= F.lit(day).cast("date"))
+                 .join(whom, of_player, "left_semi"))
+    if last_day is not None:
+        histories = stored.join(whom, of_player, "left_anti").unionByName(histories)
+    counts = ranked.join(refreshed, ["division", "player_id"], "left").agg(
+        F.count_if(F.col("reason").isNull()).alias("cache_hits"), F.count("reason").alias("cache_misses"))
+    write_part(counts.select(today, "*"), root, "cache_counts")
+    # A row without a fixture keeps the run's day when there are no fixtures.
+    state = fixtures_from(records, day, days).select(today, "*").unionByName(
+        spark.range(1).select(today), allowMissingColumns=True)
+    publish_version(spark, root, {"histories": write_part(histories, root, "histories"),
+                                  "fixtures": write_part(state, root, "fixtures")})
+    return refreshed
+
+
+def player_training_table(feed: DataFrame) -> DataFrame:
+    """Two rows per match, one for each player, with what was known of the player before the match's day.
+
+    Form, number of matches, rest and head-to-head count decided matches of earlier dates. Players are told
+    apart by division and name. Matches without a date or with an unknown player are left out.
+    """
+    from pyspark.sql import Window
 
-    known = src.tournament_dimension(src.played(histories))
-    wanted = src.fixtures_flat(histories, as_of, days).select(
-        F.col("CATEGORY_DIVISION").alias("division"), F.col("LABEL_SOURCE_TOURNAMENT_ID").alias("tournament_id"))
-    new_tournaments = (src.tournament_dimension(histories)
-                       .join(wanted.distinct(), ["division", "tournament_id"], "left_semi")
-                       .join(known.select("division", "tournament_id"), ["division", "tournament_id"], "left_anti"))
-    write_table(known.unionByName(new_tournaments), f"{out_root}/tournaments/{as_of}")
-
-    state = pending_state(src.fixtures_flat(histories, as_of, days), as_of)
-    write_table(state, f"{out_root}/state/{as_of}")
-
-    hits = stats.first()
-    counts = feed.agg(F.count(F.lit(1)).alias("feed_rows")).first().asDict()
-    counts["pending"] = spark.read.parquet(f"{out_root}/state/{as_of}").count()
-    return spark.createDataFrame(
-        [(dt.date.fromisoformat(as_of), hits["cache_hits"], hits["cache_misses"], counts["feed_rows"],
-          counts["pending"])],
-        "run_date date, cache_hits bigint, cache_misses bigint, feed_rows bigint, pending_fixtures bigint")
+    from parlay.operators.form import add_prior_ewm
+
+    decided = F.col("CATEGORY_STATUS") != "INCOMPLETE"
+
+    def side(player: str, contra: str, won: float) -> F.Column:
+        return F.struct(F.col(player).alias("SERIES_PLAYER"), F.col(contra).alias("SERIES_CONTRA"),
+                        F.when(decided, F.lit(won)).alias("TARGET_WIN"))
+
+    winner, loser = F.col("SERIES_WINNER"), F.col("SERIES_LOSER")
+    rows = feed.where(F.col("LABEL_DATE").isNotNull() & (winner != "UNKNOWN") & (loser != "UNKNOWN") & (winner != loser)).select(
+        "LABEL_SOURCE_MATCH_ID", "LABEL_DATE", "CATEGORY_DIVISION",
+        F.inline(F.array(side("SERIES_WINNER", "SERIES_LOSER", 1.0), side("SERIES_LOSER", "SERIES_WINNER", 0.0))))
+    player, day = ["CATEGORY_DIVISION", "SERIES_PLAYER"], F.unix_date("LABEL_DATE")
+    formed = add_prior_ewm(rows.withColumn("FEATURE_WIN", F.col("TARGET_WIN")), player,
+                           ["LABEL_DATE", "LABEL_SOURCE_MATCH_ID"], ["FEATURE_WIN"])
+    same_day = Window.partitionBy(*player, "LABEL_DATE").orderBy("LABEL_SOURCE_MATCH_ID")
+    before = Window.partitionBy(*player).orderBy(day).rangeBetween(Window.unboundedPreceding, -1)
+    met = Window.partitionBy(*player, "SERIES_CONTRA").orderBy(day).rangeBetween(Window.unboundedPreceding, -1)
+    last = F.max(F.when(F.col("TARGET_WIN").isNotNull(), F.col("LABEL_DATE"))).over(before)
+    return formed.select(
+        "LABEL_SOURCE_MATCH_ID", "LABEL_DATE", *[F.first(c).over(same_day).alias(c) for c in ("FEATURE_WIN_EWM_S", "FEATURE_WIN_EWM_L")],
+        F.count("TARGET_WIN").over(before).alias("FEATURE_MATCH_COUNT"),
+        F.datediff("LABEL_DATE", last).alias("FEATURE_DAYS_SINCE_LAST_MATCH"),
+        F.count_if(F.col("TARGET_WIN") == 1).over(met).alias("FEATURE_H2H_WINS"),
+        F.count_if(F.col("TARGET_WIN") == 0).over(met).alias("FEATURE_H2H_LOSSES"),
+        "TARGET_WIN", "CATEGORY_DIVISION", "SERIES_PLAYER", "SERIES_CONTRA")
 
 
 def repair_dates(df: DataFrame, group_cols: list[str], order_cols: list[str], date_col: str = "LABEL_DATE") -> DataFrame:

@@ -281,12 +281,33 @@ def pending_fixture_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_tennis_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the daily refresh over the landed records and return its run summary."""
-    from parlay.plans.tennis import run_refresh
+    """Run the daily refresh, going on from the last state over these tables; returns the stored histories.
+
+    The feed table and new tournaments are built from them.
+    """
+    from parlay.plans.tennis import build_feed, refresh_day
+    from parlay.sources.sinks import read_back
     from parlay.sources.tables import run_root
+    from parlay.sources.versions import current_version
+
+    root = run_root(spark, tables_dir, "tennis_refresh")
+    refresh_day(spark, _records(spark, tables_dir), top_ranked_players(spark, tables_dir), root, AS_OF, UPCOMING_DAYS)
+    histories = read_back(spark, current_version(spark, root)["histories"])
+    build_feed(spark, histories, root, AS_OF, UPCOMING_DAYS)
+    return histories
+
+
+def tennis_refresh_runs(spark: SparkSession, tables_dir: str,
+                        days: tuple[str, ...] = ("2026-06-01", "2026-06-02", "2026-06-05")) -> DataFrame:
+    """Whom the refresh takes on each of several days, starting without a state."""
+    from functools import reduce
 
-    return run_refresh(spark, _records(spark, tables_dir), _rankings(spark, tables_dir),
-                       run_root(spark, tables_dir, "tennis"), AS_OF, LAST_SUCCESS, UPCOMING_DAYS, TOP_N)
+    from parlay.plans.tennis import refresh_day
+    from parlay.session import checkpointed, fresh_work_path
+
+    root, ranked = fresh_work_path(spark, "tennis_refresh_runs"), checkpointed(top_ranked_players(spark, tables_dir))
+    runs = [refresh_day(spark, _records(spark, tables_dir), ranked, root, day, UPCOMING_DAYS) for day in days]
+    return reduce(DataFrame.unionByName, runs)
 
 
 def repair_missing_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,3 +355,14 @@ def written_tennis_schedule_table(spark: SparkSession, tables_dir: str) -> DataF
 
     return run_schedule(spark, read_table(spark, tables_dir, "odds_events"), run_root(spark, tables_dir, "odds"),
                         "America/New_York", "2026-05-27", 14)
+
+
+def tennis_player_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the player-perspective table of played and upcoming matches; return it as written."""
+    from parlay.plans.tennis import player_training_table
+    from parlay.sources.sinks import read_back, write_table
+    from parlay.sources.tables import run_root
+
+    out = run_root(spark, tables_dir, "tennis_player_training_table")
+    write_table(player_training_table(tennis_feed_table(spark, tables_dir)), out)
+    return read_back(spark, out)

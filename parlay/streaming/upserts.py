@@ -2,16 +2,14 @@
 
 Each job reads its landed table with Structured Streaming, so new files are
 picked up as they land and a restart resumes from the checkpoint instead of
-rereading everything. Every micro-batch is merged into a keyed Parquet table
-that is partitioned by a hash bucket of the key: only the buckets a batch
-touches are read, merged and rewritten (dynamic partition overwrite).
-
-The merge keeps, per key, the row that is newest by its ordering columns.
-That rule is idempotent and does not depend on arrival order, so a batch
-replayed after a failure, or a late row carrying an older fetch time, can
-never replace newer data. The merged buckets are checkpointed to the shared
-folder before they are written back, which cuts the read of the same path
-out of the plan.
+rereading everything. A micro-batch adds one part with the newest row of each
+of its keys, and then a version of the table that includes the part; no stored
+row is rewritten. Readers take the newest row per key over all parts. Once
+there are ``MOST_PARTS`` of them, they are merged into one.
+
+The newest row by the ordering columns wins, in any order of arrival, so a
+batch replayed after a failure, or a late row with an older fetch time, never
+replaces newer data. A merge that stops halfway leaves the version before it.
 """
 
 from __future__ import annotations
@@ -22,37 +20,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parlay.operators.dedupe import keep_by_order
+from parlay.sources.versions import current_version, publish_version, write_part
 
-BUCKETS = 64
+#: Parts that a reader merges at most.
+MOST_PARTS = 16
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
+def read_latest(spark: SparkSession, root: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+    """The newest row of every key, or None if nothing was merged yet."""
+    parts = current_version(spark, root)
+    return keep_by_order(spark.read.parquet(*parts.values()), keys, order) if parts else None
 
-def merge_latest(spark: SparkSession, batch: DataFrame, table_path: str, keys: Sequence[str],
-                 order: Sequence[str], buckets: int = BUCKETS) -> None:
-    """Merge ``batch`` into the keyed table at ``table_path``: newest row per key wins."""
-    from parlay.session import checkpoint_root
 
-    checkpoint_root(spark)
+def merge_latest(spark: SparkSession, batch: DataFrame, root: str, keys: Sequence[str], order: Sequence[str]) -> None:
+    """Merge ``batch`` into the keyed table at ``root``: the newest row per key wins."""
     if batch.isEmpty():
         return
-    incoming = keep_by_order(batch, keys, order).withColumn(
-        "__bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
-    if _exists(spark, table_path):
-        touched = incoming.select("__bucket").distinct()
-        current = (spark.read.schema(incoming.schema).parquet(table_path).select(*incoming.columns)
-                   .join(F.broadcast(touched), "__bucket", "left_semi"))
-        merged = keep_by_order(current.unionByName(incoming), list(keys) + ["__bucket"], order)
-    else:
-        merged = incoming
-    merged = merged.checkpoint(eager=True)
-    (merged.repartition("__bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("__bucket").parquet(table_path))
+    parts = current_version(spark, root)
+    folder = write_part(keep_by_order(batch, keys, order), root, "parts")
+    parts[folder.rsplit("/", 1)[1]] = folder
+    if len(parts) > MOST_PARTS:
+        merged = write_part(keep_by_order(spark.read.parquet(*parts.values()), keys, order), root, "parts")
+        parts = {merged.rsplit("/", 1)[1]: merged}
+    publish_version(spark, root, parts)
 
 
 def run_to_end(spark: SparkSession, stream: DataFrame, checkpoint: str,
@@ -98,11 +88,9 @@ def keyed_upsert_job(spark: SparkSession, source_path: str, out_root: str,
 
     source = landed_stream(spark, source_path)
     run_to_end(spark, source, f"{out_root}/checkpoint", on_batch)
-    if not _exists(spark, table):
-        # Nothing has landed yet: an empty table with the prepared columns.
-        empty = prepare(spark.createDataFrame([], source.schema))
-        return empty
-    return spark.read.parquet(table).drop("__bucket")
+    found = read_latest(spark, table, keys, order)
+    # Nothing has landed yet: an empty table with the prepared columns.
+    return prepare(spark.createDataFrame([], source.schema)) if found is None else found
 
 
 def bar_rows(batch: DataFrame) -> DataFrame:
