@@ -238,15 +238,40 @@ def encode_texts(docs: DataFrame, ranks, text: str = "text") -> DataFrame:
             .withColumn("n_tokens", F.expr("cast(octet_length(token_ids) / 4 as bigint)")))
 
 
+def token_bytes(rank_file: bytes) -> dict[int, bytes]:
+    return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, rank_file.splitlines())}
+
+
+def joined(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+
+
 def decode_texts(docs: DataFrame, ranks, ids: str = "token_ids") -> DataFrame:
     """Add ``decoded`` (binary, UTF-8): the bytes that packed token ids stand for."""
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, ranks.value.splitlines())}
+        tokens = token_bytes(ranks.value)
         for batch in batches:
             for at in range(0, len(batch), ROWS_DECODED):
-                yield pa.array([b"".join(map(tokens.__getitem__, np.frombuffer(item.as_py() or b"", dtype="<u4").tolist()))
-                                for item in batch.slice(at, ROWS_DECODED)], pa.binary())
+                yield pa.array([joined(item.as_py() or b"", tokens) for item in batch.slice(at, ROWS_DECODED)], pa.binary())
 
     return in_small_batches(docs).withColumn("decoded", decoded(F.col(ids)))
+
+
+def round_trip(docs: DataFrame, ranks, text: str = "text") -> DataFrame:
+    """``encode_texts`` and then ``decode_texts``, with one Python worker per task instead of two."""
+
+    @F.arrow_udf("struct<ids: binary, decoded: binary>")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own, tokens = encoder(ranks.value), token_bytes(ranks.value)
+        for batch in batches:
+            for texts in slices(batch):
+                ids = own.encode(texts)
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(
+                    [joined(one, tokens) for one in ids], pa.binary())], ["ids", "decoded"])
+        own.known.clear()
+
+    return (in_small_batches(docs).withColumn("token_ids", there_and_back(F.col(text)))
+            .withColumns({"decoded": F.col("token_ids.decoded"), "token_ids": F.col("token_ids.ids"),
+                          "n_tokens": F.expr("cast(octet_length(token_ids.ids) / 4 as bigint)")}))

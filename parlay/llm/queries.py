@@ -30,8 +30,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of each document, with digests of its ids and of the text decoded from them."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    ranks = bpe.read_ranks(spark)
-    return bpe.decode_texts(bpe.encode_texts(docs, ranks), ranks).select(
+    return bpe.round_trip(docs, bpe.read_ranks(spark)).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 

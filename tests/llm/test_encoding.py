@@ -31,7 +31,10 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, reference):
     docs = spark.createDataFrame([(at, text, "kept") for at, text in enumerate(TEXTS)],
                                  "doc_id long, text string, token_ids string")
     ranks = bpe.read_ranks(spark)
-    for row in bpe.decode_texts(bpe.encode_texts(docs, ranks), ranks).collect():
+    both = bpe.round_trip(docs, ranks)
+    apart = bpe.decode_texts(bpe.encode_texts(docs, ranks), ranks)
+    assert sorted(both.select(apart.columns).collect()) == sorted(apart.collect())
+    for row in apart.collect():
         text = TEXTS[row.doc_id] or ""
         wanted = reference.encode_ordinary(text)
         assert list(struct.unpack(f"<{row.n_tokens}I", row.token_ids)) == wanted
