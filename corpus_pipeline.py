@@ -40,9 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document of the mix, and whether they decode to its text."""
-    ranks = bpe.read_ranks(spark)
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return (bpe.decode_texts(bpe.encode_texts(docs, ranks), ranks)
+    return (bpe.round_trip(docs, bpe.read_ranks(spark))
             .select("doc_id", "source", "n_tokens", "token_ids", (F.col("decoded") == text).alias("decodes")))
 
 
