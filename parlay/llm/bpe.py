@@ -167,6 +167,7 @@ class Encoder:
         pattern = regex.compile(SPLIT_PATTERN)
         self.split, self.split_from = pattern.findall, pattern.finditer
         self.known: dict[str, bytes] = {}
+        self.remembered = REMEMBERED
 
     def learn(self, pieces: Iterable[str]) -> None:
         by_size: dict[int, list[tuple[str, bytes]]] = {}
@@ -191,7 +192,7 @@ class Encoder:
         """The pieces of each text; afterwards ``known`` has the ids of all of them."""
         split = [self.split(text) for text in texts]
         wanted = set().union(*split)
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             # Pieces that come again are likely to be frequent.
             self.known = {piece: self.known[piece] for piece in wanted & self.known.keys()}
         self.learn(wanted - self.known.keys())
@@ -211,6 +212,7 @@ def encoder(rank_file: bytes) -> Encoder:
     if key not in _loaded:
         _loaded.clear()
         _loaded[key] = Encoder(rank_file)
+    _loaded[key].remembered = REMEMBERED
     return _loaded[key]
 
 

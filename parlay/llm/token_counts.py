@@ -24,11 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parlay.llm.batches import in_small_batches, slices
-from parlay.llm.bpe import REMEMBERED, Encoder, encoder
+from parlay.llm.bpe import Encoder, encoder
 
 LEAF, CONTEXT = 64, 2
 #: Edited documents that a task holds before it hands them on.
 DOCS_AT_ONCE = 200
+#: Distinct pieces that a worker remembers. Only their counts are handed on, so there is room for more than in encoding.
+REMEMBERED = 300_000
 EDITS = "array<struct<start: int, end: int, text: string>>"
 
 
@@ -147,6 +149,7 @@ def count_tokens(docs: DataFrame, ranks, text: str = "text") -> DataFrame:
     @F.arrow_udf("struct<tree: binary, tokens: bigint>")
     def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = encoder(ranks.value)
+        own.remembered = REMEMBERED
         rows = PackedRows(own)
         for batch in batches:
             for texts in slices(batch):
@@ -171,6 +174,7 @@ def apply_edits(docs: DataFrame, ranks, edits: str = "edits", text: str = "text"
     @F.arrow_udf("struct<text: string, tree: binary, tokens: bigint, encoded: bigint>")
     def edited(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         own = encoder(ranks.value)
+        own.remembered = REMEMBERED
         for batch in batches:
             for at in range(0, len(batch[0]), DOCS_AT_ONCE):
                 rows = []
