@@ -95,7 +95,10 @@ def repeated_suffixes(text: bytes, starts: np.ndarray, length: int, keep_first:
     Unless the first is kept, also those that share them with a later one.
     """
     padded = np.frombuffer(text + bytes(length), dtype=np.uint8)
-    rank, known = padded.astype(np.int64), 1
+    # Seven bytes fit into one number.
+    known = min(7, length)
+    packed = sum(padded[at:len(padded) - known + 1 + at].astype(np.int64) << (8 * (known - 1 - at)) for at in range(known))
+    rank = np.unique(packed, return_inverse=True)[1]
     while known < length:
         # Two overlapping stretches order the suffixes by as many bytes as they cover.
         step = min(known, length - known)
