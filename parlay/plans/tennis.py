@@ -276,58 +276,6 @@ def player_training_table(feed: DataFrame) -> DataFrame:
         "TARGET_WIN", "CATEGORY_DIVISION", "SERIES_PLAYER", "SERIES_CONTRA")
 
 
-def repair_dates(df: DataFrame, group_cols: list[str], order_cols: list[str], date_col: str = "LABEL_DATE") -> DataFrame:
-    """Fill a missing date with the last good date of the same event plus one day.
-
-    Rows are ordered within (``group_cols``) by ``order_cols``; consecutive
-    bad rows all get the same repaired date, and null keys form their own
-    group. ``last(..., ignorenulls)`` over a running frame keeps one value per
-    row, so a large event costs no more memory than a small one.
-    """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    last_good = F.last(F.col(date_col), ignorenulls=True).over(w)
-    return df.withColumns({
-        f"{date_col}_REPAIRED": F.col(date_col).isNull() & last_good.isNotNull(),
-        date_col: F.coalesce(F.col(date_col), F.date_add(last_good, 1)),
-    })
-
-
-def archive_table(records: DataFrame, events: DataFrame, zone: str, start: str, days: int) -> DataFrame:
-    """Played matches grouped into yearly division sheets plus the appended odds schedule.
-
-    Sheets come from the deduplicated played records; a sheet row with an
-    unreadable date takes the last good date of its event plus one day. The
-    schedule's home and away names fill the winner and loser slots of
-    unplayed rows. Player names get ``SURNAME I`` keys and stable ids; columns
-    are alphabetical within each grammar prefix.
-    """
-    from parlay.functions.ids import with_series_ids
-    from parlay.functions.text import player_name_key
-    from parlay.operators.grammar import alphabetical_within_prefix
-
-    played = src.results_flat(src.dedupe_matches(src.played(records)))
-    sheets = played.withColumn("CATEGORY_SHEET", F.concat_ws(
-        "-", F.col("CATEGORY_DIVISION"), F.substring(F.col("LABEL_DATE").cast("string"), 1, 4)))
-    repaired = repair_dates(sheets, ["CATEGORY_LOCATION", "CATEGORY_TOURNAMENT"],
-                            ["LABEL_SOURCE_TOURNAMENT_ID", "LABEL_SOURCE_MATCH_ID"])
-    schedule = schedule_table(events, zone, start, days).select(
-        "LABEL_DATE", F.col("LABEL_SOURCE_EVENT_ID").alias("LABEL_SOURCE_EVENT_ID"),
-        F.lower(F.col("CATEGORY_DIVISION")).alias("CATEGORY_DIVISION"),
-        F.upper(F.col("SERIES_HOME")).alias("SERIES_WINNER"), F.upper(F.col("SERIES_AWAY")).alias("SERIES_LOSER"),
-        F.lit("INCOMPLETE").alias("CATEGORY_STATUS"))
-    table = repaired.unionByName(schedule, allowMissingColumns=True).withColumns({
-        "SERIES_WINNER_KEY": player_name_key("SERIES_WINNER"),
-        "SERIES_LOSER_KEY": player_name_key("SERIES_LOSER"),
-        "IS_COMPLETE": (F.col("CATEGORY_STATUS") != "INCOMPLETE").cast("tinyint"),
-        "IS_DATE_REPAIRED": F.coalesce(F.col("LABEL_DATE_REPAIRED"), F.lit(False)).cast("tinyint"),
-    }).drop("LABEL_DATE_REPAIRED")
-    table = with_series_ids(table, "SERIES_WINNER_KEY", "SERIES_WINNER_ID")
-    table = with_series_ids(table, "SERIES_LOSER_KEY", "SERIES_LOSER_ID")
-    return alphabetical_within_prefix(table)
-
-
 def build_feed(spark: SparkSession, records: DataFrame, out_root: str, as_of: str, days: int) -> DataFrame:
     """Write the feed table, then new tournament rows, then (last) the pending-fixture state.
 

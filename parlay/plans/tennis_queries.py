@@ -15,6 +15,7 @@ from parlay.functions.dates import localize_utc_text
 from parlay.functions.numbers import parse_amount, parse_decimal, parse_integer_text
 from parlay.functions.tennis import best_of_sets, court_surface, round_label, set_score_columns, tier_name
 from parlay.functions.text import player_name_key
+from parlay.plans import tennis_archive
 from parlay.sources import tennis as src
 from parlay.sources.tables import read_table
 
@@ -310,23 +311,33 @@ def tennis_refresh_runs(spark: SparkSession, tables_dir: str,
     return reduce(DataFrame.unionByName, runs)
 
 
-def repair_missing_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Played matches whose unreadable date was filled from the last good date of the same event."""
-    from parlay.plans.tennis import repair_dates
+def _season_sheets(spark, tables_dir):
+    return tennis_archive.season_sheets(read_table(spark, tables_dir, "tennis_sheet_rows"),
+                                        read_table(spark, tables_dir, "tennis_aliases"))
+
 
-    flat = src.results_flat(src.dedupe_matches(src.played(_records(spark, tables_dir))))
-    fixed = repair_dates(flat, ["CATEGORY_LOCATION", "CATEGORY_TOURNAMENT"],
-                         ["LABEL_SOURCE_TOURNAMENT_ID", "LABEL_SOURCE_MATCH_ID"])
-    return fixed.select("CATEGORY_DIVISION", "LABEL_SOURCE_MATCH_ID", "CATEGORY_LOCATION", "CATEGORY_TOURNAMENT",
-                        "LABEL_DATE", "LABEL_DATE_REPAIRED")
+def repair_missing_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season sheet matches whose date was missing or unreadable, with the date that their event gives them."""
+    repaired = tennis_archive.repair_dates(_season_sheets(spark, tables_dir))
+    return repaired.where((F.col("IS_DATE_REPAIRED") == 1) | F.col("LABEL_DATE").isNull()).select(
+        "LABEL_SEASON", "CATEGORY_DIVISION", *tennis_archive.EVENT, "CATEGORY_ROUND", "SERIES_WINNER", "SERIES_LOSER",
+        "LABEL_DATE", "IS_DATE_REPAIRED")
 
 
 def tennis_archive_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Yearly played-match sheets plus the appended odds schedule as one archive match table."""
-    from parlay.plans.tennis import archive_table
-
-    return archive_table(_records(spark, tables_dir), read_table(spark, tables_dir, "odds_events"),
-                         "America/New_York", "2026-05-27", 14)
+    """The season sheets of all years and the odds schedule as one archive match table."""
+    sheets, aliases, events = (read_table(spark, tables_dir, name)
+                               for name in ("tennis_sheet_rows", "tennis_aliases", "odds_events"))
+    return tennis_archive.archive_table(sheets, aliases, events, "America/New_York", "2026-05-27", 14)
+
+
+def link_tennis_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed's player id for each player of the season sheets, from the names in histories and rankings."""
+    sides = F.array(*[F.struct(F.col(f"{side}Id").alias("player_id"), F.col(side)["name"].alias("name"))
+                      for side in ("player1", "player2")])
+    names = _records(spark, tables_dir).select("division", F.inline(sides)).unionByName(
+        src.player_rankings(_rankings(spark, tables_dir)).select("division", "player_id", "name"))
+    return tennis_archive.link_players(read_table(spark, tables_dir, "tennis_sheet_rows"), names)
 
 
 def written_tennis_feed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
