@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from parlay.functions.numbers import finite
 from parlay.ml import boosting, models as ml
+from parlay.ml.convolutions import with_pattern_matches
 from parlay.ml.prepare import bucket_counts, bucket_labels, fill_values, split_by_rows as row_split
 from parlay.operators.ranking import rank_distinct
 from parlay.plans import football as fb
@@ -372,38 +373,21 @@ def standardize_sequences(spark: SparkSession, tables_dir: str, length: int = WI
 
 
 def train_sequence_classifier(spark: SparkSession, tables_dir: str, length: int = WINDOW_ROWS) -> DataFrame:
-    """Bucket probabilities of test rows from standardized history windows (perceptron)."""
+    """Bucket probabilities of test rows from what fixed random patterns find in their standardized history windows."""
     from parlay.plans.market import PRICE_FEATURES
 
-    rows = checkpointed(market_rows(spark, tables_dir).select("SERIES_SYMBOL", "LABEL_DATE", MARKET_BUCKETS))
+    known_on, width = "LABEL_TARGET_DATE_5", len(PRICE_FEATURES)
+    rows = checkpointed(market_rows(spark, tables_dir).select("SERIES_SYMBOL", "LABEL_DATE", known_on, MARKET_BUCKETS))
     cut = date_cut(rows)
     stats = {r["feature_index"]: (r["mean"], r["std"])
              for r in standardize_sequences(spark, tables_dir, length, cut=cut).collect()}
-    means = F.array(*[F.lit(float(stats.get(i, (0.0, 1.0))[0])) for i in range(len(PRICE_FEATURES))])
-    stds = F.array(*[F.lit(float(stats.get(i, (0.0, 1.0))[1])) for i in range(len(PRICE_FEATURES))])
+    means, deviations = ([float(stats.get(i, (0.0, 1.0))[part]) for i in range(width)] for part in (0, 1))
     windows = sequence_windows(spark, tables_dir, length).join(rows, ["SERIES_SYMBOL", "LABEL_DATE"])
-    windows = windows.where(F.col(MARKET_BUCKETS) >= 0)
-    norm = F.transform("window", lambda v: F.transform(
-        F.sequence(F.lit(0), F.lit(len(PRICE_FEATURES) - 1)),
-        lambda i: F.coalesce(F.when(finite(F.get(v, i)), (F.get(v, i) - F.get(means, i)) / F.get(stds, i)),
-                             F.lit(0.0))))
-    data = checkpointed(windows.withColumn("window", norm))
-    n_classes = int(data.agg(F.max(MARKET_BUCKETS)).first()[0]) + 1
-    from pyspark.ml.functions import array_to_vector
-
-    held = ml.held_out_marker(["SERIES_SYMBOL", "LABEL_DATE"], 0.2, 42)
-    train = data.where(F.col("LABEL_DATE") < F.lit(cut))
-    model = ml.fit_sequence_classifier(train.where(~held), "window", MARKET_BUCKETS, length * len(PRICE_FEATURES),
-                                       n_classes)
-    priors = ml.class_priors(train, MARKET_BUCKETS, n_classes)
-
-    def score(rows: DataFrame) -> DataFrame:
-        scored = model.transform(rows.withColumn("features", array_to_vector(F.flatten("window"))))
-        return scored.withColumn("__p", ml.class_probabilities(None, n_classes))
-
-    # The perceptron's probabilities are blended with the training class
-    # shares by a weight fitted on held-out training windows.
-    weight = ml.fit_blend_weight(score(train.where(held)), "__p", MARKET_BUCKETS, priors)
-    test = score(data.where(F.col("LABEL_DATE") >= F.lit(cut)))
-    return test.select("SERIES_SYMBOL", "LABEL_DATE",
-                       ml.blend_with_priors(F.col("__p"), priors, weight).cast("array<float>").alias("probabilities"))
+    data, inputs = with_pattern_matches(windows.where(F.col(MARKET_BUCKETS) >= 0), "window", length, means, deviations)
+    data = checkpointed(data)
+    classes = int(rows.agg(F.max(MARKET_BUCKETS)).first()[0]) + 1
+    model = boosting.fit_boosted(data.where(F.col("LABEL_DATE") < F.lit(cut)), MARKET_BUCKETS, inputs, classes,
+                                 known_on=known_on)
+    model.save(spark, run_root(spark, tables_dir, "sequence_classifier"), target=MARKET_BUCKETS, window_rows=length)
+    return boosting.predict(data.where(F.col("LABEL_DATE") >= F.lit(cut)), model, "probabilities").select(
+        "SERIES_SYMBOL", "LABEL_DATE", F.col("probabilities").cast("array<float>").alias("probabilities"))
