@@ -191,6 +191,30 @@ def market_training_table(bars: DataFrame, macro: DataFrame, spec: MarketSpec =
     return finalize_grammar(data.withColumns(bucketed))
 
 
+def return_correlations(changes: DataFrame, targets: DataFrame) -> DataFrame:
+    """How each series' change on a day goes with the targets of all rows of that day.
+
+    ``changes`` has source, series_id, LABEL_DATE and change, at most one row per series and day; ``targets`` has
+    LABEL_DATE and target. The result has one row per series: its number of (change, target) pairs and their
+    correlation, null if all changes or all targets are equal. Targets are summed by day first, so no pair is
+    ever built.
+    """
+    days = targets.groupBy("LABEL_DATE").agg(
+        F.count("target").alias("n"), F.avg("target").alias("mean"), F.var_pop("target").alias("variance"),
+        F.min("target").alias("least"), F.max("target").alias("most"))
+    series = ["source", "series_id"]
+    paired = changes.where(F.col("change").isNotNull()).join(days.where("n > 0"), "LABEL_DATE")
+    own, n = Window.partitionBy(*series), F.col("n")
+    x, y = (F.col(c) - F.sum(n * F.col(c)).over(own) / F.sum("n").over(own) for c in ("change", "mean"))
+    varies = (F.min("change") < F.max("change")) & (F.min("least") < F.max("most"))
+    ratio = F.sum(n * F.col("x") * F.col("y")) / F.sqrt(
+        F.sum(n * F.col("x") ** 2) * F.sum(n * (F.col("y") ** 2 + F.col("variance"))))
+    found = paired.select("*", x.alias("x"), y.alias("y")).groupBy(*series).agg(
+        F.sum("n").alias("n_rows"), F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))).alias("correlation"))
+    return changes.select(*series).distinct().join(found, series, "left").select(
+        *series, F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"), "correlation")
+
+
 def resolve_series_sources(ids: DataFrame, price_names: DataFrame, macro_names: DataFrame) -> DataFrame:
     """Which store each requested series comes from: one row per id, whatever its case and outer blanks.
 

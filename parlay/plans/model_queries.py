@@ -17,8 +17,9 @@ from parlay.ml import boosting, models as ml
 from parlay.ml.convolutions import with_pattern_matches
 from parlay.ml.prepare import bucket_counts, bucket_labels, fill_values, split_by_rows as row_split
 from parlay.operators.ranking import rank_distinct
+from parlay.operators.series import previous_row_change
 from parlay.plans import football as fb
-from parlay.plans import college_queries, football_queries, market_queries
+from parlay.plans import college_queries, football_queries, market, market_queries
 from parlay.sources.tables import run_root
 from parlay.session import checkpointed
 
@@ -57,6 +58,19 @@ def split_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("SERIES_SYMBOL", "LABEL_DATE", (F.col("LABEL_DATE") >= F.lit(cut)).alias("is_test"))
 
 
+def anchor_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each stored price and macro series' daily change goes with later excess returns, on training rows only."""
+    bars, observations = market.load_stores(spark, tables_dir)
+    changes = market.add_price_features(bars).select(
+        F.lit("price").alias("source"), F.col("SERIES_SYMBOL").alias("series_id"), "LABEL_DATE",
+        F.col("FEATURE_LOG_ADJ_CLOSE_RETURN").alias("change")).unionByName(
+        previous_row_change(observations, "SERIES_ID", "FEATURE_VALUE", "change").select(
+            F.lit("macro").alias("source"), F.col("SERIES_ID").alias("series_id"), "LABEL_DATE", "change"))
+    rows = checkpointed(market_rows(spark, tables_dir))
+    known = rows.where(F.col("LABEL_TARGET_DATE_5") < F.lit(date_cut(rows)))
+    return market.return_correlations(checkpointed(changes), known.select("LABEL_DATE", F.col(MARKET_TARGET).alias("target")))
+
+
 def football_rows(spark, tables_dir) -> DataFrame:
     t = football_queries.team_match_training_table(spark, tables_dir)
     return row_split(t.where(finite(F.col(FOOTBALL_TARGET))), FOOTBALL_ORDER, TEST_FRACTION)
