@@ -135,3 +135,10 @@ def college_team_training_table(spark: SparkSession, tables_dir: str) -> DataFra
     out = run_root(spark, tables_dir, "college", "team_training_table")
     write_table(plan.team_training_table(rows), out)
     return read_back(spark, out)
+
+
+def college_team_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every college team's rating in each season, corrected for opponents and home advantage."""
+    from parlay.plans.college_ratings import team_ratings
+
+    return team_ratings(src.fixed_width_games(_lines(spark, tables_dir)), resolve_entity_names(spark, tables_dir))
