@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from parlay.llm import components, html_text, mixing, near_duplicates, vectors
+from parlay.llm import components, html_text, mixing, near_duplicates, queries, vectors
 
 
 def shingles(text):
@@ -197,3 +197,10 @@ def test_wrappers_and_listings_with_names_of_other_parts_stay():
     for wrapper in ("div class='layout has-sidebar'", "div class='header-fixed'", "div class='sidebar'", "form"):
         assert html_text.main_text(f"<body><{wrapper}>{article}{sidebar}</{wrapper.split()[0]}></body>") == text
     assert html_text.main_text(f"<body><div class='widget'><p>{LONG}</p></div>{sidebar}</body>") == LONG.strip()
+
+
+def test_page_texts_of_a_landed_table(spark, tmp_path):
+    rows = [(1, "http://a.com/", f"<p>{LONG}</p>"), (2, None, None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    assert sorted(tuple(row) for row in queries.page_texts(spark, str(tmp_path)).collect()) == [
+        (1, "http://a.com/", LONG.strip(), len(LONG.strip())), (2, None, "", 0)]
