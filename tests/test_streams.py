@@ -30,3 +30,13 @@ def test_restart_and_late_rows(spark):
 
     again = upserts.keyed_upsert_job(spark, landing, out, lambda b: b, ["id"], order)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, second.collect()))
+
+
+def test_small_files_are_merged_in_one_batch(spark):
+    landing, out = fresh_work_path(spark, "landing"), fresh_work_path(spark, "stream")
+    # Made-up match rows, in eight files.
+    rows = [(at % 3, "complete", at, 0, dt.datetime(2024, 1, 1 + at), 1) for at in range(8)]
+    _rows(spark, rows).repartition(8, "fetched_at").write.parquet(landing)
+    found = upserts.keyed_upsert_job(spark, landing, out, lambda b: b, ["id"], ["fetched_at", "page"])
+    assert {row.id: row.homeGoalCount for row in found.collect()} == {0: 6, 1: 7, 2: 5}
+    assert len(upserts.current_version(spark, f"{out}/table")) == 1
