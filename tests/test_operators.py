@@ -315,3 +315,10 @@ def test_json_archive_round_trip_with_a_damaged_line(spark, tmp_path):
     good, bad = read_json_archive(spark, str(tmp_path / "archive"), events.schema)
     assert sorted(r["id"] for r in good.collect()) == ["e1", "e2", "e3"]
     assert bad.count() == 1
+
+
+def test_parse_decimal_matches_its_pattern_once(spark):
+    rows = spark.createDataFrame([("1e400",), (" -2.5 ",), ("NaN",), ("1d",), (None,)], "t string")
+    parsed = rows.select(parse_decimal("t").alias("d"))
+    assert [row.d for row in parsed.collect()] == [None, -2.5, None, None, None]
+    assert parsed._jdf.queryExecution().analyzed().toString().count("RLIKE") == 1
