@@ -21,6 +21,7 @@ from parlay.operators.buckets import bucket_columns, collect_edges, exact_quanti
 from parlay.operators.form import add_prior_ewm
 from parlay.operators.names import containment_candidates
 from parlay.operators.ranking import rank_distinct
+from parlay.operators.series import pivot_on_date
 from parlay.sources.college import status_flags
 
 
@@ -317,6 +318,17 @@ def test_json_archive_round_trip_with_a_damaged_line(spark, tmp_path):
     assert bad.count() == 1
 
 
+def test_pivot_on_date_reads_a_row_once_for_all_series(spark):
+    names = [f"S{at}" for at in range(40)]
+    rows = [("2024-01-01", "S3", 2.0), ("2024-01-01", "S7", None), ("2024-01-02", "S7", -1.0), ("2024-01-03", "other", 5.0)]
+    wide = pivot_on_date(spark.createDataFrame(rows, "LABEL_DATE string, s string, v double"), "s", "v", names, str.lower)
+    assert wide.columns[:3] == ["LABEL_DATE", "s0", "s0_SQUARED"] and len(wide.columns) == 81
+    found = {row.LABEL_DATE: {name: value for name, value in row.asDict().items() if value is not None} for row in wide.collect()}
+    assert {date: len(values) for date, values in found.items()} == {"2024-01-01": 3, "2024-01-02": 3, "2024-01-03": 1}
+    assert (found["2024-01-01"]["s3_SQUARED"], found["2024-01-02"]["s7"]) == (4.0, -1.0)
+    assert wide._jdf.queryExecution().optimizedPlan().toString().count("CASE WHEN") == 0
+
+
 def test_parse_decimal_matches_its_pattern_once(spark):
     rows = spark.createDataFrame([("1e400",), (" -2.5 ",), ("NaN",), ("1d",), (None,)], "t string")
     parsed = rows.select(parse_decimal("t").alias("d"))
