@@ -14,6 +14,15 @@ def plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_a_filter_on_the_key_applies_before_one_record_per_key_is_kept(spark):
+    rows = spark.createDataFrame([("a", 1, "x"), ("a", 2, None), ("b", 1, "z")], "k string, at int, v string")
+    kept = keep_by_order(rows, ["k"], ["at"])
+    assert sorted(map(tuple, kept.collect())) == [("a", 2, None), ("b", 1, "z")]
+    lines = plan(kept.where("k = 'a'")).splitlines()
+    filters = [at for at, line in enumerate(lines) if "Filter" in line]
+    assert min(filters) > next(at for at, line in enumerate(lines) if "Aggregate" in line)
+
+
 def test_boosting_reads_blocks_of_rows(spark):
     rows = spark.range(0, 900, 1, 3).select(F.col("id").cast("double").alias("x"), F.lit(1.0).alias("target"),
                                             (F.col("id") % 2).cast("int").alias("part"))
