@@ -23,6 +23,13 @@ def test_a_filter_on_the_key_applies_before_one_record_per_key_is_kept(spark):
     assert min(filters) > next(at for at, line in enumerate(lines) if "Aggregate" in line)
 
 
+def test_bucket_ids_are_plain_comparisons(spark):
+    rows = spark.createDataFrame([(-1.0,), (0.5,), (1.0,), (9.0,), (float("nan"),), (None,)], "x double")
+    found = rows.select("x", bucket_columns("x", "X", [1.0, 2.0], 3)["TARGET_TYPE_X"].alias("id"))
+    assert [row.id for row in found.collect()] == [0, 1, 2, 3, -1, -1]
+    assert "lambda" not in plan(found)
+
+
 def test_boosting_reads_blocks_of_rows(spark):
     rows = spark.range(0, 900, 1, 3).select(F.col("id").cast("double").alias("x"), F.lit(1.0).alias("target"),
                                             (F.col("id") % 2).cast("int").alias("part"))
