@@ -30,6 +30,13 @@ def test_bucket_ids_are_plain_comparisons(spark):
     assert "lambda" not in plan(found)
 
 
+def test_splits_by_date_keep_only_their_own_columns(spark, sf001, monkeypatch):
+    kept = []
+    monkeypatch.setattr(model_queries, "checkpointed", lambda df: kept.append(df.columns) or df)
+    model_queries.split_by_date(spark, sf001)
+    assert kept == [["SERIES_SYMBOL", "LABEL_DATE"]]
+
+
 def test_boosting_reads_blocks_of_rows(spark):
     rows = spark.range(0, 900, 1, 3).select(F.col("id").cast("double").alias("x"), F.lit(1.0).alias("target"),
                                             (F.col("id") % 2).cast("int").alias("part"))
