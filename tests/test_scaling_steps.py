@@ -30,6 +30,14 @@ def test_bucket_ids_are_plain_comparisons(spark):
     assert "lambda" not in plan(found)
 
 
+def test_profiles_do_not_copy_rows_for_every_column(spark):
+    rows = spark.createDataFrame([(1, "a", (1, 2)), (1, None, (1, 2)), (2, None, None)], "i int, s string, p struct<a:int,b:int>")
+    found = profile(rows, "t")
+    assert {row.column_name: tuple(row)[2:] for row in found.collect()} == {"i": (3, 3, 2), "s": (3, 1, 1), "p": (3, 2, 1)}
+    assert {tuple(row)[2:] for row in profile(rows.limit(0), "t").collect()} == {(0, 0, 0)}
+    assert "Expand" not in plan(found)
+
+
 def test_splits_by_date_keep_only_their_own_columns(spark, sf001, monkeypatch):
     kept = []
     monkeypatch.setattr(model_queries, "checkpointed", lambda df: kept.append(df.columns) or df)
