@@ -62,3 +62,26 @@ def test_sums_by_bin_equal_single_counts():
         sums.add(bins[:, part], values[:, part])
     wanted = [[np.bincount(own, value, 5) for value in values] for own in bins]
     assert (sums.by_input() == np.array(wanted).swapaxes(1, 2)).all()
+
+
+def test_quantiles_partition_only_values_near_the_wanted_ranks(spark, monkeypatch):
+    from parlay.operators import buckets
+
+    rows = spark.range(50_000).select("id", F.lit("g").alias("g"), ((F.col("id") * 7919) % 50_000).cast("double").alias("x"))
+    kept, checkpointed = [], buckets.checkpointed
+
+    def counted(df):
+        kept.append(checkpointed(df))
+        return kept[-1]
+
+    monkeypatch.setattr(buckets, "checkpointed", counted)
+    assert buckets.exact_quantiles(rows, ["g"], "x", [0.5], ["id"]).first()["edge"] == 24_999.5
+    assert max(df.count() for df in kept) < 500
+
+
+def test_quantiles_missed_by_the_sketch_are_found_among_all_values(spark, monkeypatch):
+    from parlay.operators import buckets
+
+    monkeypatch.setattr(buckets, "MARGIN", -0.2)
+    rows = spark.range(1000).select("id", F.lit("g").alias("g"), F.col("id").cast("double").alias("x"))
+    assert [r["edge"] for r in buckets.exact_quantiles(rows, ["g"], "x", [0.25, 0.5], ["id"]).orderBy("edge").collect()] == [249.75, 499.5]
