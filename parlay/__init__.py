@@ -9,7 +9,7 @@ Layers:
 * ``parlay.plans``      end-to-end jobs; every public job takes
                         ``(spark, tables_dir)`` and returns a DataFrame.
 * ``parlay.streaming``  incremental versions of the keyed upserts.
-* ``parlay.ml``         splits, preprocessing, MLlib models and metrics.
+* ``parlay.ml``         splits, preprocessing, forest and boosted models, and metrics.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming", "ml"]
