@@ -1,5 +1,7 @@
 """Steps that must not read, copy or keep more than their result needs."""
 
+import datetime as dt
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from parlay.operators.buckets import bucket_columns
 from parlay.operators.dedupe import keep_by_order
 from parlay.operators.profile import profile
 from parlay.plans import model_queries
+from parlay.sources import prices
 
 
 def plan(df) -> str:
@@ -85,3 +88,13 @@ def test_quantiles_missed_by_the_sketch_are_found_among_all_values(spark, monkey
     monkeypatch.setattr(buckets, "MARGIN", -0.2)
     rows = spark.range(1000).select("id", F.lit("g").alias("g"), F.col("id").cast("double").alias("x"))
     assert [r["edge"] for r in buckets.exact_quantiles(rows, ["g"], "x", [0.25, 0.5], ["id"]).orderBy("edge").collect()] == [249.75, 499.5]
+
+
+def test_bars_are_dealt_out_by_key_before_they_are_sorted(spark):
+    rows = spark.createDataFrame([("f", "A", "2024-01-02", *"111111", dt.datetime(2024, 1, 3))], ", ".join(
+        f"{name} string" for name in ("fetch_id", "symbol", "bar_date", *prices.PRICE_FIELDS)) + ", fetched_at timestamp")
+    bars = prices.accepted_bars(rows)
+    assert bars.count() == 1
+    read, *later = bars._jdf.queryExecution().sparkPlan().toString().split("Aggregate")[::-1]
+    assert "RepartitionBy" in read or "REPARTITION_BY_COL" in read
+    assert later and all("fetched_at" not in line for line in plan(bars).splitlines() if "Window" in line)
