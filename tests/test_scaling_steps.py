@@ -9,7 +9,7 @@ from parlay.ml import boosting
 from parlay.operators.buckets import bucket_columns
 from parlay.operators.dedupe import keep_by_order
 from parlay.operators.profile import profile
-from parlay.plans import model_queries
+from parlay.plans import market, model_queries
 from parlay.sources import prices
 
 
@@ -90,11 +90,21 @@ def test_quantiles_missed_by_the_sketch_are_found_among_all_values(spark, monkey
     assert [r["edge"] for r in buckets.exact_quantiles(rows, ["g"], "x", [0.25, 0.5], ["id"]).orderBy("edge").collect()] == [249.75, 499.5]
 
 
-def test_bars_are_dealt_out_by_key_before_they_are_sorted(spark):
-    rows = spark.createDataFrame([("f", "A", "2024-01-02", *"111111", dt.datetime(2024, 1, 3))], ", ".join(
+def one_bar(spark):
+    return spark.createDataFrame([("f", "A", "2024-01-02", *"111111", dt.datetime(2024, 1, 3))], ", ".join(
         f"{name} string" for name in ("fetch_id", "symbol", "bar_date", *prices.PRICE_FIELDS)) + ", fetched_at timestamp")
-    bars = prices.accepted_bars(rows)
+
+
+def test_bars_are_dealt_out_by_key_before_they_are_sorted(spark):
+    bars = prices.accepted_bars(one_bar(spark))
     assert bars.count() == 1
     read, *later = bars._jdf.queryExecution().sparkPlan().toString().split("Aggregate")[::-1]
     assert "RepartitionBy" in read or "REPARTITION_BY_COL" in read
     assert later and all("fetched_at" not in line for line in plan(bars).splitlines() if "Window" in line)
+
+
+def test_bars_are_sorted_once_to_be_accepted_and_to_get_their_features(spark):
+    featured = market.add_price_features(prices.accepted_bars(one_bar(spark)))
+    sorts = [line for line in featured._jdf.queryExecution().executedPlan().toString().splitlines() if "Sort [symbol" in line
+             or "Sort [SERIES_SYMBOL" in line]
+    assert len(sorts) == 2, "one to keep the latest fetch of each bar, one for all steps in date order"
